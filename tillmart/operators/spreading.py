@@ -1,0 +1,15 @@
+"""Keeping all cores busy ahead of steps that multiply rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash rows over all shuffle partitions. Adaptive execution would merge them by bytes, not by the work ahead."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
