@@ -61,9 +61,9 @@ def test_numbers_are_read_as_python_reads_them(apply, spellings, function, expec
 
 
 def test_the_cheap_tests_pass_nothing_unreadable(apply, spellings):
-    integers = apply(lambda text: is_plain_integer(text, "smallint"), spellings)
+    integers = apply(lambda text: is_plain_integer(text, 5), spellings)
     for text, is_integer, is_amount in zip(spellings, integers, apply(is_plain_amount, spellings), strict=True):
-        assert not is_integer or abs(python_whole_number(text)) <= 2**15
+        assert not is_integer or abs(python_whole_number(text)) < 10**5
         assert not is_amount or python_money(text) is not None
 
 

@@ -57,7 +57,7 @@ def product_copurchase_rank(model: StarModel, min_baskets: int = 5, iterations:
 
 def frequent_commodity_sets(model: StarModel, min_support: float = 0.01, max_size: int = 4) -> DataFrame:
     """The sets of two or more named commodities found in at least ``min_support`` of the baskets, and in two."""
-    named = model.describe(model.purchases, "commodity_desc").filter(F.col("commodity_desc") != UNKNOWN_CATEGORY)
+    named = model.describe_lines(model.purchases, "commodity_desc").filter(F.col("commodity_desc") != UNKNOWN_CATEGORY)
     baskets = Baskets.of(named, "basket_id", "commodity_desc")
     basket_count = baskets.count()
     min_baskets = max(2, math.ceil(Fraction(str(min_support)) * basket_count))

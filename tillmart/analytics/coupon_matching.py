@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import stack
 from tillmart.functions.measures import total
-from tillmart.operators.joins import Lookup, lookup, star_join
+from tillmart.operators.joins import HotKeys, Lookup, lookup, star_join
 
 VISIT = ("household_key", "date_key")
 REDEMPTION = (*VISIT, "coupon_upc", "campaign")
@@ -31,16 +31,21 @@ def match_redemptions(redemptions: DataFrame, discounts: DataFrame, coupon_links
     whichever side has fewer rows for it, and is only checked against the other.
     """
     redemptions, links = redemptions.select(*REDEMPTION), coupon_links.select(*_LINK)
+    hot = HotKeys(discounts, VISIT, "product_id")
     sized = star_join(
         discounts,
         Lookup(redemptions.groupBy(*VISIT).agg(F.count("*").alias("redeemed")), VISIT),
         Lookup(links.groupBy("product_id").agg(F.count("*").alias("covering")), "product_id"),
+        hot=hot,
     )
     fewer_redemptions = F.col("redeemed") <= F.col("covering")
-    by_redemption = lookup(sized.filter(fewer_redemptions), redemptions, VISIT)
-    by_link = lookup(sized.filter(~fewer_redemptions), links, "product_id")
+    by_redemption = lookup(sized.filter(fewer_redemptions), redemptions, VISIT, hot=hot)
+    by_link = lookup(sized.filter(~fewer_redemptions), links, "product_id", hot=hot)
     matches = stack(
-        [lookup(by_redemption, links, _LINK, "left_semi"), lookup(by_link, redemptions, REDEMPTION, "left_semi")]
+        [
+            lookup(by_redemption, links, _LINK, "left_semi", hot),
+            lookup(by_link, redemptions, REDEMPTION, "left_semi", hot),
+        ]
     )
     return matches.groupBy(*REDEMPTION).agg(
         F.sum("lines").alias("matched_lines"), (-total("coupon_disc")).alias("coupon_discount")

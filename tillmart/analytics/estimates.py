@@ -52,7 +52,7 @@ def frequent_products(model: StarModel, min_share: float = 0.002) -> DataFrame:
 def monthly_reach(model: StarModel) -> DataFrame:
     """Per department and month, the number of lines and sketches of the distinct households and baskets."""
     return (
-        model.describe(model.sales, "department")
+        model.describe_lines(model.sales, "department")
         .groupBy("department", month_start("date_key").alias("month_start"))
         .agg(
             F.count("*").alias("lines"),

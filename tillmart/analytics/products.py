@@ -44,7 +44,7 @@ def repurchase_intervals(model: StarModel) -> DataFrame:
     distinct gaps. The median is read from that histogram.
     """
     in_time = Window.partitionBy(*COMMODITY, "household_key").orderBy("date_key")
-    purchase_days = model.describe(model.purchases, *COMMODITY).select(*COMMODITY, "household_key", "date_key").distinct()
+    purchase_days = model.describe_lines(model.purchases, *COMMODITY).select(*COMMODITY, "household_key", "date_key").distinct()
     histogram = (
         purchase_days.withColumns(
             {"gap": F.datediff("date_key", F.lag("date_key").over(in_time)), "visit": F.row_number().over(in_time)}
@@ -78,7 +78,7 @@ def commodity_price_elasticity(model: StarModel, min_lines: int = 30) -> DataFra
 
     A commodity needs ``min_lines`` paid purchases, some discounted and some not.
     """
-    paid = model.describe(model.purchases.filter(F.col("sales_value") > 0), *COMMODITY)
+    paid = model.describe_lines(model.purchases.filter(F.col("sales_value") > 0), *COMMODITY)
     x = F.ln(ratio("sales_value", F.col("sales_value") - F.col("retail_disc")))
     moments = (
         paid.withColumns({"x": x, "y": F.ln("quantity")})

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.bits import count_distinct_bits
 from tillmart.functions.dates import calendar_parts, month_start
 from tillmart.functions.measures import TOTAL_TYPE, ratio, total
 from tillmart.model.catalogue import product_states
@@ -37,11 +38,10 @@ def revenue_on(model: StarModel, day: date) -> DataFrame:
 
 def revenue_trend(model: StarModel, drop_partial: bool = True) -> DataFrame:
     """Revenue, baskets and trading days per month, by default without a last month that is still running."""
-    day_of_month_bit = F.expr("shiftleft(1L, day(date_key))")
     months = model.sales.groupBy(month_start("date_key").alias("month_start")).agg(
         _revenue(),
         _baskets(),
-        F.bit_count(F.bit_or(day_of_month_bit)).alias("trading_days"),
+        count_distinct_bits(F.day("date_key")).alias("trading_days"),
         F.max("date_key").alias("last_sale"),
     )
     if drop_partial:
@@ -153,7 +153,7 @@ def largest_sale_lines(model: StarModel, limit: int = 30) -> DataFrame:
     catalogue = model.products.select("product_id", "department", "commodity_desc")
     candidates = model.sales if fits_broadcast(catalogue) else _lines_that_can_be_largest(model, limit)
     return (
-        model.describe(candidates, "department", "commodity_desc", "income_desc")
+        model.describe_lines(candidates, "department", "commodity_desc", "income_desc")
         .select(*details, "sales_value")
         .orderBy(F.desc("sales_value"), *map(F.asc_nulls_last, details))
         .limit(limit)
@@ -164,7 +164,7 @@ def sales_star(model: StarModel) -> DataFrame:
     """The lines of catalogued products as one wide table with their date, product and household attributes."""
     attributes = ["department", "commodity_desc", "brand", "age_desc", "income_desc"]
     keys = ["basket_id", "household_key", "product_id", "store_id"]
-    wide = model.describe(model.sales, *attributes).withColumns(calendar_parts("date_key"))
+    wide = model.describe_lines(model.sales, *attributes).withColumns(calendar_parts("date_key"))
     return wide.select("date_key", "year", "month", "month_name", *keys, *attributes, "quantity", "sales_value")
 
 

@@ -14,7 +14,7 @@ from tillmart.functions.dates import calendar_parts, month_label, month_start
 from tillmart.functions.households import SEGMENT_ATTRIBUTES
 from tillmart.functions.measures import total
 from tillmart.model.star import StarModel
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import HotKeys, lookup
 from tillmart.schemas import DIMENSIONS, GOLD_TABLES
 from tillmart.scratch import materialize
 
@@ -35,11 +35,12 @@ def slice_model(model: StarModel, slicers: Mapping[str, object]) -> StarModel:
         raise ValueError(f"no dimension has the attribute {', '.join(unknown)}")
 
     def sliced(name: str) -> DataFrame:
-        rows = model.tables[name]
+        rows, foreign_keys = model.tables[name], GOLD_TABLES[name].foreign_keys
+        hot = model.hot_sales_keys if name == "fact_sales" else HotKeys(rows, *foreign_keys)
         for attribute, chosen in slicers.items():
-            if SLICER_DIMENSIONS[attribute].primary_key in GOLD_TABLES[name].foreign_keys:
+            if SLICER_DIMENSIONS[attribute].primary_key in foreign_keys:
                 values = list(chosen) if isinstance(chosen, (list, tuple, set)) else [chosen]
-                rows = _matching(model, rows, attribute, values).select(*rows.columns)
+                rows = _matching(model, rows, attribute, values, hot).select(*rows.columns)
         return rows
 
     return StarModel(LazyTables(GOLD_TABLES, sliced), model.silver)
@@ -64,7 +65,7 @@ def revenue_slicer_cube(model: StarModel) -> DataFrame:
     cell = [*slicers, *slicers.values()]
     sums = [total("revenue").alias("revenue"), F.sum("units").alias("units")]
     visits = materialize(
-        model.describe(model.sales, "department", "income_band")
+        model.describe_lines(model.sales, "department", "income_band")
         .groupBy("basket_id", "household_key", month_start("date_key").alias("month_start"), "department", "income_band")
         .agg(total("sales_value").alias("revenue"), F.sum("quantity").alias("units")),
         "visits",
@@ -90,7 +91,7 @@ def revenue_slicer_cube(model: StarModel) -> DataFrame:
     )
 
 
-def _matching(model: StarModel, rows: DataFrame, attribute: str, values: list) -> DataFrame:
+def _matching(model: StarModel, rows: DataFrame, attribute: str, values: list, hot: HotKeys) -> DataFrame:
     """The rows whose dimension has one of the values, without a join wherever the rows themselves tell."""
     dimension = SLICER_DIMENSIONS[attribute]
     key, is_chosen = dimension.primary_key, F.col(attribute).isin(values)
@@ -100,5 +101,5 @@ def _matching(model: StarModel, rows: DataFrame, attribute: str, values: list) -
     if attribute in calendar:
         return rows.filter(calendar[attribute].isin(values))
     if attribute in SEGMENT_ATTRIBUTES:
-        return model.describe(rows, attribute).filter(is_chosen)
-    return lookup(rows, model.tables[dimension.name].filter(is_chosen).select(key), key, "left_semi")
+        return model.describe(rows, attribute, hot=hot).filter(is_chosen)
+    return lookup(rows, model.tables[dimension.name].filter(is_chosen).select(key), key, "left_semi", hot)

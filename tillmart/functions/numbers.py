@@ -41,9 +41,15 @@ def checked_number(text: Column, data_type: str) -> Column:
     return F.coalesce(text.try_cast(data_type), strip_text(text).try_cast(data_type))
 
 
-def is_plain_integer(text: Column, data_type: str) -> Column:
-    """A cheap test that passes the usual spellings of an integer of this type, and nothing unreadable."""
-    return (text.try_cast(data_type).cast("string") == text) | text.rlike(r"\A[0-9]{1,4}+\z")
+def is_plain_integer(text: Column, max_digits: int) -> Column:
+    """A cheap test for an integer of at most ``max_digits`` digits, 18 or fewer, with nothing around it.
+
+    A value with as many digits as its text has bytes leaves no room for anything else, so only leading zeros and
+    minus signs need a pattern.
+    """
+    smallest_of_length = F.lit([0] + [10**digits for digits in range(1, max_digits)])
+    fills_text = text.try_cast("bigint") >= F.get(smallest_of_length, F.octet_length(text) - 1)
+    return fills_text | text.rlike(rf"\A-?+[0-9]{{1,{max_digits}}}+\z")
 
 
 def is_plain_amount(text: Column) -> Column:

@@ -121,7 +121,7 @@ def _all(conditions: Iterable[Column]) -> Column:
 def _is_plain(text: Column, kind: Kind) -> Column:
     if kind is Kind.MONEY:
         return is_plain_amount(text)
-    return is_plain_integer(text, "smallint" if kind in (Kind.DAY, Kind.WEEK) else "bigint")
+    return is_plain_integer(text, len(str(MAX_DAY_NUMBER)) if kind in (Kind.DAY, Kind.WEEK) else 18)
 
 
 def _all_read_as(texts: list[Column], kind: Kind) -> Column:

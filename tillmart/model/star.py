@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillmart.frames import LazyTables, replacing, stack
 from tillmart.functions.dates import calendar_parts
 from tillmart.functions.households import income_band, or_unknown
 from tillmart.model.cleaning import clean_sources
-from tillmart.operators.joins import Lookup, lookup, star_join
+from tillmart.operators.joins import HotKeys, Lookup, lookup, star_join
 from tillmart.schemas import GOLD_TABLES, HOUSEHOLD_ATTRIBUTES, PRODUCT_ATTRIBUTES, GoldTable
 from tillmart.scratch import materialize
 from tillmart.sources.tables import read_sources
@@ -113,12 +114,12 @@ def derive_table(silver: Silver, name: str) -> DataFrame:
 class StarModel:
     """The ten gold tables that every report reads, whether published or derived on the fly.
 
-    ``silver`` is set for a derived model. Its household dimension costs a pass over all sales, so attributes are
-    then looked up in the demographics directly.
+    A derived model also keeps the ``silver`` and ``raw`` tables behind it, for what is cheaper to read there.
     """
 
     tables: Mapping[str, DataFrame]
     silver: Silver | None = None
+    raw: Mapping[str, DataFrame] | None = None
 
     @classmethod
     def from_silver(cls, silver: Silver) -> StarModel:
@@ -128,7 +129,8 @@ class StarModel:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> StarModel:
         """The model as views on a folder of raw Parquet tables, cleaned as they are read."""
-        return cls.from_silver(clean_sources(read_sources(spark, folder)))
+        raw = read_sources(spark, folder)
+        return replace(cls.from_silver(clean_sources(raw)), raw=raw)
 
     def with_stored_lines(self) -> StarModel:
         """A derived model that cleans the till rows once, for jobs that read the fact and its dimensions alike."""
@@ -139,7 +141,7 @@ class StarModel:
 
     def replacing(self, **tables: DataFrame) -> StarModel:
         """The same model with some tables swapped."""
-        return StarModel(replacing(self.tables, **tables), self.silver)
+        return replace(self, tables=replacing(self.tables, **tables))
 
     @property
     def sales(self) -> DataFrame:
@@ -175,8 +177,17 @@ class StarModel:
         """The active households with their attributes and income band."""
         return self.tables["dim_household"].withColumn("income_band", income_band("income_desc"))
 
-    def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add product and household attributes to rows that carry the matching keys.
+    @cached_property
+    def hot_sales_keys(self) -> HotKeys:
+        """The products and households that dominate the sales. Raw rows show them without being cleaned first."""
+        return HotKeys(self.sales if self.raw is None else self.raw["transaction_data"], "product_id", "household_key")
+
+    def describe_lines(self, lines: DataFrame, *attributes: str) -> DataFrame:
+        """``describe`` for rows of the sales fact, in which a few keys fill a large share of the rows."""
+        return self.describe(lines, *attributes, hot=self.hot_sales_keys)
+
+    def describe(self, rows: DataFrame, *attributes: str, hot: HotKeys | None = None) -> DataFrame:
+        """Add product and household attributes to rows that are already summed per key, or whose hot keys are given.
 
         Asking for a product attribute drops the rows of uncatalogued products. Households are never dropped.
         """
@@ -187,8 +198,10 @@ class StarModel:
             lookups.append(Lookup(self.products.select("product_id", *of_product), "product_id"))
         if of_household:
             lookups.append(Lookup(self._demographics().select("household_key", *of_household), "household_key", "left"))
-        return star_join(rows, *lookups).withColumns({name: or_unknown(name) for name in of_household})
+        described = star_join(rows, *lookups, hot=hot or HotKeys(rows))
+        return described.withColumns({name: or_unknown(name) for name in of_household})
 
     def _demographics(self) -> DataFrame:
+        """Deriving the household dimension takes a pass over all sales, which a mere lookup doesn't need."""
         known = self.tables["dim_household"] if self.silver is None else self.silver["households"]
         return known.withColumn("income_band", income_band("income_desc"))

@@ -2,51 +2,81 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.frames import stack
+from tillmart.functions.bits import single_bit
 from tillmart.operators.spreading import shuffle_partitions
 
+Keys = str | Sequence[str]
+
 # Only the commonest keys are salted. Any other holds under a thousandth of the rows and joins unsalted.
 MAX_HOT_KEYS = 1_000
-_TRACKED_KEYS = 10 * MAX_HOT_KEYS
 
 
 class Lookup(NamedTuple):
     """A table to join to, on one or more columns; ``how`` is inner, left, left_semi or left_anti."""
 
     table: DataFrame
-    on: str | Sequence[str]
+    on: Keys
     how: str = "inner"
 
-    @property
-    def keys(self) -> list[str]:
-        return [self.on] if isinstance(self.on, str) else list(self.on)
+
+class HotKeys:
+    """The values of some keys that would each fill over half a shuffle partition.
+
+    They are sketched in one pass over the rows when a join first needs them, and then serve any number of joins
+    of those rows or of rows derived from them. They steer only where rows go, never what a join returns.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Keys):
+        self._rows = rows
+        self._keys = [_names(key) for key in keys]
+
+    def among(self, join_keys: Keys) -> Column | None:
+        """True for the rows, on either side of a join on these columns, that carry a hot value; None if none can."""
+        usable = [number for number, key in enumerate(self._keys) if set(key) <= set(_names(join_keys))]
+        tests = [self._hash(self._keys[number]).isin(self._found[number]) for number in usable if self._found[number]]
+        return reduce(operator.or_, tests) if tests else None
+
+    @cached_property
+    def _found(self) -> list[list[int]]:
+        sizes = F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS)
+        commonest = [F.call_function("approx_top_k", self._hash(key), *sizes) for key in self._keys]
+        row_count, *sketches = self._rows.agg(F.count("*"), *commonest).first()
+        limit = max(row_count / (2 * shuffle_partitions(self._rows)), 1)
+        return [[value["item"] for value in sketch if value["count"] > limit] for sketch in sketches]
+
+    def _hash(self, key: list[str]) -> Column:
+        return F.xxhash64(*[F.col(name).try_cast(self._rows.schema[name].dataType) for name in key])
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
     """Join rows to one table without sending all rows of a hot key to one task. See ``star_join``."""
-    return star_join(rows, Lookup(table, on, how))
+    return star_join(rows, Lookup(table, on, how), hot=hot)
 
 
-def star_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def star_join(rows: DataFrame, *lookups: Lookup, hot: HotKeys | None = None) -> DataFrame:
     """Join rows to several tables on columns that the rows already have. The rows' columns stay in front.
 
-    A table within Spark's broadcast threshold is broadcast. For the larger ones, one pass over the rows finds the
-    hot keys; their rows are spread over all shuffle partitions, and only their partners are replicated.
+    A table within Spark's broadcast threshold is broadcast. For a larger one, the rows of hot keys are spread over
+    all shuffle partitions, and only their partners are replicated. Unless given, the hot keys are found in the rows.
     """
-    large = [number for number, side in enumerate(lookups) if not fits_broadcast(side.table)]
-    hot = dict(zip(large, _hot_keys(rows, [lookups[number].keys for number in large]), strict=True))
+    hot = hot or HotKeys(rows, *[side.on for side in lookups])
     joined = rows
-    for number, side in enumerate(lookups):
-        if number in hot:
-            joined = _salted_join(joined, side, hot[number])
+    for table, on, how in lookups:
+        if fits_broadcast(table):
+            joined = joined.join(F.broadcast(table), _names(on), how)
+        elif (is_hot := hot.among(on)) is None:
+            joined = joined.join(table, _names(on), how)
         else:
-            joined = joined.join(F.broadcast(side.table), side.keys, side.how)
+            joined = _salted_join(joined, table, _names(on), how, is_hot)
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
@@ -56,6 +86,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """All rows whose key occurs in ``wanted`` and a few others, found without shuffling the rows.
+
+    Like a Bloom filter, keys are hashed into a fixed number of slots, so what is broadcast is at most 262,144 words
+    of 64 bits however many keys are wanted.
+    """
+    hashed = F.xxhash64(*_names(on))
+    word, bit = F.shiftrightunsigned(hashed, 46), F.pmod(hashed, F.lit(64)).cast("int")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(single_bit(bit)).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -80,26 +122,13 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, valid_fr
     )
 
 
-def _hot_keys(rows: DataFrame, key_sets: list[list[str]]) -> list[list[int]]:
-    """For each set of key columns, the hashes of the keys that would fill over half a shuffle partition."""
-    if not key_sets:
-        return []
-    commonest = [
-        F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
-        for keys in key_sets
-    ]
-    row_count, *sketches = rows.agg(F.count("*"), *commonest).first()
-    limit = max(row_count / (2 * shuffle_partitions(rows)), 1)
-    return [[key["item"] for key in sketch if key["count"] > limit] for sketch in sketches]
-
-
-def _salted_join(rows: DataFrame, side: Lookup, hot: list[int]) -> DataFrame:
-    if not hot:
-        return rows.join(side.table, side.keys, side.how)
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column) -> DataFrame:
     ways = shuffle_partitions(rows)
-    is_hot = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in side.keys]).isin(hot)
     # The input partition is the salt: it spreads even identical rows, and a retried task draws it again.
-    salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    replicated = side.table.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(replicated, [*side.keys, "_salt"], side.how).drop("_salt")
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _names(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

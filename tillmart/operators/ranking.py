@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.operators.joins import null_safe_join
 from tillmart.scratch import materialize
 
 
@@ -22,24 +21,23 @@ def running_totals(
     """
     ranged = rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
     # The range bounds come from a sample, so both readers below must see the same evaluation.
-    ranged = materialize(ranged, "ranges")
-    part = [*within, "_range"]
+    ranged = materialize(ranged, "ranges").withColumn("_part", F.struct(*within, "_range"))
 
-    group = Window.partitionBy(*within)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*[F.col("_part")[name] for name in within])
+    earlier_ranges = group.orderBy("_part._range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(*part)
+        ranged.groupBy("_part")
         .agg(*[F.sum(term).alias(name) for name, term in sums.items()])
         .select(
-            *part,
+            "_part",
             *[F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"running_{name}") for name in sums],
             *[F.sum(name).over(group).alias(f"total_{name}") for name in sums],
         )
     )
 
-    in_range = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(term).over(in_range) for name, term in sums.items()}
-    return null_safe_join(ranged, offsets, part).withColumns(running).drop("_range")
+    return ranged.join(offsets, "_part").withColumns(running).drop("_part", "_range")
 
 
 def with_position(rows: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:

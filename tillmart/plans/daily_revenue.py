@@ -41,7 +41,7 @@ def merge_delivery(raw_lines: DataFrame, folder: str, delivery: str) -> bool:
     ]
     with cached(with_month(per_basket)) as baskets:
         basket_keys = baskets.select(*_KEYS, "basket_id", MONTH_PARTITION)
-        new_baskets = append_unseen(draft, _COUNTED_BASKETS, basket_keys, MONTH_PARTITION)
+        new_baskets = append_unseen(draft, _COUNTED_BASKETS, basket_keys, MONTH_PARTITION, narrow_by="basket_id")
         changes = stack([baskets, new_baskets.withColumn("baskets", F.lit(1))]).groupBy(*_KEYS, MONTH_PARTITION)
         accumulate(draft, DAILY_REVENUE, changes.agg(*figures), MONTH_PARTITION, _KEYS, figures)
     draft.note(DAILY_REVENUE, deliveries=[*merged, delivery])

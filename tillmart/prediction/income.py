@@ -75,7 +75,7 @@ def purchase_features(model: StarModel) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in terms]
     # Every line is counted in two slots. That doubles all sums alike and leaves their ratios as they are.
     households = (
-        lookup(model.sales, catalogue, "product_id", "left")
+        lookup(model.sales, catalogue, "product_id", "left", model.hot_sales_keys)
         .withColumns(terms)
         .withColumn("slot", F.explode(F.array(*slots)))
         .groupBy("household_key", "slot")

@@ -30,7 +30,8 @@ def start_publishing(stream: DataFrame, folder: str, table: str, job: BatchJob,
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
+        # Not the batch's own session, in which a stateful stream turns adaptive execution off.
+        spark = stream.sparkSession
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         draft = Draft(spark, folder)
         progress = draft.notes(table)

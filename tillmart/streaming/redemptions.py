@@ -10,7 +10,7 @@ from tillmart.analytics.coupon_matching import REDEMPTION, VISIT, discounted_pro
 from tillmart.frames import cached, concurrently, stack
 from tillmart.functions.measures import ratio, total
 from tillmart.model.cleaning import clean
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import narrow_to
 from tillmart.operators.layout import BUCKET_PARTITION, MONTH_PARTITION, with_bucket, with_month
 from tillmart.schemas import REDEMPTIONS
 from tillmart.sources.merging import accumulate, append_unseen, touched_rows, upsert
@@ -90,13 +90,12 @@ def start_redemption_matching(
             redemptions = batch.filter(F.col("coupon_upc").isNotNull()).select(*REDEMPTION, MONTH_PARTITION)
             writes = [
                 lambda: accumulate(draft, _DISCOUNTED_PRODUCTS, discounts, MONTH_PARTITION, [*VISIT, "product_id"], sums),
-                lambda: append_unseen(draft, _DISTINCT_REDEMPTIONS, redemptions, MONTH_PARTITION),
+                lambda: append_unseen(draft, _DISTINCT_REDEMPTIONS, redemptions, MONTH_PARTITION, narrow_by=VISIT),
             ]
             concurrently(batch.sparkSession, lambda write: write(), writes)
 
-            visits = batch.select(*VISIT).distinct()
             affected = [
-                lookup(touched_rows(draft, name, batch, MONTH_PARTITION), visits, VISIT, "left_semi")
+                narrow_to(touched_rows(draft, name, batch, MONTH_PARTITION), batch, VISIT)
                 for name in (_DISTINCT_REDEMPTIONS, _DISCOUNTED_PRODUCTS)
             ]
             matches = with_month(match_redemptions(*affected, coupon_links))

@@ -66,7 +66,7 @@ def start_distinct_lines(raw: DataFrame, folder: str, every: str | None = None)
     fields = ["date_key" if name == "day" else name for name in TRANSACTIONS.fields]
 
     def append(batch: DataFrame, draft: Draft) -> None:
-        append_unseen(draft, DISTINCT_LINES, with_month(batch), MONTH_PARTITION)
+        append_unseen(draft, DISTINCT_LINES, with_month(batch), MONTH_PARTITION, narrow_by="basket_id")
 
     return start_publishing(sale_lines(raw).select(*fields), folder, DISTINCT_LINES, append, every)
 
