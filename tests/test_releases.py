@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tillmart.frames import small_frame
+from tillmart.plans.maintenance import compact
 from tillmart.scratch import materialize, scratch_folder
 from tillmart.sources.merging import upsert
 from tillmart.sources.releases import ConcurrentPublishError, Draft, current_release
@@ -58,6 +59,21 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, folder, table)
     assert [Path(file).parent.name for file in before & set(draft["rows"].inputFiles())] == ["part=1"]
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [("part", 3), (None, 1)])
+def test_compaction_merges_crowded_partitions_and_keeps_rows_and_notes(spark, folder, table, partition_by, folders):
+    draft = Draft(spark, folder)
+    for key, part in enumerate([1, 1, 1, 2, 2]):
+        draft.append("rows", table((key, "a", part)), partition_by)
+    draft.note("rows", batch=4)
+    before = draft.publish()
+
+    assert compact(spark, folder, max_pieces=2) == ["rows"]
+    assert compact(spark, folder, max_pieces=2) == []
+    after = current_release(spark, folder)
+    assert (rows_of(after["rows"]), after.notes("rows")) == (rows_of(before["rows"]), {"batch": 4})
+    assert len(after.stored["rows"].folders) == folders
+
+
 def test_rows_with_other_columns_are_not_appended(spark, folder, table):
     draft = Draft(spark, folder)
     draft.append("rows", table((1, "a", 1)))

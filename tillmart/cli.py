@@ -14,7 +14,8 @@ from tillmart.functions.dates import DAY_ONE, today
 from tillmart.plans import deliveries, exports
 from tillmart.plans.bronze import load_bronze
 from tillmart.plans.gold import build_gold
-from tillmart.plans.layers import BRONZE, LAYERS, SILVER, layer_columns, published_model, read_layer, register_views
+from tillmart.plans.layers import BRONZE, SILVER, layer_columns, published_model, read_layer, register_views
+from tillmart.plans.maintenance import compact
 from tillmart.plans.refresh import refresh
 from tillmart.plans.silver import build_silver
 from tillmart.prediction import forecast, holdout, income, lapse, propensity, recommendations, segments, uplift
@@ -225,11 +226,16 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {}
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Merge the many small pieces that streams and incremental loads leave in a folder."""
+    compact(spark, options.target)
+    return {}
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> Results:
     """List the folders of older versions and stopped jobs, for a retention policy to expire."""
-    for layer in LAYERS:
-        for folder in read_layer(spark, options.root, layer).unused_folders():
-            print(folder)
+    for folder in current_release(spark, options.target).unused_folders():
+        print(folder)
     return {}
 
 
@@ -284,5 +290,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder in which raw files arrive")
     stream.add_argument("--every", help="keep running with a batch this often, such as '5 minutes'")
 
-    command(_unused, "--root")
+    command(_compact, "--target")
+    command(_unused, "--target")
     return parser

@@ -36,9 +36,14 @@ class StoredTable:
     """Where a table's rows are, and what the job that wrote them wants to remember with them."""
 
     schema: dict
+    partition_by: str | None
     folders: list[str]
     notes: dict = field(default_factory=dict)
 
+    def partition_values(self) -> list[str | None]:
+        """The partition of each folder as its name spells it; None throughout if the table has no partitions."""
+        return [folder.rpartition("=")[2] if self.partition_by else None for folder in self.folders]
+
 
 class Release(Mapping[str, DataFrame]):
     """The tables of a folder as they were published at one moment. Later publications don't affect it."""
@@ -99,18 +104,18 @@ class Draft(Release):
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make these rows the whole table, without any earlier notes."""
-        self.stored[name] = StoredTable(rows.schema.jsonValue(), self._write(name, rows, partition_by))
+        self.stored[name] = StoredTable(rows.schema.jsonValue(), partition_by, self._write(name, rows, partition_by))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, or start it with them, and return them as stored."""
-        table = self._table_like(name, rows)
+        table = self._table_like(name, rows, partition_by)
         written = self._write(name, rows, partition_by)
         self.stored[name] = replace(table, folders=table.folders + written)
         return self._read(name, written)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that these rows fall into and leave the others where they are."""
-        table = self._table_like(name, rows)
+        table = self._table_like(name, rows, partition_by)
         written = self._write(name, rows, partition_by)
         partitions = {folder.split("/")[-1] for folder in written}
         kept = [folder for folder in table.folders if folder.split("/")[-1] not in partitions]
@@ -136,11 +141,13 @@ class Draft(Release):
                 raise ConcurrentPublishError(f"another job is publishing in {self.folder}") from error
         return release
 
-    def _table_like(self, name: str, rows: DataFrame) -> StoredTable:
-        table = self.stored.get(name, StoredTable(rows.schema.jsonValue(), []))
+    def _table_like(self, name: str, rows: DataFrame, partition_by: str | None) -> StoredTable:
+        table = self.stored.get(name, StoredTable(rows.schema.jsonValue(), partition_by, []))
         expected = {column.name: column.dataType.simpleString() for column in StructType.fromJson(table.schema)}
         if expected != dict(rows.dtypes):
             raise ValueError(f"{name} holds the columns {expected}, not {dict(rows.dtypes)}")
+        if table.partition_by != partition_by:
+            raise ValueError(f"{name} is partitioned by {table.partition_by}, not by {partition_by}")
         return table
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
