@@ -68,16 +68,23 @@ def month_over_month(model: StarModel) -> DataFrame:
     )
 
 
+def revenue_by_product_attributes(model: StarModel, attributes: list[str], **periods: Column) -> DataFrame:
+    """The revenue of catalogued products per value of some of their attributes, and of named date expressions."""
+    per_product = model.sales.withColumns(periods).groupBy("product_id", *periods).agg(_revenue())
+    described = per_product.join(model.products.select("product_id", *attributes), "product_id")
+    return described.groupBy(*attributes, *periods).agg(total("revenue").alias("revenue"))
+
+
 def revenue_by_department(model: StarModel) -> DataFrame:
     """Each department's revenue and its share of the revenue of all catalogued products."""
-    departments = _by_product_attributes(model, ["department"])
+    departments = revenue_by_product_attributes(model, ["department"])
     return departments.withColumn("revenue_share", _share_of(departments))
 
 
 def revenue_by_department_month(model: StarModel, limit: int | None = 30) -> DataFrame:
     """The months of departments by revenue, highest first; all of them if ``limit`` is None."""
     ranked = (
-        _by_product_attributes(model, ["department"], month_start=month_start("date_key"))
+        revenue_by_product_attributes(model, ["department"], month_start=month_start("date_key"))
         .orderBy(F.desc("revenue"), F.asc_nulls_last("department"), "month_start")
         .withColumns(calendar_parts("month_start"))
         .select("department", "year", "month_name", "revenue")
@@ -87,7 +94,7 @@ def revenue_by_department_month(model: StarModel, limit: int | None = 30) -> Dat
 
 def top_commodities(model: StarModel, per_department: int = 5, limit: int | None = 30) -> DataFrame:
     """The best-selling commodities of each department, largest departments first. Ties share a rank."""
-    commodities = _by_product_attributes(model, ["department", "commodity_desc"])
+    commodities = revenue_by_product_attributes(model, ["department", "commodity_desc"])
     departments = commodities.groupBy("department").agg(total("revenue").alias("department_revenue"))
     best = top_per_group(commodities, ["department"], [F.desc("revenue")], per_department, keep_ties=True)
     tie_break = map(F.asc_nulls_last, ["position", "department", "commodity_desc"])
@@ -181,12 +188,6 @@ def _lines_that_can_be_largest(model: StarModel, limit: int) -> DataFrame:
     return model.sales.filter(F.col("sales_value") >= floor) if products == limit else model.sales
 
 
-def _by_product_attributes(model: StarModel, attributes: list[str], **periods: Column) -> DataFrame:
-    per_product = model.sales.withColumns(periods).groupBy("product_id", *periods).agg(_revenue())
-    described = per_product.join(model.products.select("product_id", *attributes), "product_id")
-    return described.groupBy(*attributes, *periods).agg(total("revenue").alias("revenue"))
-
-
 def _share_of(groups: DataFrame) -> Column:
     return ratio("revenue", groups.agg(F.sum("revenue")).scalar())
 

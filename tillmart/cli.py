@@ -194,11 +194,9 @@ def _export_database(spark: SparkSession, options: argparse.Namespace) -> Result
 
 
 def _append_files(spark: SparkSession, options: argparse.Namespace) -> Results:
-    """Add newly delivered till files to a sales fact, which the first run starts from the silver lines."""
-    if deliveries.SALES not in current_release(spark, options.target):
-        deliveries.start_sales_fact(read_layer(spark, options.root, SILVER)["transactions"], options.target)
-    release = deliveries.append_till_files(read_landing_folder(spark, options.landing), options.target)
-    return {"lines": deliveries.lines_by_origin(release[deliveries.SALES]).orderBy("date_key", ascending=False)}
+    """Add newly delivered till and redemption files to all three layers, each file once."""
+    files = read_landing_folder(spark, options.landing)
+    return {"gold": deliveries.add_to_warehouse(files, options.root, options.run_date, options.day_one)}
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -283,7 +281,8 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--cutoff", type=date.fromisoformat, default=today(), help="the first day of the future")
     scoring.add_argument("--train", action="store_true", help="train the model on the finished campaigns first")
 
-    command(_append_files, "--root", "--target").add_argument("--landing", required=True, help="the delivered files")
+    appending = command(_append_files, "--root", "--run-date", "--day-one")
+    appending.add_argument("--landing", required=True, help="the folder in which the files are delivered")
 
     stream = command(_stream, "--root", "--target")
     stream.add_argument("name", choices=STREAMS)

@@ -74,6 +74,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions in a frame's session."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame computed for the length of a block. Its lineage stays, so a lost part is simply recomputed."""

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tillmart.frames import concurrently, stack
 from tillmart.operators.joins import Lookup, lookup, star_join
 from tillmart.operators.ranking import top_per_group
-from tillmart.operators.spreading import spread
 from tillmart.scratch import materialize
 
 BLOCK_SIZE = 1_000
@@ -73,7 +72,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     levels = [frequent_pairs(baskets, min_baskets)]
     paired_items = levels[0].select(F.explode(F.array("item_1", "item_2")).alias("item")).distinct()
     lists = _item_lists(lookup(baskets.contents, paired_items, "item", "left_semi"), "basket")
-    branches = spread(materialize(lists.filter(F.size("items") > 2), "item-lists"), "basket")
+    branches = materialize(lists.filter(F.size("items") > 2).select("items"), "item-lists")
 
     for size in range(3, max_size + 1):
         *stem, last, new = [f"item_{position}" for position in range(1, size + 1)]
@@ -127,7 +126,7 @@ def _add_skipped_baskets(counts: DataFrame, skipped: DataFrame, large: DataFrame
 
 
 def _item_lists(contents: DataFrame, *keys: str) -> DataFrame:
-    return spread(contents, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return contents.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
 def _branch(lists: DataFrame, name: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.frames import cached
 from tillmart.operators.joins import Lookup, lookup, star_join
-from tillmart.operators.spreading import spread
 from tillmart.scratch import materialize
 
 LINKS_PER_SHARD = 50_000
+_LINKS_PER_PARTITION = 2_000_000
 _ITERATIONS_BETWEEN_WRITES = 5
 
 
@@ -60,7 +60,8 @@ def weighted_pagerank(
         .withColumn("shards", F.ceil(F.col("neighbours") / links_per_shard)),
         "nodes",
     )
-    uniform = 1.0 / max(nodes.count(), 1)
+    node_count, link_count = nodes.agg(F.count("*"), F.sum("neighbours")).first()
+    uniform = 1.0 / max(node_count, 1)
     links = star_join(
         directed,
         Lookup(nodes.select(F.col("node").alias("a"), "strength", F.col("shards").alias("sender_shards")), "a"),
@@ -72,14 +73,13 @@ def weighted_pagerank(
         "shards",
         (F.col("weight") / F.col("strength")).alias("share"),
     )
-    links = spread(links, "sender", "shard").sortWithinPartitions("sender", "shard")
-    links.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    partitions = max(edges.sparkSession.sparkContext.defaultParallelism, (link_count or 0) // _LINKS_PER_PARTITION)
+    with cached(links.repartition(partitions, "sender", "shard").sortWithinPartitions("sender", "shard")) as links:
         scores = nodes.withColumn("score", F.lit(uniform))
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+        score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
         for done in range(1, iterations + 1):
-            every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
             sent = scores.select(F.col("node").alias("sender"), "score", every_shard)
-            score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
             scores = (
                 links.join(sent.hint("merge"), ["sender", "shard"])
                 .groupBy("node", "shards")
@@ -87,8 +87,6 @@ def weighted_pagerank(
             )
             if done % _ITERATIONS_BETWEEN_WRITES == 0 or done == iterations:
                 scores = materialize(scores, "scores")
-    finally:
-        links.unpersist()
     return scores.select("node", "neighbours", "score")
 
 

@@ -10,9 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.frames import stack
+from tillmart.frames import shuffle_partitions, stack
 from tillmart.functions.bits import single_bit
-from tillmart.operators.spreading import shuffle_partitions
 
 Keys = str | Sequence[str]
 

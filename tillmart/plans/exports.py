@@ -8,21 +8,23 @@ from tillmart.analytics.dashboard import dashboard_figures
 from tillmart.analytics.estimates import monthly_reach
 from tillmart.analytics.revenue import sales_star
 from tillmart.model.star import StarModel
-from tillmart.operators.layout import MONTH_PARTITION
-from tillmart.plans.gold import arrange_sales
+from tillmart.plans.gold import append_numbered
 from tillmart.sources.releases import Draft
 
 
-def publish_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace one table of a folder and return it as readers now see it."""
     draft = Draft(rows.sparkSession, folder)
-    draft.replace(name, rows, partition_by)
+    draft.replace(name, rows)
     return draft.publish()[name]
 
 
 def publish_sales_by_date(model: StarModel, folder: str) -> DataFrame:
     """The sales fact arranged by date, for questions about a few days."""
-    return publish_table(arrange_sales(model.sales), folder, "fact_sales", MONTH_PARTITION)
+    draft = Draft(model.sales.sparkSession, folder)
+    draft.start_over("fact_sales")
+    append_numbered(draft, "fact_sales", model.sales)
+    return draft.publish()["fact_sales"]
 
 
 def publish_sales_star(model: StarModel, folder: str) -> DataFrame:

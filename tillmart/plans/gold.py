@@ -1,4 +1,4 @@
-"""The gold build: the star model is written, checked where it lies, and only then published, all ten tables at once."""
+"""The gold build: the star model is written, checked where it lies, and only then published, all at once."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.frames import concurrently, small_frame, stack
+from tillmart.frames import concurrently, replacing, small_frame, stack
 from tillmart.model.star import StarModel, with_surrogate_key
-from tillmart.operators.joins import fits_broadcast, lookup
+from tillmart.operators.joins import HotKeys, fits_broadcast, lookup
 from tillmart.operators.layout import MONTH_PARTITION, arrange_by_date
 from tillmart.plans.layers import GOLD, SILVER, draft_layer, read_layer, set_aside_name
 from tillmart.quality.constraints import ConstraintError, enforce_constraints
-from tillmart.schemas import DIMENSION_OF_KEY, GOLD_TABLES
+from tillmart.schemas import DIMENSION_OF_KEY, GOLD_TABLES, SOURCE_TABLES
 from tillmart.scratch import materialize
 from tillmart.sources.releases import Draft, Release
 
@@ -30,25 +30,52 @@ _FALLIBLE_KEYS = {
     "bridge_campaign_household": "campaign",
     "bridge_coupon_product": "campaign",
 }
+_FACTS = ("fact_sales", "fact_coupon_redemption")
+_DIMENSIONS_OF_ACTIVITY = ("dim_date", "dim_household", "dim_store", "dim_coupon")
 
 Progress = Callable[[str], None]
 
 
-def build_gold(spark: SparkSession, root: str, *, strict: bool = False, on_written: Progress | None = None) -> DataFrame:
+def build_gold(
+    spark: SparkSession, root: str, *, strict: bool = False, on_written: Progress | None = None
+) -> DataFrame:
     """Rebuild gold from the published silver tables, and report each table's rows and the rows set aside.
 
     Sales of uncatalogued products and rows of unlisted campaigns are set aside, unless ``strict`` makes them fail
     the build. Any broken constraint raises ``ConstraintError``, and readers keep the previous model.
     ``on_written`` is told the name of each table that has been written.
     """
-    draft = write_gold(spark, root, strict=strict, on_written=on_written)
+    draft = _write_model(spark, root, strict, on_written)
     enforce_constraints(draft)
     return describe_gold(draft.publish())
 
 
+def extend_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Bring gold up to date with silver, ending with the rows that ``build_gold`` would give.
+
+    If silver has only gained lines and redemptions since gold was published, only those are read, checked and
+    appended, and existing ids stay. After any other change, gold is rebuilt.
+    """
+    silver, draft = read_layer(spark, root, SILVER), draft_layer(spark, root, GOLD)
+    gained = _gained_since(silver, draft.notes("fact_sales").get("made_from"))
+    if gained is None:
+        return build_gold(spark, root)
+
+    def extend(name: str) -> DataFrame:
+        if name in _FACTS:
+            return _add_rows(draft, name, gained, strict=False)
+        return _add_members(draft, name, gained.tables[name])
+
+    names = _FACTS + _DIMENSIONS_OF_ACTIVITY
+    to_check = dict(zip(names, concurrently(spark, extend, names), strict=True))
+    enforce_constraints(replacing(draft, **to_check))
+    _note_origin(draft, silver)
+    return describe_gold(draft.publish())
+
+
 def rebuild_strictly(spark: SparkSession, root: str) -> DataFrame:
     """Try a strict rebuild and report per table what it attempted, what broke and what readers see now."""
-    draft = write_gold(spark, root, strict=True)
+    draft = _write_model(spark, root, strict=True)
     violations: Counter[str] = Counter()
     try:
         enforce_constraints(draft)
@@ -57,63 +84,82 @@ def rebuild_strictly(spark: SparkSession, root: str) -> DataFrame:
         log.warning("gold was not replaced, %s", error)
         for (table, _, _), rows in error.violations.items():
             violations[table] += rows
-    outcome = small_frame(
+
+    current = read_layer(spark, root, GOLD)
+    outcomes = concurrently(
         spark,
-        [(name, violations[name], not violations) for name in GOLD_TABLES],
-        "table_name string, violating_rows bigint, rebuild_published boolean",
+        lambda name: (name, draft.row_count(name), violations[name], not violations, current.row_count(name)),
+        GOLD_TABLES,
+    )
+    figures = "attempted_rows bigint, violating_rows bigint, rebuild_published boolean, current_rows bigint"
+    return small_frame(spark, outcomes, f"table_name string, {figures}")
+
+
+def describe_gold(release: Release) -> DataFrame:
+    """Per gold table, the rows that a reader of the release sees and the rows set aside from it."""
+    counts = concurrently(
+        release.spark,
+        lambda name: (name, release.row_count(name), release.row_count(set_aside_name(name))),
+        GOLD_TABLES,
     )
-    attempted = describe_gold(draft).select("table_name", F.col("row_count").alias("attempted_rows"))
-    current = describe_gold(read_layer(spark, root, GOLD)).select("table_name", F.col("row_count").alias("current_rows"))
-    return attempted.join(outcome, "table_name").join(current, "table_name")
+    return small_frame(release.spark, counts, "table_name string, row_count bigint, rows_set_aside bigint")
 
 
-def write_gold(spark: SparkSession, root: str, *, strict: bool, on_written: Progress | None = None) -> Draft:
+def append_numbered(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """Append rows to a fact or bridge with surrogate ids above all stored ones, and return them as stored.
+
+    Sales are arranged by date first. Ids are drawn after any shuffle, in the tasks that write them, so a retried
+    stage can't repeat one. The highest stored id is looked up only in what the previous append wrote.
+    """
+    key, last_id = GOLD_TABLES[name].primary_key, 0
+    if name in draft:
+        notes = draft.notes(name)
+        newest = draft.rows_added(name, since=notes.get("searched_folders", []))
+        (highest,) = (draft[name] if newest is None else newest).agg(F.max(key)).first()
+        last_id = max(highest or 0, notes.get("last_id", 0))
+        draft.note(name, last_id=last_id, searched_folders=draft.stored[name].folders)
+
+    partition_by = MONTH_PARTITION if name == "fact_sales" else None
+    arranged = arrange_by_date(rows) if partition_by else rows
+    return draft.append(name, with_surrogate_key(arranged, key, last_id).select(key, *arranged.columns), partition_by)
+
+
+def _write_model(spark: SparkSession, root: str, strict: bool, on_written: Progress | None = None) -> Draft:
     """Write the ten tables into a draft of the gold layer, unchecked and unpublished."""
-    model = StarModel.from_silver(read_layer(spark, root, SILVER))
-    draft = draft_layer(spark, root, GOLD)
+    silver, draft = read_layer(spark, root, SILVER), draft_layer(spark, root, GOLD)
+    model = StarModel.from_silver(silver)
 
     def write(name: str) -> None:
-        rows = model.tables[name]
         if name in _FALLIBLE_KEYS:
-            rows, key = rows.drop(GOLD_TABLES[name].primary_key), _FALLIBLE_KEYS[name]
-            dimension = model.tables[DIMENSION_OF_KEY[key]]
-            rows, orphans = (rows, rows.limit(0)) if strict else _split_orphans(rows, dimension, key)
-            draft.replace(set_aside_name(name), orphans.withColumn(BROKEN_KEY, F.lit(key)).hint("rebalance"))
-            rows = arrange_sales(rows) if name == "fact_sales" else _keyed(rows, name)
-        draft.replace(name, rows, MONTH_PARTITION if MONTH_PARTITION in rows.columns else None)
+            draft.start_over(name, set_aside_name(name))
+            _add_rows(draft, name, model, strict)
+        else:
+            draft.replace(name, model.tables[name])
         log.info("gold %s is written", name)
         if on_written:
             on_written(name)
 
     concurrently(spark, write, GOLD_TABLES)
+    _note_origin(draft, silver)
     return draft
 
 
-def arrange_sales(sales: DataFrame, after_id: int = 0) -> DataFrame:
-    """Sales as the fact table stores them: arranged by date and numbered above ``after_id``.
-
-    The ids are drawn after the shuffle, in the tasks that write them, so a retried stage can't repeat one.
-    """
-    return _keyed(arrange_by_date(sales), "fact_sales", after_id)
+def _add_rows(draft: Draft, name: str, model: StarModel, strict: bool) -> DataFrame:
+    """Append a model's rows to a fact or bridge, those with a broken key to its side table unless strict."""
+    rows, key = model.tables[name].drop(GOLD_TABLES[name].primary_key), _FALLIBLE_KEYS[name]
+    rows, orphans = (rows, rows.limit(0)) if strict else _split_orphans(rows, model.tables[DIMENSION_OF_KEY[key]], key)
+    draft.append(set_aside_name(name), orphans.withColumn(BROKEN_KEY, F.lit(key)).hint("rebalance"))
+    return append_numbered(draft, name, rows)
 
 
-def describe_gold(release: Release) -> DataFrame:
-    """Per gold table, the rows that a reader of the release sees and the rows set aside from it."""
-    zeros = small_frame(
-        release.spark, [(name, 0, 0) for name in GOLD_TABLES], "table_name string, row_count bigint, rows_set_aside bigint"
-    )
-    counts = [
-        release[stored].agg(F.lit(name).alias("table_name"), F.count("*").alias(figure))
-        for name in GOLD_TABLES
-        for stored, figure in ((name, "row_count"), (set_aside_name(name), "rows_set_aside"))
-        if stored in release
-    ]
-    return stack([zeros, *counts]).groupBy("table_name").agg(*[F.sum(name).alias(name) for name in zeros.columns[1:]])
-
-
-def _keyed(rows: DataFrame, name: str, after_id: int = 0) -> DataFrame:
-    key = GOLD_TABLES[name].primary_key
-    return with_surrogate_key(rows, key, after_id).select(key, *rows.columns)
+def _add_members(draft: Draft, name: str, members: DataFrame) -> DataFrame:
+    """Add the members that a dimension lacks, and return it whole. New lines may also lower a known date's week."""
+    if name == "dim_date":
+        dates = stack([draft[name], members]).groupBy(*members.drop("week_no").columns)
+        draft.replace(name, dates.agg(F.min("week_no").alias("week_no")))
+    else:
+        draft.append(name, members.join(draft[name], GOLD_TABLES[name].primary_key, "left_anti"))
+    return draft[name]
 
 
 def _split_orphans(rows: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -122,8 +168,26 @@ def _split_orphans(rows: DataFrame, dimension: DataFrame, key: str) -> tuple[Dat
     Against a large dimension, the missing keys are listed first. They are usually few enough to broadcast, which
     spares the fact a shuffle.
     """
-    known = dimension.select(key)
+    known, hot = dimension.select(key), HotKeys(rows, key)
     if fits_broadcast(known):
         return lookup(rows, known, key, "left_semi"), lookup(rows, known, key, "left_anti")
     missing = materialize(rows.select(key).distinct().join(known, key, "left_anti"), "missing-keys")
-    return lookup(rows, missing, key, "left_anti"), lookup(rows, missing, key, "left_semi")
+    return lookup(rows, missing, key, "left_anti", hot), lookup(rows, missing, key, "left_semi", hot)
+
+
+def _note_origin(draft: Draft, silver: Release) -> None:
+    draft.note("fact_sales", made_from={name: table.folders for name, table in silver.stored.items()})
+
+
+def _gained_since(silver: Release, made_from: dict[str, list[str]] | None) -> StarModel | None:
+    """The model of just the lines and redemptions that silver has gained; None if anything else has changed."""
+    if made_from is None:
+        return None
+    gained = {}
+    for table in SOURCE_TABLES.values():
+        name = table.silver_name
+        gained[name] = silver.rows_added(name, since=made_from[name])
+        if gained[name] is None or not (table.has_arrival_date or silver.stored[name].folders == made_from[name]):
+            return None
+    master_data = {name: silver[name] for name in ("products", "households", "campaign_desc")}
+    return StarModel.from_silver(gained | master_data)

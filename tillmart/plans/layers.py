@@ -14,6 +14,7 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
 
 _SET_ASIDE = "set_aside_"
+_SEEN_FILES = "seen_files_"
 
 
 def read_layer(spark: SparkSession, root: str, layer: str) -> Release:
@@ -31,6 +32,16 @@ def set_aside_name(table: str) -> str:
     return _SET_ASIDE + table
 
 
+def seen_files_name(table: str) -> str:
+    """The table that lists the delivered files already offered to another."""
+    return _SEEN_FILES + table
+
+
+def main_tables(release: Release) -> dict[str, DataFrame]:
+    """A layer's tables without those that only keep its books."""
+    return {name: release[name] for name in release if not name.startswith((_SET_ASIDE, _SEEN_FILES))}
+
+
 def published_model(spark: SparkSession, root: str) -> StarModel:
     """The published gold layer, ready for reports. A rebuild that publishes meanwhile doesn't change it."""
     return StarModel(LazyTables(GOLD_TABLES, read_layer(spark, root, GOLD).__getitem__))
@@ -46,11 +57,4 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
 
 def layer_columns(spark: SparkSession, root: str, layers: tuple[str, ...] = (BRONZE, SILVER)) -> DataFrame:
     """The columns and types of the layers' stored tables, to confirm that names and types were standardised."""
-    releases = {layer: read_layer(spark, root, layer) for layer in layers}
-    return column_catalog(
-        spark,
-        {
-            layer: {name: release[name] for name in release if not name.startswith(_SET_ASIDE)}
-            for layer, release in releases.items()
-        },
-    )
+    return column_catalog(spark, {layer: main_tables(read_layer(spark, root, layer)) for layer in layers})

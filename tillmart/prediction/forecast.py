@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.analytics.revenue import revenue_by_product_attributes
 from tillmart.frames import stack
-from tillmart.functions.measures import amount_or_zero, total
+from tillmart.functions.measures import amount_or_zero
 from tillmart.model.star import StarModel
 from tillmart.operators.joins import null_safe_join
 from tillmart.scratch import materialize
 
+_TYPICAL_WEEKS = 13
+
 
 def forecast_department_revenue(
-    model: StarModel, start: date, weeks: int = 8, half_life_weeks: float = 4.0, damping: float = 0.5
+    model: StarModel, start: date, weeks: int = 8, half_life_weeks: float = 4.0, damping: float = 0.25
 ) -> DataFrame:
     """Each department's forecast for the weeks from ``start``, beside the actual revenue of those weeks.
 
@@ -23,32 +26,20 @@ def forecast_department_revenue(
     ``half_life_weeks``; only the ``damping`` share of its slope is carried forward. The fit is a handful of sums,
     so all departments are fitted in one aggregation.
     """
-    week, revenue = F.col("week"), F.col("revenue").cast("double")
-    sums = total("revenue").alias("revenue")
-    per_product = model.sales.groupBy("product_id", F.floor(F.datediff("date_key", F.lit(start)) / 7).alias("week")).agg(
-        total("sales_value").alias("revenue")
-    )
-    weekly = materialize(
-        per_product.join(model.products.select("product_id", "department"), "product_id")
-        .groupBy("department", "week")
-        .agg(sums),
-        "weekly-revenue",
-    )
-
-    # Weeks are numbered from 0 at the start. Every week since a department's first counts, the idle ones as 0.
-    past = weekly.filter(week < 0)
-    every_week = past.groupBy("department").agg(F.explode(F.sequence(F.min(week), F.lit(-1))).alias("week"))
-    history = stack([past, every_week]).groupBy("department", "week").agg(amount_or_zero(F.sum("revenue")).alias("revenue"))
+    weekly = materialize(_weekly_revenue(model, start), "weekly-revenue")
+    week, revenue = F.col("week"), F.col("revenue")
 
     def mean(value: Column) -> Column:
         weight = F.pow(2.0, week / half_life_weeks)
         return F.sum(weight * value) / F.sum(weight)
 
     slope = F.try_divide(mean(week * revenue) - mean(week) * mean(revenue), mean(week * week) - mean(week) * mean(week))
-    lines = history.groupBy("department").agg(
-        mean(week).alias("centre"), mean(revenue).alias("level"), F.coalesce(slope, F.lit(0.0)).alias("slope")
+    trends = (
+        _history(weekly)
+        .groupBy("department")
+        .agg(mean(week).alias("centre"), mean(revenue).alias("level"), F.coalesce(slope, F.lit(0.0)).alias("slope"))
     )
-    ahead = lines.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+    ahead = trends.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     forecast = F.col("level") + damping * F.col("slope") * (week - F.col("centre"))
     return null_safe_join(ahead, weekly, ["department", "week"], "left").select(
         "department",
@@ -56,3 +47,26 @@ def forecast_department_revenue(
         amount_or_zero("revenue").alias("actual_revenue"),
         F.greatest(forecast, F.lit(0.0)).alias("forecast_revenue"),
     )
+
+
+def _weekly_revenue(model: StarModel, start: date) -> DataFrame:
+    """Revenue per department and ``week``, which is numbered from 0 at the start."""
+    return revenue_by_product_attributes(model, ["department"], week=F.floor(F.datediff("date_key", F.lit(start)) / 7))
+
+
+def _history(weekly: DataFrame) -> DataFrame:
+    """Every earlier week since a department's first, the idle ones as 0.
+
+    Revenue is held to Tukey's upper fence of the latest weeks, so that one bulk order doesn't start a trend.
+    """
+    week, revenue = F.col("week"), F.col("revenue")
+    past = weekly.filter(week < 0)
+    every_week = past.groupBy("department").agg(F.explode(F.sequence(F.min(week), F.lit(-1))).alias("week"))
+    filled = (
+        stack([past, every_week])
+        .groupBy("department", "week")
+        .agg(amount_or_zero(F.sum(revenue)).cast("double").alias("revenue"))
+    )
+    recent = F.when(week >= -_TYPICAL_WEEKS, revenue)
+    low, high = (F.percentile(recent, share).over(Window.partitionBy("department")) for share in (0.25, 0.75))
+    return filled.withColumn("revenue", F.least(revenue, high + 1.5 * (high - low)))

@@ -20,7 +20,6 @@ from tillmart.frames import stack
 from tillmart.model.star import StarModel
 from tillmart.operators.joins import lookup
 from tillmart.operators.ranking import running_totals, top_per_group
-from tillmart.operators.spreading import spread
 from tillmart.scratch import materialize
 
 _PLACES_PER_ROW = 1_000
@@ -65,5 +64,5 @@ def recommend_products(model: StarModel, cutoff: date, k: int = 10, prior_purcha
 def _places_down_to_depth(tastes: DataFrame) -> DataFrame:
     """One row per ``place`` from 1 to ``depth``, in two steps so that a card that bought everything is spread out."""
     first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW)))
-    runs = spread(tastes.withColumn("first", first), "household_key", "chart", "first")
+    runs = tastes.withColumn("first", first).repartition("household_key", "chart", "first")
     return runs.withColumn("place", F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, "depth"))))

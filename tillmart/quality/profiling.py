@@ -73,7 +73,7 @@ def estimate_distinct(tables: Tables, precision: int = 14) -> DataFrame:
 
     def figures(name: str, data_type: str) -> Column:
         text = named(name).cast("string")
-        value = named(name) if data_type in ("int", "bigint") else F.when(is_present(text), text)
+        value = named(name) if data_type in ("int", "bigint") else F.when(is_present(text), F.xxhash64(text))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("present_values"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,7 @@ class Release(Mapping[str, DataFrame]):
         self.folder = folder
         self.number = number
         self.stored = stored
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.stored:
@@ -72,6 +73,17 @@ class Release(Mapping[str, DataFrame]):
         """The notes published with a table; empty if the table doesn't exist."""
         return self.stored[name].notes if name in self.stored else {}
 
+    def row_count(self, name: str) -> int:
+        """The rows in a table's files; 0 if the table doesn't exist."""
+        return self[name].count() if name in self else 0
+
+    def rows_added(self, name: str, since: Collection[str]) -> DataFrame | None:
+        """The rows appended since a table consisted of the given folders; None if it has been rewritten since."""
+        folders, earlier = self.stored[name].folders, set(since)
+        if not earlier.issubset(folders):
+            return None
+        return self._read(name, [folder for folder in folders if folder not in earlier])
+
     def unused_folders(self) -> list[str]:
         """The written folders that this release doesn't read: older versions and leftovers of stopped jobs.
 
@@ -90,9 +102,13 @@ class Release(Mapping[str, DataFrame]):
         schema = StructType.fromJson(self.stored[name].schema)
         if not folders:
             return small_frame(self.spark, [], schema)
-        base = f"{self.folder}/{name}"
-        paths = [files.literal_path(f"{base}/{folder}") for folder in folders]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).drop(_WRITE)
+        # Opening folders lists their files. They never change, so once is enough.
+        if tuple(folders) not in self._opened:
+            base = f"{self.folder}/{name}"
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            rows = reader.parquet(*[files.literal_path(f"{base}/{folder}") for folder in folders])
+            self._opened[tuple(folders)] = rows.drop(_WRITE)
+        return self._opened[tuple(folders)]
 
 
 class Draft(Release):
@@ -103,8 +119,14 @@ class Draft(Release):
         super().__init__(spark, folder, self._base.number, dict(self._base.stored))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make these rows the whole table, without any earlier notes."""
-        self.stored[name] = StoredTable(rows.schema.jsonValue(), partition_by, self._write(name, rows, partition_by))
+        """Make these rows the whole table."""
+        self.start_over(name)
+        self.append(name, rows, partition_by)
+
+    def start_over(self, *names: str) -> None:
+        """Forget the rows, columns and notes of tables that are about to be written anew."""
+        for name in names:
+            self.stored.pop(name, None)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, or start it with them, and return them as stored."""
@@ -130,6 +152,8 @@ class Draft(Release):
         changed = {name: table for name, table in self.stored.items() if table != self._base.stored.get(name)}
         with _PUBLISHING:
             latest = current_release(self.spark, self.folder)
+            if not changed:
+                return latest
             overtaken = [name for name in changed if latest.stored.get(name) != self._base.stored.get(name)]
             if overtaken:
                 raise ConcurrentPublishError(f"{', '.join(overtaken)} changed in {self.folder} while this job ran")
