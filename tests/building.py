@@ -19,8 +19,8 @@ RUN_DATE = date(2014, 2, 1)
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "date": pa.date32()}
 
 ODD_WHOLE_NUMBERS = (
-    None, "", " ", "NA", "1.0", "1e2", "+2", "-3", "007", " 4 ", "\xa05\t", "6\n", "\x017", "8\x1f", "1 2", "+", "\u0663",
-    "0" * 40 + "9", "40000", "99999", "100000", "-100000", "9223372036854775808",
+    None, "", " ", "NA", "1.0", "1e2", "+2", "-3", "007", " 4 ", "\xa05\t", "6\n", "\x017", "8\x1f", "1 2", "+",
+    "\u0663", "0" * 40 + "9", "40000", "99999", "100000", "-100000", "9223372036854775808",
 )
 ODD_AMOUNTS = (
     None, "", "\t", "NaN", "inf", "Infinity", "3,49", "$2", "1d", "0x1p1", ".", "--1", "1e", ".5", "5.", "+1.25",
@@ -169,7 +169,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             week_no=day // 7 + draw.randint(0, 1),
             received_on=on_day(day + draw.choice([1, 1, 2, 300])),
         )
-        row.update({name: sometimes(row[name], ODD_WHOLE_NUMBERS) for name in ("day", "quantity", "trans_time", "week_no")})
+        row.update(
+            {name: sometimes(row[name], ODD_WHOLE_NUMBERS) for name in ("day", "quantity", "trans_time", "week_no")}
+        )
         return row | {name: sometimes(row[name], ODD_AMOUNTS) for name in MONEY_COLUMNS}
 
     def catalogue_row(product_id: int, **others) -> dict:
@@ -179,17 +181,22 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             draw.choice(["TEA", "RICE", "JAM", "OILS, VINEGARS", "NA", "SOUP", "", None]),
             draw.choice(["House", "House ", "Maker", None]),
             manufacturer=draw.choice([1, None]),
-            sub_commodity_desc=draw.choice(['"NEW", BOXED', "W\\ LID\\", "TWO\nLINES", "  ", "#1", f"KIND {product_id}"]),
+            sub_commodity_desc=draw.choice(
+                ['"NEW", BOXED', "W\\ LID\\", "TWO\nLINES", "  ", "#1", f"KIND {product_id}"]
+            ),
             **others,
         )
 
     def delivered(file_id: int) -> dict:
-        columns = draw.sample(list(TRANSACTIONS.fields), draw.choice([12, 12, 12, 11])) + draw.choice([[], ["note", "day"]])
+        columns = draw.sample(list(TRANSACTIONS.fields), draw.choice([12, 12, 12, 11]))
+        columns += draw.choice([[], ["note", "day"]])
         rows = [till_row() | {"note": 'a "b",\r\nc'} for _ in range(draw.choice([0, 3, 30]))]
         quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         text = as_csv(rows, columns, lineterminator=draw.choice(["\n", "\r\n", "\n\n"]), quoting=quoting)
         content = draw.choice([text, text, "\ufeff" + text, text.rstrip("\r\n"), text + "1,2\n", ""])
-        name = draw.choice(["transaction_data.csv"] * 4 + ["TRANSACTION_Data.csv", "causal_data.csv", "Product.csv", "a.CSV"])
+        name = draw.choice(
+            ["transaction_data.csv"] * 4 + ["TRANSACTION_Data.csv", "causal_data.csv", "Product.csv", "a.CSV"]
+        )
         return landing_file(file_id, content, name, draw.randint(700, 720))
 
     lines = [till_row() for _ in range(2500)]
@@ -219,9 +226,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "campaign_table": [enrolment(key(45), key(7)) for _ in range(160)],
         "coupon": [link(key(30), key(45), key(7)) for _ in range(70)],
         "coupon_redempt": [
-            redemption(key(48), sometimes(draw.randrange(1, 750, 18), ODD_WHOLE_NUMBERS), key(33), key(7), draw.randint(1, 900))
+            redemption(
+                key(48), sometimes(draw.randrange(1, 750, 18), ODD_WHOLE_NUMBERS), key(33), key(7), draw.randint(1, 900)
+            )
             for _ in range(250)
         ],
         "product_update": updates + updates[:10],
-        "landing_files": files + [{**file, "file_id": file["file_id"] + 100, RECEIVED_ON: on_day(720)} for file in files[:15]],
+        "landing_files": files + [
+            {**file, "file_id": file["file_id"] + 100, RECEIVED_ON: on_day(720)} for file in files[:15]
+        ],
     }

@@ -50,7 +50,9 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [str(data_type).lower() for data_type in expected.types]
-        columns = [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types, strict=True)]
+        columns = [
+            (name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types, strict=True)
+        ]
         assert frame.dtypes == columns, f"{frame.dtypes} is not {columns}"
         assert_same_rows(rows_of(frame), expected.fetchall())
 

@@ -25,7 +25,8 @@ from tillmart.functions.text import WHITE_SPACE, fill_blank, is_present, strip_t
 @pytest.fixture
 def apply(spark):
     def evaluate(function, texts):
-        return [value for (value,) in small_frame(spark, zip(texts), "text string").select(function(F.col("text"))).collect()]
+        rows = small_frame(spark, zip(texts), "text string")
+        return [value for (value,) in rows.select(function(F.col("text"))).collect()]
 
     return evaluate
 
@@ -119,7 +120,9 @@ def test_csv_text_is_split_as_pythons_csv_module_splits_it(apply):
         quoting = draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         writer = csv.writer(text, lineterminator=draw.choice(["\r\n", "\n\r\n"]), quoting=quoting)
         for _ in range(draw.randint(0, 4)):
-            writer.writerow("".join(draw.choices('a ,"\n\r\\é', k=draw.randint(0, 4))) for _ in range(draw.randint(1, 4)))
+            writer.writerow(
+                "".join(draw.choices('a ,"\n\r\\é', k=draw.randint(0, 4))) for _ in range(draw.randint(1, 4))
+            )
         return text.getvalue()
 
     contents = [content() for _ in range(500)] + ['a,12" PIZZA\nb,9" PIE', "a,\n,", '"' + 'x""' * 40_000 + '"']

@@ -34,7 +34,8 @@ def test_nothing_is_visible_before_publishing_and_an_open_release_never_changes(
     draft.replace("one", table((1, "new", 1)))
     draft.publish()
     assert rows_of(first["one"]) == [(1, "old", 1)]
-    assert {name: rows_of(rows) for name, rows in current_release(spark, folder).items()} == {"one": [(1, "new", 1)], "two": []}
+    second = current_release(spark, folder)
+    assert {name: rows_of(rows) for name, rows in second.items()} == {"one": [(1, "new", 1)], "two": []}
 
 
 def test_jobs_may_publish_different_tables_side_by_side_but_not_the_same(spark, folder, table):

@@ -44,7 +44,8 @@ def repurchase_intervals(model: StarModel) -> DataFrame:
     distinct gaps. The median is read from that histogram.
     """
     in_time = Window.partitionBy(*COMMODITY, "household_key").orderBy("date_key")
-    purchase_days = model.describe_lines(model.purchases, *COMMODITY).select(*COMMODITY, "household_key", "date_key").distinct()
+    purchases = model.describe_lines(model.purchases, *COMMODITY)
+    purchase_days = purchases.select(*COMMODITY, "household_key", "date_key").distinct()
     histogram = (
         purchase_days.withColumns(
             {"gap": F.datediff("date_key", F.lag("date_key").over(in_time)), "visit": F.row_number().over(in_time)}

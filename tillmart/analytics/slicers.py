@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.analytics.campaigns import participation, response_counts
@@ -23,6 +23,9 @@ SLICER_DIMENSIONS = {
     "income_band": GOLD_TABLES["dim_household"],
 }
 
+_CUBE_SLICERS = {"by_month": "month_start", "by_department": "department", "by_band": "income_band"}
+_CELL = [*_CUBE_SLICERS, *_CUBE_SLICERS.values()]
+
 
 def slice_model(model: StarModel, slicers: Mapping[str, object]) -> StarModel:
     """Restrict facts and bridges to the given value, or list of values, of each dimension attribute.
@@ -52,43 +55,63 @@ def headline_measures(model: StarModel) -> DataFrame:
         sales_kpis(model),
         participation(model).agg(*response_counts()),
         model.coupon_links.agg(F.count("*").alias("coupon_links")),
-    ).select("revenue", "units", "baskets", "redemptions", "enrolled_households", "redeeming_households", "coupon_links")
+    ).select(
+        "revenue", "units", "baskets", "redemptions", "enrolled_households", "redeeming_households", "coupon_links"
+    )
 
 
 def revenue_slicer_cube(model: StarModel) -> DataFrame:
     """Revenue, units and exact distinct baskets and households for every choice of month, department and income.
 
-    Lines are first summed per basket and cell. Baskets and households are then counted apart, so the eightfold
-    expansion of the cube is never multiplied by the number of distinct counts.
+    Spark's ``cube`` would turn each line into 24 rows: for eight cells, and for the sums and two distinct counts.
+    Here lines are first summed per basket and cell, and each slicer is switched off only once the rows are few.
     """
-    slicers = {"by_month": "month_start", "by_department": "department", "by_band": "income_band"}
-    cell = [*slicers, *slicers.values()]
-    sums = [total("revenue").alias("revenue"), F.sum("units").alias("units")]
     visits = materialize(
         model.describe_lines(model.sales, "department", "income_band")
-        .groupBy("basket_id", "household_key", month_start("date_key").alias("month_start"), "department", "income_band")
+        .withColumn("month_start", month_start("date_key"))
+        .groupBy("basket_id", "household_key", *_CUBE_SLICERS.values())
         .agg(total("sales_value").alias("revenue"), F.sum("quantity").alias("units")),
         "visits",
     )
+    counts = [F.sum(name).alias(name) for name in ("baskets", "households")]
+    cells = stack([_baskets_per_cell(visits), _households_per_cell(visits)]).groupBy(*_CELL).agg(*_sums(), *counts)
+    return cells.withColumn("month_start", month_label("month_start")).withColumnRenamed("month_start", "sale_month")
+
+
+def _baskets_per_cell(visits: DataFrame) -> DataFrame:
+    """Nearly every basket has one month and one band. Those that have the same ones are counted together."""
+    seen_in = F.sort_array(F.collect_set(F.struct("month_start", "income_band"))).alias("seen_in")
+    alike = (
+        _on_and_off(visits, "by_department")
+        .groupBy("by_department", "department", "basket_id")
+        .agg(seen_in)
+        .groupBy("by_department", "department", "seen_in")
+        .agg(F.count("*").alias("baskets"))
+    )
+    return _on_and_off(alike.select("*", F.inline("seen_in")), "by_month", "by_band").distinct()
 
-    def in_every_cell(rows: DataFrame) -> DataFrame:
-        for flag, slicer in slicers.items():
-            rows = rows.withColumn(flag, F.explode(F.lit([True, False])))
-            rows = rows.withColumn(slicer, F.when(F.col(flag), F.col(slicer)))
-        return rows
 
-    baskets = in_every_cell(visits).groupBy(*cell).agg(F.count_distinct("basket_id").alias("baskets"))
-    per_household = visits.groupBy("household_key", *slicers.values()).agg(*sums)
-    households = (
-        in_every_cell(per_household).groupBy(*cell).agg(*sums, F.count_distinct("household_key").alias("households"))
-    )
-    measures = ["revenue", "units", "baskets", "households"]
-    return (
-        stack([baskets, households])
-        .groupBy(*cell)
-        .agg(*[F.max(name).alias(name) for name in measures])
-        .select(*slicers, month_label("month_start").alias("sale_month"), "department", "income_band", *measures)
+def _households_per_cell(visits: DataFrame) -> DataFrame:
+    """A household has one band, so households, like revenue and units, add up across the bands."""
+    per_household = visits.groupBy("household_key", *_CUBE_SLICERS.values()).agg(*_sums())
+    per_band = (
+        _on_and_off(per_household.repartition("household_key"), "by_month", "by_department")
+        .groupBy("by_month", "by_department", *_CUBE_SLICERS.values())
+        .agg(*_sums(), F.count_distinct("household_key").alias("households"))
     )
+    return _on_and_off(per_band, "by_band")
+
+
+def _on_and_off(rows: DataFrame, *flags: str) -> DataFrame:
+    """Each row with and without each of the slicers; one that is off has a null value."""
+    for flag in flags:
+        rows = rows.withColumn(flag, F.explode(F.lit([True, False])))
+        rows = rows.withColumn(_CUBE_SLICERS[flag], F.when(F.col(flag), F.col(_CUBE_SLICERS[flag])))
+    return rows
+
+
+def _sums() -> list[Column]:
+    return [total("revenue").alias("revenue"), F.sum("units").alias("units")]
 
 
 def _matching(model: StarModel, rows: DataFrame, attribute: str, values: list, hot: HotKeys) -> DataFrame:

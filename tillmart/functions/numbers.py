@@ -41,6 +41,11 @@ def checked_number(text: Column, data_type: str) -> Column:
     return F.coalesce(text.try_cast(data_type), strip_text(text).try_cast(data_type))
 
 
+def checked_money(text: Column) -> Column:
+    """The amount of text already known to spell money. Most discounts are a plain zero, which needs no parsing."""
+    return F.when(text == "0", F.lit(0).cast(MONEY_TYPE)).otherwise(round_money(checked_number(text, "double")))
+
+
 def is_plain_integer(text: Column, max_digits: int) -> Column:
     """A cheap test for an integer of at most ``max_digits`` digits, 18 or fewer, with nothing around it.
 

@@ -32,7 +32,7 @@ def is_blank(text: Column) -> Column:
 
 def fill_blank(text: Column, filler: str = UNKNOWN_CATEGORY) -> Column:
     """Stripped text, or the filler if nothing is left. Null stays null."""
-    return F.when(is_blank(text), filler).otherwise(strip_text(text))
+    return F.coalesce(F.nullif(strip_text(text), F.lit("")), F.when(text.isNotNull(), filler))
 
 
 def is_present(text: Column) -> Column:

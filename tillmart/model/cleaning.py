@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tillmart.frames import LazyTables, named
 from tillmart.functions.dates import DAY_ONE, MAX_DAY_NUMBER, day_to_date
 from tillmart.functions.numbers import (
+    checked_money,
     checked_number,
     is_plain_amount,
     is_plain_integer,
     money,
     non_positive,
-    round_money,
     whole_number,
 )
 from tillmart.functions.text import fill_blank, strip_text
@@ -106,12 +106,12 @@ def read_value(text: Column, kind: Kind) -> Column:
 
 
 def _text_ids(rows: DataFrame, table: SourceTable) -> frozenset[str]:
-    """The id columns that arrive as text. Fails if the rows lack a declared column."""
+    """The id columns that are not typed yet. Fails if the rows lack a declared column."""
     types = dict(rows.dtypes)
     missing = [name for name in table.fields if name not in types]
     if missing:
         raise ValueError(f"{table.name} lacks the columns {', '.join(missing)}")
-    return frozenset(name for name, kind in table.fields.items() if kind.is_id and types[name] == "string")
+    return frozenset(name for name, kind in table.fields.items() if kind.is_id and types[name] != "bigint")
 
 
 def _all(conditions: Iterable[Column]) -> Column:
@@ -157,8 +157,6 @@ def _failing_columns(table: SourceTable) -> Column:
 @cache
 def _typed_values(table: SourceTable, text_ids: frozenset[str], day_one: date) -> dict[str, Column]:
     def value(name: str, kind: Kind) -> Column:
-        if kind.is_id and name not in text_ids:
-            return F.col(name).cast("bigint")
         text = F.col(name).cast("string")
         match kind:
             case Kind.TEXT:
@@ -168,10 +166,10 @@ def _typed_values(table: SourceTable, text_ids: frozenset[str], day_one: date) -
             case Kind.OPTIONAL_ID:
                 return whole_number(text)
             case Kind.MONEY:
-                return round_money(checked_number(text, "double"))
+                return checked_money(text)
             case Kind.DAY:
                 return day_to_date(checked_number(text, "int"), day_one)
             case _:
                 return checked_number(text, "bigint")
 
-    return {name: value(name, kind) for name, kind in table.fields.items()}
+    return {name: value(name, kind) for name, kind in table.fields.items() if name in text_ids or not kind.is_id}

@@ -100,8 +100,12 @@ def with_surrogate_key(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
 
 
 def conform(rows: DataFrame, table: GoldTable) -> DataFrame:
-    """Exactly the declared columns of a gold table, in their order and types."""
-    return rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items()])
+    """Exactly the declared columns of a gold table, in their order and types.
+
+    Only columns of another type are cast: a needless alias keeps Spark from reusing a shuffle across a union.
+    """
+    typed = set(rows.dtypes)
+    return rows.select(*[name if (name, to) in typed else F.col(name).cast(to) for name, to in table.columns.items()])
 
 
 def derive_table(silver: Silver, name: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Exact counts of the items that often share a basket, at a cost that a giant basket can't make quadratic.
 
-Baskets are never joined to themselves. Three rules keep the candidates few, and none of them changes the result:
+Baskets are never joined to themselves, and most pairs never become a row. None of these rules changes the result:
 
 * An item in fewer than ``min_baskets`` baskets is in no frequent set (the Apriori rule of Agrawal and Srikant).
+* A rare item's partners are gathered in one sorted list of bounded length, and only those that repeat often enough
+  leave it. Pairs of two common items recur, so they are summed in the map tasks.
 * Two items that share ``min_baskets`` baskets still meet if each sits out its ``min_baskets - 1`` largest ones
-  (the prefix filter of Chaudhuri, Ganti and Kaushik). So the oversized baskets propose hardly any candidates, and
-  are only asked afterwards whether they hold the candidates found elsewhere.
-* What is left of an oversized basket is cut into blocks, so no row or task ever holds more than a block of it.
+  (the prefix filter of Chaudhuri, Ganti and Kaushik). So oversized baskets propose hardly any candidates, and are
+  only asked afterwards whether they hold the candidates found elsewhere.
+* What is left of an oversized basket is cut into blocks, so no row or task ever holds all of it.
 """
 
 from __future__ import annotations
@@ -21,11 +23,15 @@ from tillmart.operators.joins import Lookup, lookup, star_join
 from tillmart.operators.ranking import top_per_group
 from tillmart.scratch import materialize
 
+# A basket with more items is oversized, and an item in more baskets is common.
 BLOCK_SIZE = 1_000
+RARE_SUPPORT = 1_000
 
 # An item sits out at most this many baskets, which bounds the lookups that verify one candidate.
 _MAX_SKIPPED_BASKETS = 16
 
+_PAIR = ("item_1", "item_2")
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -50,15 +56,22 @@ class Baskets:
         return self.sizes.count()
 
 
-def frequent_pairs(baskets: Baskets, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    baskets: Baskets, min_baskets: int, block_size: int = BLOCK_SIZE, rare_support: int = RARE_SUPPORT
+) -> DataFrame:
     """A stored table of the pairs ``item_1 < item_2`` in at least ``min_baskets`` baskets, with their ``baskets``."""
-    frequent_items = baskets.support.filter(F.col("baskets") >= min_baskets).select("item")
-    contents = lookup(baskets.contents, frequent_items, "item", "left_semi")
+    frequent_items = baskets.support.filter(F.col("baskets") >= min_baskets)
+    contents = lookup(baskets.contents, frequent_items, "item")
     oversized = baskets.sizes.filter(F.col("size") > block_size)
-    if oversized.isEmpty():
-        counts = _count_pairs(_within_blocks(_item_lists(contents, "basket")))
+    oversized_count = oversized.count()
+    if oversized_count == 0:
+        counts = _count_in_ordinary(contents, min_baskets, rare_support)
     else:
-        counts = _count_with_oversized(contents, materialize(oversized, "oversized"), min_baskets, block_size)
+        oversized = materialize(oversized, "oversized")
+        ordinary = lookup(contents, oversized, "basket", "left_anti")
+        large = materialize(lookup(contents.drop("baskets"), oversized, "basket"), "oversized-contents")
+        ordinary_counts = _count_in_ordinary(ordinary, max(min_baskets - oversized_count, 1), rare_support)
+        counts = _add_oversized(ordinary_counts, large, min_baskets, block_size)
     return materialize(counts.filter(F.col("baskets") >= min_baskets), "pairs")
 
 
@@ -70,7 +83,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     (mean basket size / minimum support share) of those.
     """
     levels = [frequent_pairs(baskets, min_baskets)]
-    paired_items = levels[0].select(F.explode(F.array("item_1", "item_2")).alias("item")).distinct()
+    paired_items = levels[0].select(F.explode(F.array(*_PAIR)).alias("item")).distinct()
     lists = _item_lists(lookup(baskets.contents, paired_items, "item", "left_semi"), "basket")
     branches = materialize(lists.filter(F.size("items") > 2).select("items"), "item-lists")
 
@@ -79,7 +92,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
         continuations = levels[-1].groupBy(*stem).agg(F.collect_list(last).alias("frequent"))
         branches = (
             lookup(_branch(branches, stem[-1]), continuations.filter(F.size("frequent") > 1), stem)
-            .withColumn("items", F.array_intersect("items", "frequent"))
+            .withColumn("items", F.sort_array(F.array_intersect("frequent", "items")))
             .drop("frequent")
         )
         candidates = _branch(branches, last).withColumn(new, F.explode("items"))
@@ -90,73 +103,86 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     return stack(level.select(F.array(*level.columns[:-1]).alias("items"), "baskets") for level in levels)
 
 
-def _count_with_oversized(contents: DataFrame, oversized: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    ordinary = _item_lists(lookup(contents, oversized, "basket", "left_anti"), "basket")
-    large = materialize(lookup(contents, oversized, "basket"), "oversized-contents")
-    largest_first = [F.desc("size"), "basket"]
-    skipped = top_per_group(large, ["item"], largest_first, min(min_baskets - 1, _MAX_SKIPPED_BASKETS))
+def _count_in_ordinary(contents: DataFrame, needed: int, rare_support: int) -> DataFrame:
+    """The counts of all pairs that share at least ``needed`` of these baskets, and of some that share fewer."""
+    is_rare = F.col("baskets") <= rare_support
+    lists = materialize(
+        contents.groupBy("basket").agg(_sorted_items(is_rare).alias("items"), _sorted_items(~is_rare).alias("common")),
+        "item-lists",
+    )
+    of_common = _branch(lists.select(F.col("common").alias("items")), "item_1")
+
+    partners = F.col("partners")
+    gathered = (
+        _branch(lists, "item_1")
+        .select("item_1", F.concat("items", "common").alias("partners"))
+        .repartition("item_1")
+        .groupBy("item_1")
+        .agg(F.sort_array(F.flatten(F.collect_list(partners))).alias("partners"))
+    )
+    # A run of n equal partners keeps its first n - needed + 1, and a shorter run nothing.
+    repeated = F.filter(partners, lambda partner, index: partner == F.get(partners, index + (needed - 1)))
+    of_rare = gathered.select("item_1", repeated.alias("items"))
+    return stack([_count_partners(of_common), _count_partners(of_rare, already_counted=needed - 1)])
+
+
+def _add_oversized(counts: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    """Add the oversized baskets to the counts of the others."""
+    skipped = top_per_group(large, ["item"], [F.desc("size"), "basket"], min(min_baskets - 1, _MAX_SKIPPED_BASKETS))
     skipped = materialize(skipped.select("basket", "item"), "skipped")
 
     blocks = F.ceil(F.col("size") / block_size)
     rest = large.join(skipped, ["basket", "item"], "left_anti")
     rest = rest.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("item"), blocks)})
-    block_lists = materialize(_item_lists(rest, "basket", "blocks", "block"), "blocks")
+    lists = materialize(_item_lists(rest, "basket", "blocks", "block"), "blocks")
 
-    candidates = stack([_within_blocks(ordinary), _within_blocks(block_lists), _across_blocks(block_lists)])
-    return _add_skipped_baskets(materialize(_count_pairs(candidates), "candidates"), skipped, large, min_baskets)
+    in_rest = _count_partners(stack([_branch(lists.select("items"), "item_1"), _across_blocks(lists)]))
+    candidates = materialize(_sum_counts(counts, in_rest), "candidates")
+    return _add_skipped(candidates, skipped, large, min_baskets)
 
 
-def _add_skipped_baskets(counts: DataFrame, skipped: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+def _add_skipped(counts: DataFrame, skipped: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
     """Complete the counts of the pairs that can still reach ``min_baskets`` with the baskets that an item sat out."""
-    sides = ("item_1", "item_2")
-    skipped_by_item = skipped.groupBy("item").agg(F.collect_list("basket"))
-    with_lists = star_join(counts, *[Lookup(skipped_by_item.toDF(side, f"{side}_skipped"), side, "left") for side in sides])
+    by_item = skipped.groupBy("item").agg(F.collect_list("basket"))
+    with_lists = star_join(counts, *[Lookup(by_item.toDF(side, f"{side}_skipped"), side, "left") for side in _PAIR])
     unseen = F.array_distinct(F.flatten(F.array_compact(F.array("item_1_skipped", "item_2_skipped"))))
-    hopeful = materialize(
-        with_lists.select(*sides, "baskets", unseen.alias("unseen")).filter(
-            F.col("baskets") + F.size("unseen") >= min_baskets
-        ),
-        "hopeful",
-    )
+    can_reach = F.col("baskets") + F.size("unseen") >= min_baskets
+    hopeful = materialize(with_lists.select(*_PAIR, "baskets", unseen.alias("unseen")).filter(can_reach), "hopeful")
     confirmed = star_join(
-        hopeful.select(*sides, F.explode("unseen").alias("basket"), F.lit(1).alias("baskets")),
-        *[Lookup(large.withColumnRenamed("item", side), ["basket", side], "left_semi") for side in sides],
+        hopeful.select(*_PAIR, F.explode("unseen").alias("basket"), F.lit(1).alias("baskets")),
+        *[Lookup(large.withColumnRenamed("item", side), ["basket", side], "left_semi") for side in _PAIR],
     )
-    return stack([hopeful, confirmed]).groupBy(*sides).agg(F.sum("baskets").alias("baskets"))
+    return _sum_counts(hopeful, confirmed)
 
 
-def _item_lists(contents: DataFrame, *keys: str) -> DataFrame:
-    return contents.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _across_blocks(lists: DataFrame) -> DataFrame:
+    """Each ``item_1`` of a block with the ``items`` of every later block of the same basket."""
+    later_blocks = F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)).alias("block")
+    earlier = lists.filter("block + 1 < blocks").select("basket", F.col("items").alias("own"), later_blocks)
+    return earlier.join(lists, ["basket", "block"]).select(F.explode("own").alias("item_1"), "items")
 
 
-def _branch(lists: DataFrame, name: str) -> DataFrame:
-    """One row for each item of a sorted list but the last, under ``name``, with the items after it."""
-    position = F.col("_position")
-    return (
-        lists.select("*", F.posexplode("items").alias("_position", name))
-        .filter(position + 1 < F.size("items"))
-        .withColumn("items", _after(F.col("items"), position))
-        .drop("_position")
-    )
+def _sorted_items(condition: Column) -> Column:
+    return F.sort_array(F.collect_list(F.when(condition, F.col("item"))))
 
 
-def _after(items: Column, position: Column) -> Column:
-    return F.slice(items, position + 2, F.size(items))
+def _item_lists(contents: DataFrame, *keys: str) -> DataFrame:
+    return contents.groupBy(*keys).agg(_sorted_items(F.lit(True)).alias("items"))
 
 
-def _within_blocks(lists: DataFrame) -> DataFrame:
-    return _branch(lists.select("items"), "item_1")
+def _branch(lists: DataFrame, name: str) -> DataFrame:
+    """One row for each of the sorted ``items``, under ``name``, with the items after it."""
+    later = F.slice("items", F.col("_position") + 2, F.size("items"))
+    each_item = F.posexplode("items").alias("_position", name)
+    return lists.select("*", each_item).withColumn("items", later).drop("_position")
 
 
-def _across_blocks(lists: DataFrame) -> DataFrame:
-    """Each block's items with the items of every later block of the same basket."""
-    later_blocks = F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)).alias("block")
-    earlier = lists.filter(F.col("block") + 1 < F.col("blocks")).select("basket", F.col("items").alias("own"), later_blocks)
-    return earlier.join(lists, ["basket", "block"]).select(F.explode("own").alias("item_1"), "items")
+def _count_partners(partners: DataFrame, already_counted: int = 0) -> DataFrame:
+    """How often each ``item_1`` has each of its ``items``, with the smaller of the two first."""
+    pairs = partners.select("item_1", F.explode("items").alias("item_2"))
+    counts = pairs.groupBy(*_PAIR).agg((F.count("*") + already_counted).alias("baskets"))
+    return counts.select(F.least(*_PAIR), F.greatest(*_PAIR), "baskets").toDF(*_PAIR, "baskets")
 
 
-def _count_pairs(partners: DataFrame) -> DataFrame:
-    """Count each ``item_1`` with each of its ``items``. The pairs live only inside the map-side aggregate."""
-    pairs = partners.select("item_1", F.explode("items").alias("item_2"))
-    ordered = [F.least("item_1", "item_2").alias("item_1"), F.greatest("item_1", "item_2").alias("item_2")]
-    return pairs.groupBy(*ordered).agg(F.count("*").alias("baskets"))
+def _sum_counts(*counts: DataFrame) -> DataFrame:
+    return stack(counts).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))

@@ -48,7 +48,7 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
 
 
 def split_by_date(rows: DataFrame, date_column: str, parts: int) -> dict[str, DataFrame]:
-    """Cut a table into equally long, consecutive periods of a non-null date, each named after its first and last day."""
+    """Cut a table into equally long, consecutive periods of a non-null date, named by their first and last days."""
     first, last = rows.agg(F.min(date_column), F.max(date_column)).first()
     first, last = first or DAY_ONE, last or DAY_ONE
     length = timedelta(days=(last - first).days // parts + 1)

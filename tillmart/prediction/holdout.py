@@ -15,7 +15,9 @@ def holdout_sample(model: StarModel, share: float = 0.1, seed: int = 0) -> DataF
     A band is put in the order of a seeded hash of the key and cut at the share. The sample size is exact, and the
     draw depends on nothing but the seed and who is active.
     """
-    lots = model.households.select("household_key", "income_band", F.xxhash64(F.lit(seed), "household_key").alias("lot"))
+    lots = model.households.select(
+        "household_key", "income_band", F.xxhash64(F.lit(seed), "household_key").alias("lot")
+    )
     return with_position(lots, ["lot", "household_key"], within=["income_band"]).select(
         "household_key",
         "income_band",

@@ -1,4 +1,4 @@
-"""The likely income band of every household, judged by what it buys, so that those without demographics can be targeted."""
+"""Each household's likely income band, from what it buys, so that those without demographics can be targeted."""
 
 from __future__ import annotations
 
@@ -47,7 +47,9 @@ def impute_income_bands(model: StarModel, folds: int = 5, penalty: float = 0.05)
     regression = LogisticRegression(family="multinomial", regParam=penalty, weightCol="weight")
 
     def predict_fold(fold: int) -> DataFrame:
-        band_sizes = [sum(n for other, band, n in sizes if other != fold and band == label) for label in range(len(bands))]
+        band_sizes = [
+            sum(n for other, band, n in sizes if other != fold and band == label) for label in range(len(bands))
+        ]
         equal_say = F.lit([1 / max(size, 1) for size in band_sizes])[F.col("label")]
         training = stack([known.filter(F.col("fold") != fold).withColumn("weight", equal_say), prior])
         held_out = households.filter(F.col("fold") == fold)

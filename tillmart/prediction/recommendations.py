@@ -12,57 +12,87 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.analytics.products import COMMODITY
-from tillmart.frames import stack
 from tillmart.model.star import StarModel
 from tillmart.operators.joins import lookup
 from tillmart.operators.ranking import running_totals, top_per_group
 from tillmart.scratch import materialize
 
+_PLACE = ("chart", "place")
 _PLACES_PER_ROW = 1_000
 
 
 def recommend_products(model: StarModel, cutoff: date, k: int = 10, prior_purchases: float = 150.0) -> DataFrame:
-    """For each household with a purchase by the cutoff, its ``k`` best unbought products with ``position`` and ``score``.
+    """The ``k`` best unbought products, with ``position`` and ``score``, of each household seen by the cutoff.
 
     ``prior_purchases`` is how many distinct products a household must have bought before its own taste weighs as
     much as popularity.
     """
     bought = model.purchases.filter(F.col("date_key") <= F.lit(cutoff)).select("household_key", "product_id").distinct()
-    # A chart is named by its commodity's attributes; the overall chart by none.
-    overall = F.lit("[]")
-    on_charts = F.explode(F.array(F.to_json(F.array(*COMMODITY)), overall)).alias("chart")
-    entries = materialize(model.describe(bought, *COMMODITY).select("household_key", "product_id", on_charts), "bought")
+    described = model.describe_lines(bought, *COMMODITY)
+    bought = materialize(described.select(*bought.columns, _chart_name(*COMMODITY).alias("chart")), "bought")
+    charts = materialize(_charts(bought), "charts")
 
-    buyers = entries.groupBy("chart", "product_id").agg(F.count("*").alias("buyers"))
-    terms = {"products": F.lit(1), "buyers": F.col("buyers")}
-    charts = materialize(running_totals(buyers, [F.desc("buyers"), "product_id"], terms, within=["chart"]), "charts")
-    totals = charts.filter(F.col("running_products") == 1).select("chart", "total_products", "total_buyers")
-    all_purchases = totals.agg(F.max("total_buyers")).scalar()
-
-    keenness = F.col("bought") * (all_purchases / F.col("total_buyers")) / prior_purchases
-    tastes = lookup(entries.groupBy("household_key", "chart").agg(F.count("*").alias("bought")), totals, "chart").select(
-        "household_key",
-        "chart",
-        F.when(F.col("chart") == overall, 1.0).otherwise(1 + keenness).alias("taste"),
-        F.least(F.col("bought") + k, "total_products").alias("depth"),
-    )
     places = charts.select("chart", F.col("running_products").alias("place"), "product_id", "buyers")
+    tastes = _tastes(bought, charts, k, prior_purchases)
+    score = F.col("buyers") * F.col("taste")
+
+    # One of a commodity's first ``chosen + 1`` products is unbought, so the best k of those set a floor.
+    assured = tastes.filter(F.col("chart") != _chart_name()).withColumn("place", F.col("chosen") + 1)
+    assured = lookup(assured, places, _PLACE).withColumn("floor", score)
+    ranked = top_per_group(assured, ["household_key"], [F.desc("floor")], k)
+    floors = ranked.filter(F.col("position") == k).select("household_key", "floor")
+
     candidates = (
-        lookup(_places_down_to_depth(tastes), places, ["chart", "place"])
+        lookup(_places_down_to_depth(tastes.join(floors, "household_key", "left")), places, _PLACE)
+        .filter(score >= F.coalesce("floor", F.lit(0.0)))
         .groupBy("household_key", "product_id")
-        .agg(F.max(F.col("buyers") * F.col("taste")).alias("score"))
-        .join(entries.filter(F.col("chart") == overall), ["household_key", "product_id"], "left_anti")
+        .agg(F.max(score).alias("score"))
+        .join(bought, ["household_key", "product_id"], "left_anti")
     )
     best = top_per_group(candidates, ["household_key"], [F.desc("score"), "product_id"], k)
     return best.select("household_key", "position", "product_id", "score")
 
 
+def _chart_name(*attributes: str) -> Column:
+    """A chart is named by its commodity's attributes, and the overall chart by none."""
+    return F.to_json(F.array(*attributes).cast("array<string>"))
+
+
+def _also_overall(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("chart", F.explode(F.array("chart", _chart_name())))
+
+
+def _charts(bought: DataFrame) -> DataFrame:
+    """Each product's ``buyers`` and place in its commodity's chart and in the overall one, with the charts' totals."""
+    buyers = _also_overall(bought.groupBy("chart", "product_id").agg(F.count("*").alias("buyers")))
+    terms = {"products": F.lit(1), "buyers": F.col("buyers")}
+    return running_totals(buyers, [F.desc("buyers"), "product_id"], terms, within=["chart"])
+
+
+def _tastes(bought: DataFrame, charts: DataFrame, k: int, prior_purchases: float) -> DataFrame:
+    """A stored table of each household's ``taste`` for a chart, and the ``depth`` down to which it must be read."""
+    totals = charts.filter(F.col("running_products") == 1).select("chart", "total_products", "total_buyers")
+    all_purchases = totals.agg(F.max("total_buyers")).scalar()
+    keenness = F.col("chosen") * (all_purchases / F.col("total_buyers")) / prior_purchases
+    choices = _also_overall(bought).groupBy("household_key", "chart").agg(F.count("*").alias("chosen"))
+    tastes = lookup(choices, totals, "chart").select(
+        "household_key",
+        "chart",
+        "chosen",
+        F.when(F.col("chart") == _chart_name(), 1.0).otherwise(1 + keenness).alias("taste"),
+        F.least(F.col("chosen") + k, "total_products").alias("depth"),
+    )
+    return materialize(tastes, "tastes")
+
+
 def _places_down_to_depth(tastes: DataFrame) -> DataFrame:
     """One row per ``place`` from 1 to ``depth``, in two steps so that a card that bought everything is spread out."""
     first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW)))
     runs = tastes.withColumn("first", first).repartition("household_key", "chart", "first")
-    return runs.withColumn("place", F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, "depth"))))
+    return runs.withColumn(
+        "place", F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, "depth")))
+    )

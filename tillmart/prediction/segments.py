@@ -21,10 +21,8 @@ from tillmart.scratch import materialize
 def department_profiles(model: StarModel) -> DataFrame:
     """Each household's ``spend`` on catalogued products and its ``profile``: its share of that in each department."""
     paid = model.describe_lines(model.sales.filter(F.col("sales_value") > 0), "department")
-    spend = materialize(
-        paid.groupBy("household_key", category("department").alias("department")).agg(total("sales_value").alias("spend")),
-        "department-spend",
-    )
+    by_department = paid.groupBy("household_key", category("department").alias("department"))
+    spend = materialize(by_department.agg(total("sales_value").alias("spend")), "department-spend")
     departments = materialize(with_position(spend.select("department").distinct(), ["department"]), "departments")
     entry = F.struct((F.col("position") - 1).cast("int"), "spend")
     households = (

@@ -1,4 +1,4 @@
-"""Audits that find the known defects in bronze, confirm their repair in silver, and report on gold. None stops a load."""
+"""Audits that find the known defects in bronze, confirm their repair in silver, and report on gold."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def duplicate_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def bronze_audit(bronze: Tables) -> DataFrame:
     """One row with the raw defects: repeated coupon rows, shelf discounts above zero and space-filled categories."""
     text = F.col("retail_disc")
-    discounts = bronze["transaction_data"].filter((text != "0") & ~text.startswith("-")).select(number(text).alias("raw"))
+    may_be_positive = (text != "0") & ~text.startswith("-")
+    discounts = bronze["transaction_data"].filter(may_be_positive).select(number(text).alias("raw"))
     blanks = [F.count_if(F.trim(name) == "").alias(f"blank_{short}") for short, name in WATCHED_CATEGORIES.items()]
     return side_by_side(
         duplicate_audit(bronze["coupon"], list(COUPONS.fields)),
@@ -120,8 +121,12 @@ def unreadable_values(sources: Tables) -> DataFrame:
     """Each distinct raw value that would fail a strict load, with the reason and the number of rows that hold it."""
     fields = stack(_fields_of_unreadable_rows(sources[name], table) for name, table in SOURCE_TABLES.items())
     counts = fields.groupBy("table_name", "column_name", "kind", "raw_value").agg(F.count("*").alias("occurrences"))
-    reasons = [F.when(F.col("kind") == kind.name, _fault(F.col("raw_value"), kind)) for kind in Kind if kind.is_required]
-    faults = counts.select("table_name", "column_name", "raw_value", F.coalesce(*reasons).alias("reason"), "occurrences")
+    reasons = [
+        F.when(F.col("kind") == kind.name, _fault(F.col("raw_value"), kind)) for kind in Kind if kind.is_required
+    ]
+    faults = counts.select(
+        "table_name", "column_name", "raw_value", F.coalesce(*reasons).alias("reason"), "occurrences"
+    )
     return faults.filter(F.col("reason").isNotNull())
 
 

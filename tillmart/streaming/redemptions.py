@@ -89,7 +89,9 @@ def start_redemption_matching(
             discounts = with_month(discounted_products(batch))
             redemptions = batch.filter(F.col("coupon_upc").isNotNull()).select(*REDEMPTION, MONTH_PARTITION)
             writes = [
-                lambda: accumulate(draft, _DISCOUNTED_PRODUCTS, discounts, MONTH_PARTITION, [*VISIT, "product_id"], sums),
+                lambda: accumulate(
+                    draft, _DISCOUNTED_PRODUCTS, discounts, MONTH_PARTITION, [*VISIT, "product_id"], sums
+                ),
                 lambda: append_unseen(draft, _DISTINCT_REDEMPTIONS, redemptions, MONTH_PARTITION, narrow_by=VISIT),
             ]
             concurrently(batch.sparkSession, lambda write: write(), writes)
