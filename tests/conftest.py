@@ -9,15 +9,20 @@ import pytest
 from tests import building
 from tillmart.model.star import StarModel
 from tillmart.session import build_session
+from tillmart.sources.database import URL_VARIABLE
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The export tests must never reach a database that the developer's environment names.
+    os.environ.pop(URL_VARIABLE, None)
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }

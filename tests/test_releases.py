@@ -60,10 +60,10 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, folder, table)
     assert [Path(file).parent.name for file in before & set(draft["rows"].inputFiles())] == ["part=1"]
 
 
-@pytest.mark.parametrize(("partition_by", "folders"), [("part", 3), (None, 1)])
+@pytest.mark.parametrize(("partition_by", "folders"), [("part", 4), (None, 2)])
 def test_compaction_merges_crowded_partitions_and_keeps_rows_and_notes(spark, folder, table, partition_by, folders):
     draft = Draft(spark, folder)
-    for key, part in enumerate([1, 1, 1, 2, 2]):
+    for key, part in enumerate([1, 1, 1, 1, 2, 2]):
         draft.append("rows", table((key, "a", part)), partition_by)
     draft.note("rows", batch=4)
     before = draft.publish()
@@ -73,6 +73,7 @@ def test_compaction_merges_crowded_partitions_and_keeps_rows_and_notes(spark, fo
     after = current_release(spark, folder)
     assert (rows_of(after["rows"]), after.notes("rows")) == (rows_of(before["rows"]), {"batch": 4})
     assert len(after.stored["rows"].folders) == folders
+    assert after.stored["rows"].folders[0] == before.stored["rows"].folders[0]
 
 
 def test_rows_with_other_columns_are_not_appended(spark, folder, table):

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.analytics import baskets, campaigns, estimates, households, products, revenue, slicers
 from tillmart.functions.dates import DAY_ONE, today
-from tillmart.plans import deliveries, exports
+from tillmart.model.cleaning import clean
+from tillmart.plans import daily_revenue, deliveries, exports, product_updates
 from tillmart.plans.bronze import load_bronze
 from tillmart.plans.gold import build_gold
 from tillmart.plans.layers import BRONZE, SILVER, layer_columns, published_model, read_layer, register_views
@@ -20,7 +21,7 @@ from tillmart.plans.refresh import refresh
 from tillmart.plans.silver import build_silver
 from tillmart.prediction import forecast, holdout, income, lapse, propensity, recommendations, segments, uplift
 from tillmart.quality import audits, profiling
-from tillmart.schemas import REDEMPTIONS, SOURCE_TABLES, TRANSACTIONS
+from tillmart.schemas import PRODUCTS, REDEMPTIONS, SOURCE_TABLES, TRANSACTIONS
 from tillmart.session import build_session
 from tillmart.sources.csv_exports import read_exports
 from tillmart.sources.database import URL_VARIABLE, Database, describe_export, export_model
@@ -199,6 +200,22 @@ def _append_files(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {"gold": deliveries.add_to_warehouse(files, options.root, options.run_date, options.day_one)}
 
 
+def _merge_revenue(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Merge a Parquet delivery of raw till rows into daily store revenue; the same path is merged only once."""
+    rows = spark.read.schema(TRANSACTIONS.parquet_schema).parquet(options.delivery)
+    daily_revenue.merge_delivery(rows, options.target, options.delivery)
+    return {"daily_revenue": daily_revenue.read_daily_revenue(spark, options.target)}
+
+
+def _merge_products(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Merge a Parquet delivery of catalogue updates into a product dimension that starts as gold's."""
+    published = published_model(spark, options.root).products
+    if product_updates.DIMENSION not in current_release(spark, options.target):
+        product_updates.start_dimension(published, options.target)
+    product_updates.merge_updates(clean(spark.read.parquet(options.delivery), PRODUCTS), options.target)
+    return {"products": product_updates.changes_since(spark, options.target, published)}
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Keep a table current from the Parquet files that arrive in <inbox>/<raw table>/."""
 
@@ -284,6 +301,9 @@ def _parser() -> argparse.ArgumentParser:
     appending = command(_append_files, "--root", "--run-date", "--day-one")
     appending.add_argument("--landing", required=True, help="the folder in which the files are delivered")
 
+    for merging in (_merge_revenue, "--target"), (_merge_products, "--root", "--target"):
+        command(*merging).add_argument("delivery", help="a Parquet file or folder")
+
     stream = command(_stream, "--root", "--target")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which raw files arrive")

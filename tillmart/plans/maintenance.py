@@ -5,38 +5,40 @@ from __future__ import annotations
 import logging
 from collections import Counter
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.sources.releases import Draft
+from tillmart.sources.releases import Draft, partition_of, write_of
 
 log = logging.getLogger(__name__)
 
 
 def compact(spark: SparkSession, folder: str, max_pieces: int = 8) -> list[str]:
-    """Rewrite the partitions that appends have left in more than ``max_pieces`` folders; return the tables changed.
+    """Merge the appended pieces of each partition that has more than ``max_pieces``; return the tables changed.
 
-    Rows and notes stay the same, so ids are kept and a stream resumes where it was. If a job publishes one of the
-    tables meanwhile, the compaction fails with ``ConcurrentPublishError`` and changes nothing.
+    A table's first load and the results of earlier compactions stay where they are, so a row is rewritten at most
+    once. Rows and notes don't change: ids are kept and a stream resumes where it was. Of a compaction and another
+    job that change the same table at once, the later one fails with ``ConcurrentPublishError``.
     """
     draft = Draft(spark, folder)
     compacted = [name for name in list(draft) if _compact_table(draft, name, max_pieces)]
-    if compacted:
-        draft.publish()
-        log.info("compacted %s in %s", ", ".join(compacted), folder)
+    draft.publish()
+    log.info("compacted %d tables in %s", len(compacted), folder)
     return compacted
 
 
 def _compact_table(draft: Draft, name: str, max_pieces: int) -> bool:
     table = draft.stored[name]
-    crowded = [value for value, pieces in Counter(table.partition_values()).items() if pieces > max_pieces]
-    if not crowded:
-        return False
-    if table.partition_by is None:
-        draft.replace(name, draft[name].hint("rebalance"))
-        draft.note(name, **table.notes)
-    else:
-        rows = draft[name].filter(F.col(table.partition_by).isin(crowded)).hint("rebalance", table.partition_by)
-        order = [column for column in (table.partition_by, "date_key") if column in rows.columns]
-        draft.replace_partitions(name, rows.sortWithinPartitions(*order), table.partition_by)
-    return True
+    settled = {*map(write_of, table.folders[:1]), *table.compactions}
+    pieces = [folder for folder in table.folders if write_of(folder) not in settled]
+    per_partition = Counter(map(partition_of, pieces))
+    crowded = [folder for folder in pieces if per_partition[partition_of(folder)] > max_pieces]
+    if crowded:
+        draft.rewrite(name, crowded, lambda rows: _evenly_sized(rows, table.partition_by))
+    return bool(crowded)
+
+
+def _evenly_sized(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    if partition_by is None:
+        return rows.hint("rebalance")
+    order = [column for column in (partition_by, "date_key") if column in rows.columns]
+    return rows.hint("rebalance", partition_by).sortWithinPartitions(*order)

@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A courtesy card or a staple product is worth an extra shuffle to split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per department and month are a few thousand groups; by default Spark sorts all rows beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A refresh or a batch of a stream generates more classes than the default 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams keep one state row per household, which outgrows the heap long before it outgrows a disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +39,17 @@ class StoredTable:
     partition_by: str | None
     folders: list[str]
     notes: dict = field(default_factory=dict)
+    compactions: list[str] = field(default_factory=list)
 
-    def partition_values(self) -> list[str | None]:
-        """The partition of each folder as its name spells it; None throughout if the table has no partitions."""
-        return [folder.rpartition("=")[2] if self.partition_by else None for folder in self.folders]
+
+def write_of(folder: str) -> str:
+    """The write that made one of a table's folders."""
+    return folder.partition("/")[0]
+
+
+def partition_of(folder: str) -> str:
+    """The partition that one of a table's folders belongs to; empty if the table has none."""
+    return folder.partition("/")[2]
 
 
 class Release(Mapping[str, DataFrame]):
@@ -89,7 +96,7 @@ class Release(Mapping[str, DataFrame]):
 
         They may be expired once no running job reads or writes them.
         """
-        used = {(name, folder.split("/")[0]) for name, table in self.stored.items() for folder in table.folders}
+        used = {(name, write_of(folder)) for name, table in self.stored.items() for folder in table.folders}
         return [
             f"{self.folder}/{table.name}/{write.name}"
             for table in files.list_folder(self.spark, self.folder)
@@ -139,10 +146,18 @@ class Draft(Release):
         """Replace the partitions that these rows fall into and leave the others where they are."""
         table = self._table_like(name, rows, partition_by)
         written = self._write(name, rows, partition_by)
-        partitions = {folder.split("/")[-1] for folder in written}
-        kept = [folder for folder in table.folders if folder.split("/")[-1] not in partitions]
+        partitions = set(map(partition_of, written))
+        kept = [folder for folder in table.folders if partition_of(folder) not in partitions]
         self.stored[name] = replace(table, folders=kept + written)
 
+    def rewrite(self, name: str, folders: list[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the rows of some of a table's folders anew, and record the write as a compaction."""
+        table, old = self.stored[name], set(folders)
+        written = self._write(name, arrange(self._read(name, folders)), table.partition_by)
+        kept = [folder for folder in table.folders if folder not in old]
+        compactions = sorted({*table.compactions, *map(write_of, written)})
+        self.stored[name] = replace(table, folders=kept + written, compactions=compactions)
+
     def note(self, name: str, **notes) -> None:
         """Keep a few JSON values with a table, such as the last batch applied to it."""
         self.stored[name] = replace(self.stored[name], notes={**self.notes(name), **notes})
