@@ -13,25 +13,36 @@ from tillmart.analytics import baskets, campaigns, estimates, households, produc
 from tillmart.functions.dates import DAY_ONE, today
 from tillmart.model.cleaning import clean
 from tillmart.plans import daily_revenue, deliveries, exports, product_updates
-from tillmart.plans.bronze import load_bronze
+from tillmart.plans.bronze import EmptyExportError, load_bronze
 from tillmart.plans.gold import build_gold
 from tillmart.plans.layers import BRONZE, SILVER, layer_columns, published_model, read_layer, register_views
 from tillmart.plans.maintenance import compact
 from tillmart.plans.refresh import refresh
-from tillmart.plans.silver import build_silver
+from tillmart.plans.silver import UnreadableRowsError, build_silver
 from tillmart.prediction import forecast, holdout, income, lapse, propensity, recommendations, segments, uplift
 from tillmart.quality import audits, profiling
+from tillmart.quality.constraints import ConstraintError
 from tillmart.schemas import PRODUCTS, REDEMPTIONS, SOURCE_TABLES, TRANSACTIONS
 from tillmart.session import build_session
-from tillmart.sources.csv_exports import read_exports
+from tillmart.sources.csv_exports import MissingExportsError, read_exports
 from tillmart.sources.database import URL_VARIABLE, Database, describe_export, export_model
 from tillmart.sources.landing import read_landing_folder
-from tillmart.sources.releases import current_release
+from tillmart.sources.releases import ConcurrentPublishError, UnpublishedTableError, current_release
 from tillmart.streaming import redemptions, sales
 from tillmart.streaming.batches import read_inbox
 
 Results = dict[str, DataFrame]
 
+# What a job raises when its input is at fault. These are reported without a traceback.
+_REFUSALS = (
+    ConcurrentPublishError,
+    ConstraintError,
+    EmptyExportError,
+    MissingExportsError,
+    UnpublishedTableError,
+    UnreadableRowsError,
+)
+
 REPORTS = {
     report.__name__: report
     for report in (
@@ -97,7 +108,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillmart").setLevel(logging.INFO)
-    for name, rows in options.run(spark or build_session(options.master), options).items():
+    try:
+        results = options.run(spark or build_session(options.master), options)
+    except _REFUSALS as refusal:
+        raise SystemExit(f"tillmart: {refusal.args[0]}") from refusal
+    for name, rows in results.items():
         if options.output:
             rows.write.parquet(f"{options.output}/{name}")
         else:
@@ -156,7 +171,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> Results:
 def _report(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Run a report or model on the published gold layer."""
     chosen: dict[str, list[str]] = {}
-    for attribute, _, value in (slicer.partition("=") for slicer in options.slice):
+    for attribute, value in options.slice:
         chosen.setdefault(attribute, []).append(value)
     model = slicers.slice_model(published_model(spark, options.root), chosen)
     if options.name in REPORTS:
@@ -254,6 +269,13 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {}
 
 
+def _slicer(text: str) -> tuple[str, str]:
+    attribute, equals, value = text.partition("=")
+    if not equals or attribute not in slicers.SLICER_DIMENSIONS:
+        raise argparse.ArgumentTypeError(f"expected ATTRIBUTE=VALUE with one of {', '.join(slicers.SLICER_DIMENSIONS)}")
+    return attribute, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = {
         "--exports": {"required": True, "help": "the folder of CSV exports"},
@@ -286,7 +308,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command(_report, "--root")
     report.add_argument("name", choices=[*REPORTS, *DATED_REPORTS], metavar="name", help="one of %(choices)s")
-    report.add_argument("--slice", action="append", default=[], metavar="ATTRIBUTE=VALUE", help="a slicer; repeatable")
+    report.add_argument("--slice", type=_slicer, action="append", default=[], help="ATTRIBUTE=VALUE; repeatable")
     report.add_argument("--date", type=date.fromisoformat, help=f"the day or cutoff of {', '.join(DATED_REPORTS)}")
 
     command(_sql, "--root").add_argument("statement")

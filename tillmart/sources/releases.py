@@ -27,6 +27,10 @@ _WRITE = "_write"
 _PUBLISHING = threading.Lock()
 
 
+class UnpublishedTableError(KeyError):
+    """A table was asked for that the folder doesn't hold, usually because the job that makes it hasn't run."""
+
+
 class ConcurrentPublishError(RuntimeError):
     """Another job published one of the same tables first; this job has to start again from that release."""
 
@@ -64,7 +68,7 @@ class Release(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.stored:
-            raise KeyError(f"no table {name!r} has been published in {self.folder}")
+            raise UnpublishedTableError(f"no table {name!r} has been published in {self.folder}")
         return self._read(name, self.stored[name].folders)
 
     def __contains__(self, name: object) -> bool:
