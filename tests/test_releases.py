@@ -9,6 +9,7 @@ from tests.comparing import rows_of
 from tillmart.frames import small_frame
 from tillmart.plans.maintenance import compact
 from tillmart.scratch import materialize, scratch_folder
+from tillmart.sources.files import create_temporary_folder
 from tillmart.sources.merging import upsert
 from tillmart.sources.releases import ConcurrentPublishError, Draft, current_release
 
@@ -88,6 +89,14 @@ def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_a_folder_that_was_just_created_is_marked_for_removal(spark, tmp_path):
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system = hadoop.FileSystem.getLocal(spark.sparkContext._jsc.hadoopConfiguration())
+    for path, is_marked in ((tmp_path, False), (tmp_path / "new", True)):
+        create_temporary_folder(spark, str(path))
+        assert system.cancelDeleteOnExit(hadoop.Path(str(path))) is is_marked
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -136,14 +136,14 @@ def _is_readable(table: SourceTable, text_ids: frozenset[str]) -> Column:
     Applying those with ``forall`` keeps the filter in a generated class of its own. Inlined into the stage's one
     method, it would push that past the size up to which the JVM compiles code, and run four times slower.
     """
-    texts_by_kind: dict[Kind, list[Column]] = {}
+    by_kind: dict[Kind, list[Column]] = {}
     for name in table.required:
         if name in text_ids or not table.fields[name].is_id:
-            texts_by_kind.setdefault(table.fields[name], []).append(F.col(name).cast("string"))
+            by_kind.setdefault(table.fields[name], []).append(F.col(name).cast("string"))
     filled = _all(F.col(name).isNotNull() for name in table.required)
-    plain = _all(_is_plain(text, kind) for kind, texts in texts_by_kind.items() for text in texts)
-    exact = _all(_all_read_as(texts, kind) for kind, texts in texts_by_kind.items())
-    return filled & (plain | exact)
+    return filled & _all(
+        _all(_is_plain(text, kind) for text in texts) | _all_read_as(texts, kind) for kind, texts in by_kind.items()
+    )
 
 
 @cache

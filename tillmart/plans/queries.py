@@ -22,26 +22,26 @@ from tillmart.plans.gold import build_gold, rebuild_strictly
 from tillmart.plans.layers import published_model
 from tillmart.plans.silver import build_silver
 from tillmart.schemas import RECEIVED_ON, TRANSACTIONS
-from tillmart.scratch import scratch_folder
+from tillmart.scratch import output_folder, scratch_folder
 from tillmart.sources.database import Database, describe_export, export_model
 from tillmart.sources.tables import read_sources, read_table
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store the seven silver tables and account for every row."""
-    return _build_silver(spark, folder, scratch_folder(spark, "warehouse"))
+    return _build_silver(spark, folder, output_folder(spark, "warehouse"))
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver, then build, validate and publish the star model, and count its rows."""
-    root = scratch_folder(spark, "warehouse")
+    root = output_folder(spark, "warehouse")
     _build_silver(spark, folder, root)
     return build_gold(spark, root)
 
 
 def gold_failed_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Publish gold, try to rebuild it strictly, and show that readers keep a whole model either way."""
-    root = scratch_folder(spark, "warehouse")
+    root = output_folder(spark, "warehouse")
     _build_silver(spark, folder, root)
     build_gold(spark, root)
     return rebuild_strictly(spark, root)
@@ -53,7 +53,7 @@ def gold_database_export(spark: SparkSession, folder: str, database: Database |
     Without a database from the caller or the environment, a session in local mode uses an embedded one.
     """
     target = database or Database.from_environment() or Database.embedded(spark, scratch_folder(spark, "database"))
-    root = scratch_folder(spark, "warehouse")
+    root = output_folder(spark, "warehouse")
     _build_silver(spark, folder, root)
     build_gold(spark, root)
     export_model(published_model(spark, root).tables, target)
@@ -62,43 +62,43 @@ def gold_database_export(spark: SparkSession, folder: str, database: Database |
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sales fact, so that every line keeps its surrogate id."""
-    stored = exports.publish_sales_by_date(StarModel.from_folder(spark, folder), scratch_folder(spark, "sales"))
+    stored = exports.publish_sales_by_date(StarModel.from_folder(spark, folder), output_folder(spark, "sales"))
     return stored.drop(MONTH_PARTITION)
 
 
 def single_day_revenue(spark: SparkSession, folder: str, day: date = date(2012, 10, 15)) -> DataFrame:
     """Store the sales fact arranged by date, and answer one day's revenue from a small part of it."""
     model = StarModel.from_folder(spark, folder)
-    stored = exports.publish_sales_by_date(model, scratch_folder(spark, "sales"))
+    stored = exports.publish_sales_by_date(model, output_folder(spark, "sales"))
     return revenue_on(model.replacing(fact_sales=stored), day)
 
 
 def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sales joined to their dimensions as one wide table."""
-    return exports.publish_sales_star(StarModel.from_folder(spark, folder), scratch_folder(spark, "exports"))
+    return exports.publish_sales_star(StarModel.from_folder(spark, folder), output_folder(spark, "exports"))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store every figure of the revenue page and the campaign page."""
-    return exports.publish_dashboard(StarModel.from_folder(spark, folder), scratch_folder(spark, "exports"))
+    return exports.publish_dashboard(StarModel.from_folder(spark, folder), output_folder(spark, "exports"))
 
 
 def approx_reach_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store monthly sketches per department, and estimate the reach of longer periods from them alone."""
-    monthly = exports.publish_monthly_reach(StarModel.from_folder(spark, folder), scratch_folder(spark, "exports"))
+    monthly = exports.publish_monthly_reach(StarModel.from_folder(spark, folder), output_folder(spark, "exports"))
     return reach_by_period(monthly)
 
 
 def landing_transactions_load(spark: SparkSession, folder: str, run_date: date = EXAMPLE_RUN_DATE) -> DataFrame:
     """Store the records of all delivered till files as one all-text bronze table."""
     files = read_table(spark, folder, "landing_files")
-    bronze = deliveries.load_delivered_files(files, TRANSACTIONS, scratch_folder(spark, "bronze"), run_date)
+    bronze = deliveries.load_delivered_files(files, TRANSACTIONS, output_folder(spark, "bronze"), run_date)
     return bronze[TRANSACTIONS.name]
 
 
 def landing_incremental_append(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     """Store the sales fact, add the delivered till files to it in several runs, and count its lines per day."""
-    target = scratch_folder(spark, "sales")
+    target = output_folder(spark, "sales")
     release = deliveries.start_sales_fact(clean(read_table(spark, folder, TRANSACTIONS.name), TRANSACTIONS), target)
     for files in split_by_date(read_table(spark, folder, "landing_files"), RECEIVED_ON, runs).values():
         release = deliveries.append_till_files(files, target)
@@ -107,7 +107,7 @@ def landing_incremental_append(spark: SparkSession, folder: str, runs: int = 2)
 
 def daily_revenue_late_merge(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """Build the table of daily store revenue by merging the till rows in order of arrival."""
-    target = scratch_folder(spark, "daily-revenue")
+    target = output_folder(spark, "daily-revenue")
     for period, rows in split_by_date(read_table(spark, folder, TRANSACTIONS.name), RECEIVED_ON, batches).items():
         daily_revenue.merge_delivery(rows, target, period)
     return daily_revenue.read_daily_revenue(spark, target)
@@ -115,7 +115,7 @@ def daily_revenue_late_merge(spark: SparkSession, folder: str, batches: int = 3)
 
 def product_catalog_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """Store the product dimension, merge the catalogue updates into it, and show what became of each product."""
-    target = scratch_folder(spark, "products")
+    target = output_folder(spark, "products")
     original = StarModel.from_folder(spark, folder).products
     product_updates.start_dimension(original, target)
     for updates in split_by_date(read_updates(spark, folder), "changed_on", batches).values():

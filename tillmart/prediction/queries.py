@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.model.star import StarModel
 from tillmart.prediction import forecast, holdout, income, lapse, propensity, recommendations, segments, uplift
-from tillmart.scratch import scratch_folder
+from tillmart.scratch import output_folder
 
 
 def redemption_propensity(spark: SparkSession, folder: str, cutoff: date = date(2013, 5, 1)) -> DataFrame:
     """The chance that each enrolled household redeems in a campaign that starts from the cutoff on."""
     examples = propensity.enrolment_examples(StarModel.from_folder(spark, folder), cutoff)
-    model_path = scratch_folder(spark, "propensity-model")
+    model_path = output_folder(spark, "propensity-model")
     propensity.train_propensity(examples, cutoff, model_path)
     return propensity.score_enrolments(examples, cutoff, model_path)
 

@@ -18,6 +18,7 @@ RECEIVED_ON = "received_on"
 UNKNOWN_CATEGORY = "UNKNOWN"
 UNKNOWN_ATTRIBUTE = "Unknown"
 
+# The descriptive and money columns of the exports, under the lower-case form of their header names.
 PRODUCT_TEXT = ("department", "brand", "commodity_desc", "sub_commodity_desc", "curr_size_of_product")
 PRODUCT_ATTRIBUTES = ("manufacturer", *PRODUCT_TEXT)
 HOUSEHOLD_ATTRIBUTES = (

@@ -1,4 +1,4 @@
-"""Intermediate results that survive the loss of an executor."""
+"""Folders and intermediate tables in the place that the cluster shares, where the loss of an executor can't hurt."""
 
 from __future__ import annotations
 
@@ -8,12 +8,23 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.sources.files import create_temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_THIS_RUN = uuid.uuid4().hex
+
+
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A new path for the results of a job that wasn't given one. What is written there stays."""
+    return f"{_shared_folder(spark)}/tillmart-{label}-{uuid.uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the folder that the cluster shares."""
-    return f"{_shared_folder(spark).rstrip('/')}/tillmart/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A new path for intermediate data, inside a folder that this run makes for itself and removes when it ends."""
+    own_folder = f"{_shared_folder(spark)}/tillmart-scratch-{_THIS_RUN}"
+    create_temporary_folder(spark, own_folder)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -30,13 +41,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder().name
+    return _single_machine_folder()
 
 
 @cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    """The stand-in for the shared folder in local mode; it lasts as long as this process."""
-    return tempfile.TemporaryDirectory(prefix="tillmart-", ignore_cleanup_errors=True)
+def _single_machine_folder() -> str:
+    """The stand-in for the shared folder in local mode."""
+    return tempfile.mkdtemp(prefix="tillmart-")

@@ -45,6 +45,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when Spark's JVM exits. One that exists already is left alone."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+
 def literal_path(path: str) -> str:
     """A path for Spark's readers, which would otherwise take brackets, braces and stars in it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
