@@ -9,7 +9,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.analytics import baskets, campaigns, coupon_matching, estimates, households, products, revenue, slicers
+from tillmart.analytics import (
+    baskets,
+    campaigns,
+    coupon_matching,
+    estimates,
+    growth,
+    households,
+    products,
+    revenue,
+    slicers,
+)
 from tillmart.model.catalogue import read_updates
 from tillmart.model.star import StarModel
 
@@ -31,6 +41,16 @@ def month_over_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.month_over_month(StarModel.from_folder(spark, folder))
 
 
+def like_for_like_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's growth over a year earlier, for the chain and for the stores that traded in both months."""
+    return growth.like_for_like_revenue(StarModel.from_folder(spark, folder))
+
+
+def price_volume_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each department's monthly change from a year earlier, split into volume, price and range."""
+    return growth.price_volume_effects(StarModel.from_folder(spark, folder))
+
+
 def revenue_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Each department's revenue and share of the total."""
     return revenue.revenue_by_department(StarModel.from_folder(spark, folder))

@@ -15,6 +15,7 @@ from tillmart.functions.households import SEGMENT_ATTRIBUTES
 from tillmart.functions.measures import total
 from tillmart.model.star import StarModel
 from tillmart.operators.joins import HotKeys, lookup
+from tillmart.operators.layout import MONTH_PARTITION
 from tillmart.schemas import DIMENSIONS, GOLD_TABLES
 from tillmart.scratch import materialize
 
@@ -118,7 +119,8 @@ def _matching(model: StarModel, rows: DataFrame, attribute: str, values: list, h
     """The rows whose dimension has one of the values, without a join wherever the rows themselves tell."""
     dimension = SLICER_DIMENSIONS[attribute]
     key, is_chosen = dimension.primary_key, F.col(attribute).isin(values)
-    calendar = calendar_parts("date_key")
+    # Calendar parts follow from the month, and asking the partition column leaves other months unopened.
+    calendar = calendar_parts(MONTH_PARTITION if MONTH_PARTITION in rows.columns else "date_key")
     if attribute == key:
         return rows.filter(is_chosen)
     if attribute in calendar:

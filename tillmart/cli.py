@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.analytics import baskets, campaigns, estimates, households, products, revenue, slicers
+from tillmart.analytics import baskets, campaigns, estimates, growth, households, products, revenue, slicers
 from tillmart.functions.dates import DAY_ONE, today
 from tillmart.model.cleaning import clean
 from tillmart.plans import daily_revenue, deliveries, exports, product_updates
@@ -56,6 +56,8 @@ REPORTS = {
         revenue.store_rolling_revenue,
         revenue.revenue_by_segment,
         revenue.largest_sale_lines,
+        growth.like_for_like_revenue,
+        growth.price_volume_effects,
         campaigns.campaign_type_effectiveness,
         campaigns.response_by_segment,
         campaigns.coupon_discount_share,

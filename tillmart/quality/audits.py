@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.frames import side_by_side, small_frame, stack
@@ -15,7 +15,7 @@ from tillmart.model.cleaning import read_value, unreadable_rows
 from tillmart.model.star import StarModel
 from tillmart.operators.joins import Lookup, star_join
 from tillmart.quality.constraints import unmatched_keys
-from tillmart.schemas import COUPONS, SOURCE_TABLES, UNKNOWN_CATEGORY, Kind, SourceTable
+from tillmart.schemas import COUPONS, RECEIVED_ON, SOURCE_TABLES, UNKNOWN_CATEGORY, Kind, SourceTable
 
 Tables = Mapping[str, DataFrame]
 
@@ -178,6 +178,31 @@ def redemption_validity(silver: Tables) -> DataFrame:
     )
 
 
+def delivery_lateness(lines: DataFrame, settled_percent: int = 99) -> DataFrame:
+    """Per store, how late its silver lines arrive, to tell how long a day's figures keep changing and whom to chase.
+
+    A line is late if it arrives after the day that follows its sale. ``days_until_settled`` is the exact delay within
+    which ``settled_percent`` of the lines arrive; it is read from a histogram that the calendar bounds.
+    """
+    delay, count = F.col("delay"), F.col("lines")
+    histogram = lines.groupBy("store_id", F.datediff(RECEIVED_ON, "transaction_date").alias("delay")).agg(
+        F.count("*").alias("lines"), F.sum("sales_value").alias("revenue")
+    )
+    store = Window.partitionBy("store_id")
+    is_settled = 100 * F.sum(count).over(store.orderBy(delay)) >= settled_percent * F.sum(count).over(store)
+    return (
+        histogram.withColumn("is_settled", is_settled)
+        .groupBy("store_id")
+        .agg(
+            F.sum(count).alias("lines"),
+            count_or_zero(F.sum(F.when(delay > 1, count))).alias("late_lines"),
+            amount_or_zero(F.sum(F.when(delay > 1, F.col("revenue")))).alias("late_revenue"),
+            F.min(F.when(F.col("is_settled"), delay)).alias("days_until_settled"),
+            F.max(delay).alias("longest_delay_days"),
+        )
+    )
+
+
 def _fields_of_unreadable_rows(raw: DataFrame, table: SourceTable) -> DataFrame:
     fields = [
         F.struct(

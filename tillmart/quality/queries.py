@@ -85,5 +85,10 @@ def redemption_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.redemption_validity(clean_sources(read_sources(spark, folder)))
 
 
+def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each store's till lines arrive, and after how many days its figures have settled."""
+    return audits.delivery_lateness(clean_sources(read_sources(spark, folder))["transactions"])
+
+
 def _exported_columns(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: rows.drop(RECEIVED_ON) for name, rows in read_sources(spark, folder).items()}
