@@ -1,7 +1,8 @@
 """Where the revenue comes from and how it moves. Revenue is the sum of ``sales_value``, returns included.
 
 Sales are summed per product or household before they meet a dimension, so a join sees each key a bounded number
-of times however hot it is. Calendar attributes are computed from the date instead of joined.
+of times however hot it is. Calendar attributes are computed from the date instead of joined. The only windows
+without partitions run over one row per month or over a top-k list.
 """
 
 from __future__ import annotations

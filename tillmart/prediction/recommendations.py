@@ -4,8 +4,8 @@ A product's score is its number of buyers times the household's taste for its co
 the household never bought, and grows with the products it chose there, relative to how often anyone does.
 
 Within a commodity the order is the same for everyone, so households are never paired with the whole catalogue. The
-best ``k`` unbought products are exactly found among the first ``k + bought`` of the popularity chart of each
-commodity the household buys from, and of the overall chart.
+best ``k`` unbought products are all among the first ``k + chosen`` of the popularity chart of each commodity that the
+household buys from, and of the overall chart, ``chosen`` being how many of a chart's products it has bought.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from tillmart.operators.joins import lookup
 from tillmart.operators.ranking import running_totals, top_per_group
 from tillmart.scratch import materialize
 
-_PLACE = ("chart", "place")
 _PLACES_PER_ROW = 1_000
 
 
@@ -38,19 +37,12 @@ def recommend_products(model: StarModel, cutoff: date, k: int = 10, prior_purcha
 
     places = charts.select("chart", F.col("running_products").alias("place"), "product_id", "buyers")
     tastes = _tastes(bought, charts, k, prior_purchases)
-    score = F.col("buyers") * F.col("taste")
-
-    # One of a commodity's first ``chosen + 1`` products is unbought, so the best k of those set a floor.
-    assured = tastes.filter(F.col("chart") != _chart_name()).withColumn("place", F.col("chosen") + 1)
-    assured = lookup(assured, places, _PLACE).withColumn("floor", score)
-    ranked = top_per_group(assured, ["household_key"], [F.desc("floor")], k)
-    floors = ranked.filter(F.col("position") == k).select("household_key", "floor")
-
+    wanted = _places_down_to_depth(tastes.join(_floors(tastes, places, k), "household_key", "left"))
     candidates = (
-        lookup(_places_down_to_depth(tastes.join(floors, "household_key", "left")), places, _PLACE)
-        .filter(score >= F.coalesce("floor", F.lit(0.0)))
+        _scored(wanted, places)
+        .filter(F.col("score") >= F.coalesce("floor", F.lit(0.0)))
         .groupBy("household_key", "product_id")
-        .agg(F.max(score).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(bought, ["household_key", "product_id"], "left_anti")
     )
     best = top_per_group(candidates, ["household_key"], [F.desc("score"), "product_id"], k)
@@ -89,10 +81,20 @@ def _tastes(bought: DataFrame, charts: DataFrame, k: int, prior_purchases: float
     return materialize(tastes, "tastes")
 
 
+def _floors(tastes: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    """A score that a household's best ``k`` must reach: one of a commodity's first ``chosen + 1`` is unbought."""
+    assured = tastes.filter(F.col("chart") != _chart_name()).withColumn("place", F.col("chosen") + 1)
+    ranked = top_per_group(_scored(assured, places), ["household_key"], [F.desc("score")], k)
+    return ranked.filter(F.col("position") == k).select("household_key", F.col("score").alias("floor"))
+
+
 def _places_down_to_depth(tastes: DataFrame) -> DataFrame:
     """One row per ``place`` from 1 to ``depth``, in two steps so that a card that bought everything is spread out."""
     first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW)))
+    last = F.least(F.col("first") + _PLACES_PER_ROW - 1, "depth")
     runs = tastes.withColumn("first", first).repartition("household_key", "chart", "first")
-    return runs.withColumn(
-        "place", F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, "depth")))
-    )
+    return runs.withColumn("place", F.explode(F.sequence("first", last)))
+
+
+def _scored(wanted: DataFrame, places: DataFrame) -> DataFrame:
+    return lookup(wanted, places, ["chart", "place"]).withColumn("score", F.col("buyers") * F.col("taste"))
