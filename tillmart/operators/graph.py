@@ -92,9 +92,7 @@ def weighted_pagerank(
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Stored edges without loops and repeats."""
-    ordered = edges.filter(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
+    ordered = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").filter("a <> b")
     return materialize(ordered.distinct(), "edges")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -37,7 +39,7 @@ def impute_income_bands(model: StarModel, folds: int = 5, penalty: float = 0.05)
         "income-examples",
     )
     known = households.filter(F.col("label") >= 0)
-    sizes = known.groupBy("fold", "label").count().collect()
+    sizes = known.groupBy("fold", "label").agg(F.count("*").alias("households")).collect()
     # An all but weightless example of each band keeps the fit defined when a band has no known household.
     prior = small_frame(
         households.sparkSession,
@@ -47,10 +49,10 @@ def impute_income_bands(model: StarModel, folds: int = 5, penalty: float = 0.05)
     regression = LogisticRegression(family="multinomial", regParam=penalty, weightCol="weight")
 
     def predict_fold(fold: int) -> DataFrame:
-        band_sizes = [
-            sum(n for other, band, n in sizes if other != fold and band == label) for label in range(len(bands))
-        ]
-        equal_say = F.lit([1 / max(size, 1) for size in band_sizes])[F.col("label")]
+        band_sizes = Counter()
+        for size in sizes:
+            band_sizes[size.label] += size.households if size.fold != fold else 0
+        equal_say = F.lit([1 / max(band_sizes[label], 1) for label in range(len(bands))])[F.col("label")]
         training = stack([known.filter(F.col("fold") != fold).withColumn("weight", equal_say), prior])
         held_out = households.filter(F.col("fold") == fold)
         return regression.fit(_vectorised(training)).transform(_vectorised(held_out))

@@ -31,9 +31,6 @@ def lapse_risk(model: StarModel, cutoff: date, horizon_days: int = 90, training_
     features = shopping_features()
     examples = materialize(with_shopping_history(subjects, days).withColumns(features), "lapse-examples")
     is_current = F.col("as_of") == F.lit(cutoff)
-    fitted = fit_regression(
-        examples.filter(~is_current), F.col("lapsed"), list(features), family="binomial", penalty=0.01
-    )
-    return predict(fitted, examples.filter(is_current), "risk").select(
-        "household_key", "recency_days", "lapsed", "risk"
-    )
+    past, current = examples.filter(~is_current), examples.filter(is_current)
+    fitted = fit_regression(past, F.col("lapsed"), list(features), family="binomial", penalty=0.01)
+    return predict(fitted, current, "risk").select("household_key", "recency_days", "lapsed", "risk")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.analytics.coupon_matching import REDEMPTION, VISIT, discounted_products, match_redemptions
-from tillmart.frames import cached, concurrently, stack
+from tillmart.frames import cached, stack, together
 from tillmart.functions.measures import ratio, total
 from tillmart.model.cleaning import clean
 from tillmart.operators.joins import narrow_to
@@ -82,20 +82,10 @@ def start_redemption_matching(
     """
     coupon_lines = sale_lines(raw_lines).filter(F.col("coupon_disc") < 0).select(*VISIT, "product_id", "coupon_disc")
     events = with_month(stack([coupon_lines, _redemptions(raw_redemptions).select(*REDEMPTION)]))
-    sums = [F.sum("lines").alias("lines"), total("coupon_disc").alias("coupon_disc")]
 
     def match(batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
-            discounts = with_month(discounted_products(batch))
-            redemptions = batch.filter(F.col("coupon_upc").isNotNull()).select(*REDEMPTION, MONTH_PARTITION)
-            writes = [
-                lambda: accumulate(
-                    draft, _DISCOUNTED_PRODUCTS, discounts, MONTH_PARTITION, [*VISIT, "product_id"], sums
-                ),
-                lambda: append_unseen(draft, _DISTINCT_REDEMPTIONS, redemptions, MONTH_PARTITION, narrow_by=VISIT),
-            ]
-            concurrently(batch.sparkSession, lambda write: write(), writes)
-
+            together(draft.spark, lambda: _store_discounts(batch, draft), lambda: _store_redemptions(batch, draft))
             affected = [
                 narrow_to(touched_rows(draft, name, batch, MONTH_PARTITION), batch, VISIT)
                 for name in (_DISTINCT_REDEMPTIONS, _DISCOUNTED_PRODUCTS)
@@ -106,5 +96,16 @@ def start_redemption_matching(
     return start_publishing(events, folder, MATCHED_REDEMPTIONS, match, every)
 
 
+def _store_discounts(events: DataFrame, draft: Draft) -> None:
+    sums = [F.sum("lines").alias("lines"), total("coupon_disc").alias("coupon_disc")]
+    discounts = with_month(discounted_products(events))
+    accumulate(draft, _DISCOUNTED_PRODUCTS, discounts, MONTH_PARTITION, [*VISIT, "product_id"], sums)
+
+
+def _store_redemptions(events: DataFrame, draft: Draft) -> None:
+    redemptions = events.filter(F.col("coupon_upc").isNotNull()).select(*REDEMPTION, MONTH_PARTITION)
+    append_unseen(draft, _DISTINCT_REDEMPTIONS, redemptions, MONTH_PARTITION, narrow_by=VISIT)
+
+
 def _redemptions(raw: DataFrame) -> DataFrame:
     return clean(raw, REDEMPTIONS).withColumnRenamed("redemption_date", "date_key")
