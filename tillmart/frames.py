@@ -56,6 +56,14 @@ def named(column_name: str) -> Column:
     return F.col("`" + column_name.replace("`", "``") + "`")
 
 
+def spare_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

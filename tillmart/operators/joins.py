@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import operator
+import math
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.frames import shuffle_partitions, stack
+from tillmart.frames import named, shuffle_partitions, spare_name, stack
 from tillmart.functions.bits import single_bit
 
 Keys = str | Sequence[str]
 
-# Only the commonest keys are salted. Any other holds under a thousandth of the rows and joins unsalted.
-MAX_HOT_KEYS = 1_000
-
 
 class Lookup(NamedTuple):
     """A table to join to, on one or more columns; ``how`` is inner, left, left_semi or left_anti."""
@@ -30,30 +28,43 @@ class Lookup(NamedTuple):
 class HotKeys:
     """The values of some keys that would each fill over half a shuffle partition.
 
-    They are sketched in one pass over the rows when a join first needs them, and then serve any number of joins
-    of those rows or of rows derived from them. They steer only where rows go, never what a join returns.
+    They are counted in one pass over the rows when a join first needs them, and then serve any number of joins of
+    those rows or of rows derived from them. A key has fewer such values than twice the number of partitions, and
+    only their hashes are collected. They steer only where rows go, never what a join returns.
     """
 
     def __init__(self, rows: DataFrame, *keys: Keys):
         self._rows = rows
-        self._keys = [_names(key) for key in keys]
+        self._keys = [sorted(_names(key)) for key in keys]
 
-    def among(self, join_keys: Keys) -> Column | None:
-        """True for the rows, on either side of a join on these columns, that carry a hot value; None if none can."""
-        usable = [number for number, key in enumerate(self._keys) if set(key) <= set(_names(join_keys))]
-        tests = [self._hash(self._keys[number]).isin(self._found[number]) for number in usable if self._found[number]]
-        return reduce(operator.or_, tests) if tests else None
+    def ways(self, join_keys: Keys) -> Column | None:
+        """How many tasks share each row's value, on either side of a join on exactly these columns.
 
-    @cached_property
-    def _found(self) -> list[list[int]]:
-        sizes = F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS)
-        commonest = [F.call_function("approx_top_k", self._hash(key), *sizes) for key in self._keys]
-        row_count, *sketches = self._rows.agg(F.count("*"), *commonest).first()
-        limit = max(row_count / (2 * shuffle_partitions(self._rows)), 1)
-        return [[value["item"] for value in sketch if value["count"] > limit] for sketch in sketches]
+        That is one task for each half partition of rows, rounded up to a power of two. None if no value is hot.
+        """
+        key = sorted(_names(join_keys))
+        if key not in self._keys or not (tiers := self._found[self._keys.index(key)]):
+            return None
+        hashed = self._hash(key)
+        cases = [f"WHEN {hashed} IN ({', '.join(map(str, values))}) THEN {ways}" for ways, values in tiers.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
-    def _hash(self, key: list[str]) -> Column:
-        return F.xxhash64(*[F.col(name).try_cast(self._rows.schema[name].dataType) for name in key])
+    @cached_property
+    def _found(self) -> list[dict[int, list[int]]]:
+        """For each key, the hashes of its hot values by the number of tasks that they need."""
+        partitions = shuffle_partitions(self._rows)
+        hashes = F.array(*[F.expr(self._hash(key)) for key in self._keys])
+        counts = self._rows.select(F.posexplode(hashes).alias("key", "value")).groupBy("key", "value").count()
+        half_partition = counts.agg(F.greatest(F.sum("count") / (2 * partitions * len(self._keys)), F.lit(1))).scalar()
+        loads = counts.select("key", "value", (F.col("count") / half_partition).alias("load"))
+        found = [defaultdict(list) for _ in self._keys]
+        for key, value, load in sorted(loads.filter("load > 1").collect()):
+            found[key][min(2 ** math.ceil(math.log2(load)), partitions)].append(value)
+        return found
+
+    def _hash(self, key: list[str]) -> str:
+        types = dict(self._rows.dtypes)
+        return f"xxhash64({', '.join(f'try_cast(`{name}` AS {types[name]})' for name in key)})"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
@@ -64,19 +75,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", hot:
 def star_join(rows: DataFrame, *lookups: Lookup, hot: HotKeys | None = None) -> DataFrame:
     """Join rows to several tables on columns that the rows already have. The rows' columns stay in front.
 
-    A table within Spark's broadcast threshold is broadcast. For a larger one, the rows of hot keys are spread over
-    all shuffle partitions, and only their partners are replicated. Unless given, the hot keys are found in the rows.
+    A table within Spark's broadcast threshold is broadcast. For a larger one, the rows of a hot key are spread in
+    proportion to their number, and only their partners are copied. Unless given, the hot keys are found in the rows.
     """
     hot = hot or HotKeys(rows, *[side.on for side in lookups])
     joined = rows
     for table, on, how in lookups:
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), _names(on), how)
-        elif (is_hot := hot.among(on)) is None:
+        elif (ways := hot.ways(on)) is None:
             joined = joined.join(table, _names(on), how)
         else:
-            joined = _salted_join(joined, table, _names(on), how, is_hot)
-    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+            joined = _salted_join(joined, table, _names(on), how, ways)
+    return joined.select(*map(named, dict.fromkeys(rows.columns + joined.columns)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -121,12 +132,12 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, valid_fr
     )
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column) -> DataFrame:
-    ways = shuffle_partitions(rows)
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, ways: Column) -> DataFrame:
+    salt = spare_name("_salt", rows, table)
     # The input partition is the salt: it spreads even identical rows, and a retried task draws it again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % ways)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _names(keys: Keys) -> list[str]:
