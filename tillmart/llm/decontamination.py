@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.frames import stack
-from tillmart.llm.documents import ascii_lower, document_key, or_empty, without_documents
+from tillmart.llm.documents import document_key, utf8, without_documents
 from tillmart.operators.joins import lookup
 from tillmart.scratch import materialize
 
 # A run of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 SHINGLES_PER_BROADCAST = 5_000_000
 
@@ -88,7 +88,12 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(WORD), 0)
+    """A text's words, in a spelling that makes two of them equal if they differ only in the case of A to Z.
+
+    The UTF-8 bytes are read as Latin-1 and lower-cased, which is many times faster than translating the letters.
+    Besides A to Z, that changes only the lead bytes of two-byte characters, which their length still tells apart.
+    """
+    return F.regexp_extract_all(F.lower(F.decode(utf8("text"), "ISO-8859-1")), F.lit(WORD), 0)
 
 
 def _shingle_hash(start: Column, width: Column, max_width: int) -> Column:
