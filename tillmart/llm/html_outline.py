@@ -25,7 +25,7 @@ _BLOCKS = frozenset(
 _LINE_BREAKS = frozenset({"br", "hr"})
 _NEVER_OPEN = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -62,11 +62,16 @@ class Element(NamedTuple):
 
     tag: str
     role: int
-    is_furniture: bool = False
+    excluded: bool = False
+    in_form: bool = False
     in_link: bool = False
     in_article: bool = False
     region: int | None = None
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.excluded or self.in_form
+
 
 class Block(NamedTuple):
     """The text at a ``position`` of an outline, how much of it is in links, and the block element that holds it."""
@@ -129,19 +134,20 @@ class Outline:
         parent = self._open[-1]
         label, named_furniture, hidden = _described(attributes) if attributes else ("", False, False)
         role = _hashed(f"{tag} {label}", parent.role) if tag in _BLOCKS else parent.role
-        inherited, in_article, region = parent.is_furniture, parent.in_article, parent.region
-        own = named_furniture or tag in _FURNITURE_TAGS
+        inherited, in_article, region = parent.excluded, parent.in_article, parent.region
+        own, in_form = named_furniture or tag in _FURNITURE_TAGS, parent.in_form or tag == "form"
         if tag == "article" and in_article:
             # HTML marks reader comments as articles within the article.
             own = True
         elif tag in ("article", "main") and not in_article:
             # Some sites wrap a whole page in a form, and the main element is content wherever it stands.
-            inherited = inherited and tag == "article" and not self._depths["form"]
+            inherited, in_form = inherited and tag == "article", False
             in_article, region = tag == "article", role
-        elif tag == "h1" and in_article:
+        elif tag == "h1" and in_article and self._open[self._block_depths[-1]].tag == "header":
             # An article's title stays although the header around it goes.
-            inherited, own = self._open[self._depths["article"][-1]].is_furniture, False
-        return Element(tag, role, inherited or own or hidden, parent.in_link or tag == "a", in_article, region)
+            inherited = self._open[self._block_depths[-1] - 1].excluded
+        in_link = parent.in_link or tag == "a"
+        return Element(tag, role, inherited or own or hidden, in_form, in_link, in_article, region)
 
     def _close(self, tag: str) -> None:
         depths = self._depths[tag]
