@@ -18,6 +18,9 @@ from tillmart.llm.documents import utf8
 
 SLICE_BYTES = 4 << 20
 
+# The bytes that stand last but one in the UTF-8 of white space beyond ASCII.
+_IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+
 
 class Pieces(NamedTuple):
     """Texts cut into pieces: text ``i`` is ``distinct`` taken at ``indices[offsets[i]:offsets[i + 1]]``."""
@@ -63,3 +66,19 @@ def cut_texts(texts: list[bytes], cut: Callable[[str], list[str]]) -> Pieces:
     pieces = [pa.array(cut(text.decode(errors="replace")), pa.string()) for text in texts]
     coded = pa.chunked_array(pieces, pa.string()).combine_chunks().dictionary_encode()
     return Pieces(coded.dictionary, coded.indices.to_numpy(), offsets_of([len(own) for own in pieces]))
+
+
+def cut_into_words(texts: list[bytes]) -> Pieces:
+    """``cut_texts`` before spaces and line breaks that follow a visible character, without a Python object per word.
+
+    No token of a GPT-2 style tokenizer runs across such a place, so a text's tokens are those of its words.
+    """
+    texts = [text.decode(errors="replace").encode() for text in texts]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
+    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    is_visible = np.where(data[gaps - 1] < 0x80, data[gaps - 1] > ord(" "), ~np.isin(data[gaps - 2], _IN_WIDE_SPACE))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[gaps[is_visible]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    coded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    return Pieces(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds))

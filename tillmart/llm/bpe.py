@@ -9,7 +9,7 @@ times, so one pre-token of a megabyte costs no more than many short ones.
 from __future__ import annotations
 
 from base64 import b64decode
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.llm.batches import cut_texts, offsets_of, per_text, text_slices
+from tillmart.llm.batches import cut_into_words, cut_texts, offsets_of, per_text, text_slices
 from tillmart.llm.documents import utf8
 from tillmart.llm.rank_queue import RankQueue
 
@@ -65,11 +65,16 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text. A pre-token that is a token itself is taken whole."""
-        distinct, indices, offsets = cut_texts(texts, self._splitter.findall)
-        pieces = distinct.cast(pa.binary())
-        whole = pc.index_in(pieces, self._tokens).fill_null(self.size).to_numpy()
-        per_piece = _TokenChain(self, pieces, whole).merged().take(indices)
-        return pa.ListArray.from_arrays(per_piece.offsets.take(offsets), per_piece.values)
+        by_word = self._splitter.pattern == SPLIT_PATTERN
+        words, indices, offsets = cut_into_words(texts) if by_word else cut_texts(texts, lambda text: [text])
+        pre_tokens, ends = [], [0]
+        for found in map(self._splitter.findall, words.to_numpy(zero_copy_only=False)):
+            pre_tokens += found
+            ends.append(len(pre_tokens))
+        coded = pa.array(pre_tokens, pa.binary()).dictionary_encode()
+        whole = pc.index_in(coded.dictionary, self._tokens).fill_null(self.size).to_numpy()
+        per_pre_token = _TokenChain(self, coded.dictionary, whole).merged()
+        return _concatenated(_concatenated(per_pre_token, coded.indices, ends), indices, offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells; null for a null list, or one with a null or unknown id."""
@@ -113,6 +118,12 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     return texts.mapInArrow(convert, schema)
 
 
+def _concatenated(lists: pa.ListArray, indices: Sequence[int], offsets: Sequence[int]) -> pa.ListArray:
+    """For each run of indices between two offsets, the lists at those indices joined into one."""
+    taken = lists.take(indices)
+    return pa.ListArray.from_arrays(taken.offsets.take(offsets), taken.values)
+
+
 def _packed(ids: pa.ListArray) -> pa.Array:
     values = ids.values.to_numpy().astype("<u4")
     buffers = [None, pa.py_buffer(ids.offsets.to_numpy() * values.itemsize), pa.py_buffer(values)]
@@ -131,7 +142,7 @@ class _TokenChain:
         self._next, self._previous = positions + 1, positions - 1
         self._next[self._offsets - 1] = self._previous[self._offsets] = beyond
 
-        data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
+        data = np.frombuffer(b"".join(pieces.to_numpy(zero_copy_only=False)), np.uint8)
         is_whole = (whole_ranks != self._none) & (lengths > 0)
         self._token = np.full(beyond + 1, self._none, np.int32)
         self._token[:-1] = np.where(np.repeat(is_whole, lengths), self._none, vocabulary.byte_ranks[data])
