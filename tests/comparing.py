@@ -1,8 +1,9 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and measuring what a job moves."""
 
 from __future__ import annotations
 
 import math
+import uuid
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -57,6 +58,25 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
         assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def rows_moved(spark, job) -> int:
+    """The rows that a function's Spark jobs write to shuffles and files."""
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages_of(spark, job))
+
+
+def stages_of(spark, job) -> list:
+    """Run a function, and return Spark's figures for each of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-9)
