@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tillmart.frames import concurrently, small_frame, stack
 from tillmart.functions.households import INCOME_BANDS
 from tillmart.model.star import StarModel
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import Lookup, lookup, star_join
+from tillmart.operators.ranking import with_position
 from tillmart.prediction.features import dense_array, log_size
 from tillmart.scratch import materialize
 
-# Departments and brands are hashed into this many shares, which bounds a household's features.
-_SHARE_SLOTS = 256
+_SHARES_BY = ("department", "brand")
 _HABITS = 4
 _PRIOR_WEIGHT = 1e-6
 
@@ -40,10 +40,11 @@ def impute_income_bands(model: StarModel, folds: int = 5, penalty: float = 0.05)
     )
     known = households.filter(F.col("label") >= 0)
     sizes = known.groupBy("fold", "label").agg(F.count("*").alias("households")).collect()
+    (width,) = households.select(F.size("inputs")).first() or (_HABITS,)
     # An all but weightless example of each band keeps the fit defined when a band has no known household.
     prior = small_frame(
         households.sparkSession,
-        [(label, _PRIOR_WEIGHT, [0.0] * (_HABITS + _SHARE_SLOTS)) for label in range(len(bands))],
+        [(label, _PRIOR_WEIGHT, [0.0] * width) for label in range(len(bands))],
         "label int, weight double, inputs array<double>",
     )
     regression = LogisticRegression(family="multinomial", regParam=penalty, weightCol="weight")
@@ -66,8 +67,11 @@ def impute_income_bands(model: StarModel, folds: int = 5, penalty: float = 0.05)
 
 
 def purchase_features(model: StarModel) -> DataFrame:
-    """Each household's ``inputs``: its price and discount habits, then its shares of lines by department and brand."""
-    catalogue = model.products.select("product_id", "department", "brand")
+    """Each household's ``inputs``: its price and discount habits, then its shares of lines by department and brand.
+
+    Every department and brand has a share of its own, after one for the products that aren't catalogued.
+    """
+    catalogue, slot_count = _share_slots(model.products)
     shelf_price = F.try_divide((F.col("sales_value") - F.col("retail_disc")).cast("double"), "quantity")
     terms = {
         "lines": F.lit(1),
@@ -75,7 +79,7 @@ def purchase_features(model: StarModel) -> DataFrame:
         "value": log_size(F.col("sales_value")),
         "discounted": (F.col("retail_disc") < 0).cast("int"),
     }
-    slots = [F.pmod(F.hash(F.lit(name), name), F.lit(_SHARE_SLOTS)) for name in ("department", "brand")]
+    slots = [F.coalesce(name, F.lit(0)) for name in _SHARES_BY]
     sums = [F.sum(name).alias(name) for name in terms]
     # Every line is counted in two slots. That doubles all sums alike and leaves their ratios as they are.
     households = (
@@ -92,9 +96,19 @@ def purchase_features(model: StarModel) -> DataFrame:
         return value / F.col("lines")
 
     habits = F.array(log_size(F.col("lines")), *[per_line(F.col(name)) for name in ("price", "value", "discounted")])
-    shares = F.transform(dense_array(F.col("by_slot"), _SHARE_SLOTS), per_line)
+    shares = F.transform(dense_array(F.col("by_slot"), slot_count), per_line)
     return households.select("household_key", F.concat(habits, shares).alias("inputs"))
 
 
+def _share_slots(products: DataFrame) -> tuple[DataFrame, int]:
+    """The products with their departments and brands numbered together from 1, and the number after the last."""
+    labelled = products.select("product_id", *[F.concat_ws("=", F.lit(name), name).alias(name) for name in _SHARES_BY])
+    values = labelled.select(F.explode(F.array(*_SHARES_BY)).alias("value")).distinct()
+    numbered = materialize(with_position(values, ["value"]).select("value", F.col("position").cast("int")), "shares")
+    slots = star_join(labelled, *[Lookup(numbered.toDF(name, f"{name}_slot"), name) for name in _SHARES_BY])
+    catalogue = slots.select("product_id", *[F.col(f"{name}_slot").alias(name) for name in _SHARES_BY])
+    return materialize(catalogue, "share-slots"), numbered.count() + 1
+
+
 def _vectorised(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("inputs"))
