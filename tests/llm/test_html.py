@@ -14,14 +14,19 @@ from tillmart.llm.html_extraction import extract_main_text
 from tillmart.llm.html_outline import PAGE_END, PAGE_START, Outline
 from tillmart.llm.html_templates import WHOLE_PAGE, Placement, Template, deduce_templates
 
+SCRAPS = [*"<>/='\" &#x", "p", "li", "td", "<article>", "</", "<h1>", "<b", "<!--"]
 LONE_PAGES = {
     None: "",
     "": "",
     "bare\n text &amp;amp; &#233;&nbsp;&lt;b&gt; 1 < 2": "bare text &amp; é <b> 1 < 2",
     "<P>one<b>,<br>two<p>th<i>re</i>e</P><ul><li>a<li>b</ul>": "one,\ntwo\nthree\na\nb",
     "<title>t</title><script>x='</p>'</script><!-- <p>c --><p title='a>b'>kept<style>p{}": "kept",
-    "<nav>m</nav><article><header><h1>Title</h1><p>by me</header><p>Body<span class=ad>buy</span></article>": "Title\nBody",
-    "<article><p>Body <a href=x>link</a><p><a href=y>all link</a><article>First!</article></article>": "Body link\nall link",
+    "<nav>m</nav><article><header><h1>Title</h1><p>by me</header><p>Body<span class=ad>buy</span></article>": (
+        "Title\nBody"
+    ),
+    "<article><p>Body <a href=x>link</a><p><a href=y>all link</a><article>First!</article></article>": (
+        "Body link\nall link"
+    ),
     "<article>Body<section id='comments-3'><p>Nice</section><form>Name</form><p hidden>x</article>": "Body",
     "<form><div class='has-sidebar'><article>Body</article><aside><article>Long teaser</article></aside></div>": "Body",
     "<div class='cookie-notice'>We use cookies</div><main><p>Body<ul><li><a href=a>Next</a></ul></main><p>out": "Body",
@@ -81,10 +86,11 @@ def test_degenerate_markup_is_read_in_linear_time(unit):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(strategies.lists(strategies.sampled_from([*"<>/='\" &#x", "p", "li", "td", "<article>", "</", "<h1>", "<b", "<!--"])))
+@given(strategies.lists(strategies.sampled_from(SCRAPS)))
 def test_every_element_of_any_markup_ends(parts):
     markup = [token for token in Outline("".join(parts)).tokens if token % 2 == 0]
-    assert sorted(token | PAGE_END for token in markup if not token & PAGE_END) == sorted(t for t in markup if t & PAGE_END)
+    ends = sorted(token for token in markup if token & PAGE_END)
+    assert sorted(token | PAGE_END for token in markup if not token & PAGE_END) == ends
 
 
 def test_no_pages(pages):

@@ -54,7 +54,8 @@ def test_odd_rows_and_labels(documents, table):
     junk = [(number, prose(number, 60).replace(" ", "### ")) for number in range(100, 120)]
     good = [(number, prose(number, 60) + ".") for number in range(200, 240)]
     odd = [*enumerate(ODD_TEXTS), (None, "No id."), good[0], (201, "Another text."), (50, prose(1, 300_000))]
-    labels = [*[(n, 0) for n, _ in junk[5:]], *[(n, 1) for n, _ in good[:30]], (200, 1), (201, None), (None, 0), (999, 0)]
+    labels = [*[(n, 0) for n, _ in junk[5:]], *[(n, 1) for n, _ in good[:30]]]
+    labels += [(200, 1), (201, None), (None, 0), (999, 0)]
     given = documents(junk + good + odd)
     model = fit_quality_model(given, table(labels, LABELS), [F.lit(None).cast("string")], max_examples=40)
     scores = rows_of(given.select("doc_id", model.score()))

@@ -51,8 +51,8 @@ def test_only_distinct_misses_are_encoded(spark, documents, tmp_path):
         return np.array(list(map(len, texts)))
 
     def run(texts, version, **options):
-        before = encoded.value
-        counted = count_tokens(documents(enumerate(texts)), TokenCounter(version, count_bytes), str(tmp_path), **options)
+        before, counter = encoded.value, TokenCounter(version, count_bytes)
+        counted = count_tokens(documents(enumerate(texts)), counter, str(tmp_path), **options)
         return [count for _, count in rows_of(counted, "doc_id", "n_tokens")], encoded.value - before
 
     assert run(["ab", "ab", None, "", "abc"], "first") == ([2, 2, 0, 0, 3], 3)

@@ -101,7 +101,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     verified = joined.withColumn("payload", F.coalesce("payload", _failure("missing or damaged payload ")))
     body = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
-    return verified.select(F.concat("head", body, F.lit(RECORD_END.encode())).alias("record"), "head", "payload", *_PLACE)
+    record = F.concat("head", body, F.lit(RECORD_END.encode()))
+    return verified.select(record.alias("record"), "head", "payload", *_PLACE)
 
 
 def _page_fields(page: Column, original: Column, captured_at: datetime) -> dict[str, Column]:

@@ -186,7 +186,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
     fits = (length <= F.col("n_words")) & (start >= 0) & (start + length <= F.col("n_words"))
 
     def in_place(number: Column) -> Column:
-        return F.slice("context", start - F.col("context_start") + number, "width") == F.slice("window", number, "width")
+        in_document = F.slice("context", start - F.col("context_start") + number, "width")
+        return in_document == F.slice("window", number, "width")
 
     shared = F.size(F.filter(F.sequence(F.lit(1), length - F.col("width") + 1), in_place))
     span = F.struct(start.alias("start"), (start + length).alias("end"))

@@ -55,7 +55,8 @@ class Template:
         """The slot that each token of a page fills; None for those of the template, where they are in their place."""
         placements, slots = self.arrange(tokens)
         fitting = {number for number, place in placements.items() if place == self._expected[number]}
-        return [None if self._class_of.get(token) in fitting else slot for token, slot in zip(tokens, slots, strict=True)]
+        classes = map(self._class_of.get, tokens)
+        return [None if number in fitting else slot for number, slot in zip(classes, slots, strict=True)]
 
     def skeleton(self, tokens: Sequence[int]) -> tuple[int, ...]:
         """The tokens of a page that belong to a class."""
@@ -85,7 +86,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     than an average page divided by that share. It must include markup, since text that recurs without markup of its
     own is content that pages share. Pages with equal outlines count once, and those without a host not at all.
     """
-    tokens = per_text(lambda htmls: [Outline(one.decode(errors="replace")).tokens for one in htmls], "array<bigint>", "html")
+    tokens = per_text(_outline_tokens, "array<bigint>", "html")
     hosted = pages.select(url_host("url").alias("host"), "html").filter(F.col("host") != "")
     outlines = materialize(hosted.select("host", tokens.alias("tokens")).distinct(), "outlines")
     candidates = materialize(_candidate_classes(outlines, min_pages, min_share), "candidate-classes")
@@ -99,6 +100,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     return materialize(templates.toDF("host", "template"), "templates")
 
 
+def _outline_tokens(htmls: list[bytes]) -> list[list[int]]:
+    return [Outline(html.decode(errors="replace")).tokens for html in htmls]
+
+
 def _candidate_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """Per host, the frequent equivalence classes as JSON, numbered from the strongest: on most pages, least often."""
     # Each page lists its tokens and then its distinct tokens, so that one aggregate counts occurrences and pages.
@@ -119,7 +124,7 @@ def _candidate_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
     strength = F.struct((-F.col("pages")).alias("rarity"), "occurrences", "tokens", "pages")
     numbered = F.transform(
         F.sort_array(F.collect_list(strength)),
-        lambda one, number: F.struct(number.alias("number"), one["tokens"].alias("tokens"), one["pages"].alias("pages")),
+        lambda one, number: F.struct(number.alias("number"), one.tokens.alias("tokens"), one.pages.alias("pages")),
     )
     return (
         lookup(recurring, hosts, "host")
@@ -142,8 +147,8 @@ def _placement_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for host, indices in pages_of.items():
             classes = batch["classes"][indices[0]].as_py()
             template, supports = Template(classes), [one["pages"] for one in json.loads(classes)]
-            skeletons = Counter(template.skeleton(batch["tokens"][index].values.to_numpy().tolist()) for index in indices)
-            for skeleton, count in skeletons.items():
+            outlines = (batch["tokens"][index].values.to_numpy().tolist() for index in indices)
+            for skeleton, count in Counter(map(template.skeleton, outlines)).items():
                 for number, place in template.arrange(skeleton)[0].items():
                     votes[(host, number, place.tokens, *place.slot)] += count / supports[number]
         if votes:

@@ -71,7 +71,7 @@ def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _grouped_fingerprints(rows: DataFrame, max_distance: int) -> DataFrame:
-    """Each distinct fingerprint with the key of its ``first`` document and the smallest fingerprint of its ``group``."""
+    """Each distinct fingerprint with the key of its ``first`` document and the least one of its ``group``."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct-fingerprints")
     components = connected_components(hamming_links(distinct, max_distance), "a", "b")
     return distinct.join(components.toDF("fingerprint", "group"), "fingerprint", "left").withColumn(
