@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.frames import LazyTables, replacing, stack
@@ -20,6 +20,9 @@ from tillmart.sources.tables import read_sources
 
 Silver = Mapping[str, DataFrame]
 
+# The dimensions whose members follow from the till lines, by their key.
+DIMENSIONS_OF_LINES = {"date_key": "dim_date", "household_key": "dim_household", "store_id": "dim_store"}
+
 
 def dim_date(silver: Silver) -> DataFrame:
     """The dates with a sale or a redemption. The week is the grocer's own, and null without a sale."""
@@ -118,12 +121,16 @@ def derive_table(silver: Silver, name: str) -> DataFrame:
 class StarModel:
     """The ten gold tables that every report reads, whether published or derived on the fly.
 
-    A derived model also keeps the ``silver`` and ``raw`` tables behind it, for what is cheaper to read there.
+    A derived model also keeps the ``silver`` and ``raw`` tables behind it, for what is cheaper to read there. In a
+    model that ``is_sliced``, the facts are only part of what the dimensions describe, and ``swapped`` names the
+    tables that no longer follow from silver.
     """
 
     tables: Mapping[str, DataFrame]
     silver: Silver | None = None
     raw: Mapping[str, DataFrame] | None = None
+    is_sliced: bool = False
+    swapped: frozenset[str] = frozenset()
 
     @classmethod
     def from_silver(cls, silver: Silver) -> StarModel:
@@ -136,16 +143,29 @@ class StarModel:
         raw = read_sources(spark, folder)
         return replace(cls.from_silver(clean_sources(raw)), raw=raw)
 
-    def with_stored_lines(self) -> StarModel:
-        """A derived model that cleans the till rows once, for jobs that read the fact and its dimensions alike."""
-        if self.silver is None:
+    def sales_per_key(self, keys: Sequence[str], *figures: Column) -> dict[str, DataFrame]:
+        """For each key, the ``lines``, least ``week_no`` and further figures of its values, from one pass in all."""
+        grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("grouped_by")
+        summary = self.sales.groupingSets([[key] for key in keys], *keys).agg(
+            grouped_by, F.count("*").alias("lines"), F.min("week_no").alias("week_no"), *figures
+        )
+        stored = materialize(summary, "sales-keys")
+        return {key: stored.filter(F.col("grouped_by") == key) for key in keys}
+
+    def with_dimensions_from(self, per_key: Mapping[str, DataFrame]) -> StarModel:
+        """The same model, whose dimensions read a result of ``sales_per_key`` if they follow from the same lines."""
+        if self.silver is None or self.is_sliced or self.swapped & {"fact_sales", *DIMENSIONS_OF_LINES.values()}:
             return self
-        lines = materialize(self.silver["transactions"], "lines")
-        return StarModel.from_silver(replacing(self.silver, transactions=lines))
+
+        def dimension(key: str, name: str) -> DataFrame:
+            lines = per_key[key].withColumnRenamed("date_key", "transaction_date")
+            return derive_table(replacing(self.silver, transactions=lines), name)
+
+        return self.replacing(**{name: dimension(key, name) for key, name in DIMENSIONS_OF_LINES.items()})
 
     def replacing(self, **tables: DataFrame) -> StarModel:
         """The same model with some tables swapped."""
-        return replace(self, tables=replacing(self.tables, **tables))
+        return replace(self, tables=replacing(self.tables, **tables), swapped=self.swapped.union(tables))
 
     @property
     def sales(self) -> DataFrame:
@@ -156,6 +176,11 @@ class StarModel:
         """The lines on which goods left the shop, so without returns."""
         return self.sales.filter(F.col("quantity") > 0)
 
+    @property
+    def trading_days(self) -> DataFrame:
+        """The dates on which the whole business sold something, whatever the slice."""
+        return self.tables["dim_date"].filter(F.col("week_no").isNotNull()).select("date_key")
+
     @property
     def redemptions(self) -> DataFrame:
         return self.tables["fact_coupon_redemption"].drop("redemption_id")

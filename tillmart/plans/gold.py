@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.frames import concurrently, replacing, small_frame, stack
-from tillmart.model.star import StarModel, with_surrogate_key
+from tillmart.frames import concurrently, replacing, small_frame, stack, together
+from tillmart.model.star import DIMENSIONS_OF_LINES, StarModel, with_surrogate_key
 from tillmart.operators.joins import HotKeys, fits_broadcast, lookup
 from tillmart.operators.layout import MONTH_PARTITION, arrange_by_date
 from tillmart.plans.layers import GOLD, SILVER, draft_layer, read_layer, set_aside_name
@@ -129,17 +129,22 @@ def _write_model(spark: SparkSession, root: str, strict: bool, on_written: Progr
     silver, draft = read_layer(spark, root, SILVER), draft_layer(spark, root, GOLD)
     model = StarModel.from_silver(silver)
 
-    def write(name: str) -> None:
+    def write(name: str, source: StarModel = model) -> None:
         if name in _FALLIBLE_KEYS:
             draft.start_over(name, set_aside_name(name))
-            _add_rows(draft, name, model, strict)
+            _add_rows(draft, name, source, strict)
         else:
-            draft.replace(name, model.tables[name])
+            draft.replace(name, source.tables[name])
         log.info("gold %s is written", name)
         if on_written:
             on_written(name)
 
-    concurrently(spark, write, GOLD_TABLES)
+    def write_dimensions_of_lines() -> None:
+        summarised = model.with_dimensions_from(model.sales_per_key(list(DIMENSIONS_OF_LINES)))
+        concurrently(spark, lambda name: write(name, summarised), DIMENSIONS_OF_LINES.values())
+
+    others = [name for name in GOLD_TABLES if name not in DIMENSIONS_OF_LINES.values()]
+    together(spark, write_dimensions_of_lines, lambda: concurrently(spark, write, others))
     _note_origin(draft, silver)
     return draft
 

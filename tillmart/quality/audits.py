@@ -15,7 +15,7 @@ from tillmart.model.cleaning import read_value, unreadable_rows
 from tillmart.model.star import StarModel
 from tillmart.operators.joins import Lookup, star_join
 from tillmart.quality.constraints import unmatched_keys
-from tillmart.schemas import COUPONS, RECEIVED_ON, SOURCE_TABLES, UNKNOWN_CATEGORY, Kind, SourceTable
+from tillmart.schemas import COUPONS, GOLD_TABLES, RECEIVED_ON, SOURCE_TABLES, UNKNOWN_CATEGORY, Kind, SourceTable
 
 Tables = Mapping[str, DataFrame]
 
@@ -78,11 +78,21 @@ def silver_audit(silver: Tables) -> DataFrame:
 
 
 def gold_report(model: StarModel) -> DataFrame:
-    """The integrity and plausibility checks of the model with their ``issues``, most first and zeros included."""
+    """The integrity and plausibility checks of the model with their ``issues``, most first and zeros included.
+
+    The sales are read once, into counts per key value, which serve all seven checks of them.
+    """
+    implausible_lines = {
+        "negative_sales": F.col("sales_value") < 0,
+        "negative_quantity": F.col("quantity") < 0,
+        "positive_retail_disc": F.col("retail_disc") > 0,
+    }
+    counts = [F.count_if(condition).alias(check) for check, condition in implausible_lines.items()]
+    per_key = model.sales_per_key(GOLD_TABLES["fact_sales"].foreign_keys, *counts)
     foreign_keys: dict[str, list[str]] = {}
     for table, column in ORPHAN_CHECKS.values():
         foreign_keys.setdefault(table, []).append(column)
-    unmatched = unmatched_keys(model.tables, foreign_keys)
+    unmatched = unmatched_keys(model.with_dimensions_from(per_key).tables, foreign_keys, per_key)
     checks = small_frame(
         unmatched.sparkSession,
         [(check, *column) for check, column in ORPHAN_CHECKS.items()],
@@ -92,19 +102,15 @@ def gold_report(model: StarModel) -> DataFrame:
     orphans = checks.join(per_column, ["table_name", "column_name"], "left")
 
     implausible = [
-        model.sales.agg(
-            F.count_if(F.col("sales_value") < 0).alias("negative_sales"),
-            F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
-            F.count_if(F.col("retail_disc") > 0).alias("positive_retail_disc"),
-        ),
+        per_key["date_key"].agg(*[F.sum(check).alias(check) for check in implausible_lines]),
         model.products.agg(F.count_if(F.col("department") == UNKNOWN_CATEGORY).alias("unknown_dept_products")),
     ]
-    report = stack([orphans, *[counts.unpivot([], counts.columns, "check_name", "issues") for counts in implausible]])
+    report = stack([orphans, *[found.unpivot([], found.columns, "check_name", "issues") for found in implausible]])
     return report.select("check_name", count_or_zero("issues").alias("issues")).orderBy(F.desc("issues"), "check_name")
 
 
 def column_catalog(spark: SparkSession, layers: Mapping[str, Tables]) -> DataFrame:
-    """The name, type and position of every column of the given layers' tables."""
+    """The name, type and position of every column of the given layers' tables, by layer, table and position."""
     return small_frame(
         spark,
         [
@@ -114,7 +120,7 @@ def column_catalog(spark: SparkSession, layers: Mapping[str, Tables]) -> DataFra
             for position, (name, data_type) in enumerate(rows.dtypes, start=1)
         ],
         "layer string, table_name string, column_name string, data_type string, ordinal_position int",
-    )
+    ).orderBy("layer", "table_name", "ordinal_position")
 
 
 def unreadable_values(sources: Tables) -> DataFrame:

@@ -54,15 +54,19 @@ def profile_columns(tables: Tables) -> DataFrame:
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """An all-text table with nulls for its missing values, and bigint or double columns where every value allows."""
-    readers = {"integer": whole_number, "decimal": number}
-    types = dict(profile_columns({"": rows}).select("column_name", "inferred_type").collect())
+    """An all-text table with nulls for its missing values, and bigint or double columns where every value allows.
 
-    def typed(name: str) -> Column:
-        text = named(name).cast("string")
-        return readers[types[name]](text) if types[name] in readers else F.when(is_present(text), text)
+    The types follow from one aggregate of flags, so no value is shuffled.
+    """
+    readers, texts = (whole_number, number), [named(name).cast("string") for name in rows.columns]
+
+    def fits(text: Column) -> Column:
+        return F.array(*[F.bool_and(F.when(is_present(text), read(text).isNotNull())) for read in readers])
+
+    def typed(text: Column, fitting: list[bool | None]) -> Column:
+        return readers[fitting.index(True)](text) if any(fitting) else F.when(is_present(text), text)
 
-    return rows.select(*[typed(name).alias(name) for name in rows.columns])
+    return rows.select(*map(typed, texts, rows.agg(F.array(*map(fits, texts))).first()[0])).toDF(*rows.columns)
 
 
 def estimate_distinct(tables: Tables, precision: int = 14) -> DataFrame:

@@ -67,12 +67,12 @@ def silver_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven integrity and plausibility checks of the model before anything is set aside."""
-    return audits.gold_report(StarModel.from_folder(spark, folder).with_stored_lines())
+    return audits.gold_report(StarModel.from_folder(spark, folder))
 
 
 def gold_preflight_check(spark: SparkSession, folder: str) -> DataFrame:
     """The constraints that the model would break if it were built strictly from today's tables."""
-    return constraints.check_constraints(StarModel.from_folder(spark, folder).with_stored_lines().tables)
+    return constraints.check_before_building(StarModel.from_folder(spark, folder))
 
 
 def uncatalogued_products(spark: SparkSession, folder: str) -> DataFrame:
