@@ -41,11 +41,9 @@ def match_redemptions(redemptions: DataFrame, discounts: DataFrame, coupon_links
     fewer_redemptions = F.col("redeemed") <= F.col("covering")
     by_redemption = lookup(sized.filter(fewer_redemptions), redemptions, VISIT, hot=hot)
     by_link = lookup(sized.filter(~fewer_redemptions), links, "product_id", hot=hot)
+    # The coupon in these keys spreads a staple's or a courtesy card's rows, so they need no salt.
     matches = stack(
-        [
-            lookup(by_redemption, links, _LINK, "left_semi", hot),
-            lookup(by_link, redemptions, REDEMPTION, "left_semi", hot),
-        ]
+        [by_redemption.join(links, list(_LINK), "left_semi"), by_link.join(redemptions, list(REDEMPTION), "left_semi")]
     )
     return matches.groupBy(*REDEMPTION).agg(
         F.sum("lines").alias("matched_lines"), (-total("coupon_disc")).alias("coupon_discount")

@@ -1,26 +1,35 @@
 """Why revenue differs from a year earlier: more stores or better ones, higher prices or more goods.
 
 Only complete months that have a complete month a year before them are compared, so the start of the data and a month
-that is still running never pass for growth or decline.
+that is still running never pass for growth or decline. A month is complete if the business traded on each of its days,
+or was closed for at most ``MAX_CLOSED_DAYS`` in a row. A line with a stray date therefore completes no month.
 """
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections import Counter
+from datetime import date, timedelta
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.bits import single_bit
 from tillmart.functions.dates import month_label, month_start
 from tillmart.functions.measures import TOTAL_TYPE, amount_or_zero, ratio, total
 from tillmart.model.star import StarModel
 from tillmart.scratch import materialize
 
+MAX_CLOSED_DAYS = 4
+
 
 def like_for_like_revenue(model: StarModel) -> DataFrame:
     """Per month, the growth over a year earlier of the whole chain and of the stores that traded in both months."""
     revenue, earlier = F.col("revenue"), F.col("revenue_year_ago")
     in_both = revenue.isNotNull() & earlier.isNotNull()
     months = (
-        _beside_year_ago(model.sales, "store_id")
+        _beside_year_ago(model, model.sales, "store_id")
         .groupBy(month_label("month_start").alias("sale_month"))
         .agg(
             F.count(revenue).alias("stores"),
@@ -47,9 +56,9 @@ def price_volume_effects(model: StarModel) -> DataFrame:
     """
     revenue, earlier = F.col("revenue"), F.col("revenue_year_ago")
     volume_cents = F.expr("revenue_year_ago * 100 * (units - units_year_ago) DIV units_year_ago")
-    products = _beside_year_ago(model.purchases, "product_id").withColumn("volume", volume_cents.cast(TOTAL_TYPE) / 100)
+    products = _beside_year_ago(model, model.purchases, "product_id")
     departments = (
-        model.describe(products, "department")
+        model.describe(products.withColumn("volume", volume_cents.cast(TOTAL_TYPE) / 100), "department")
         .groupBy("department", month_label("month_start").alias("sale_month"))
         .agg(
             _sum(revenue).alias("revenue"),
@@ -62,26 +71,42 @@ def price_volume_effects(model: StarModel) -> DataFrame:
     return departments.withColumn("range_effect", rest.cast(TOTAL_TYPE))
 
 
-def _beside_year_ago(lines: DataFrame, key: str) -> DataFrame:
+def _beside_year_ago(model: StarModel, lines: DataFrame, key: str) -> DataFrame:
     """Per key and comparable month, ``revenue`` and ``units`` beside those ``_year_ago``; null where it had no line."""
     monthly = materialize(
         lines.groupBy(key, month_start("date_key").alias("month_start")).agg(
             total("sales_value").alias("revenue"),
             F.sum("quantity").alias("units"),
-            F.min("date_key").alias("first_sale"),
-            F.max("date_key").alias("last_sale"),
+            F.bit_or(single_bit(F.day("date_key"))).alias("days"),
         ),
         "monthly-sales",
     )
-    first, last = (F.lit(day).cast("date") for day in monthly.agg(F.min("first_sale"), F.max("last_sale")).first())
+    complete = _complete_months(_trading_days(model, monthly))
+    comparable = [date(year, month, 1) for year, month in sorted(complete) if (year - 1, month) in complete]
     year_ago = monthly.select(
         key,
         F.add_months("month_start", 12).alias("month_start"),
         F.col("revenue").alias("revenue_year_ago"),
         F.col("units").alias("units_year_ago"),
     )
-    is_comparable = (F.add_months("month_start", -12) >= first) & (F.last_day("month_start") <= last)
-    return monthly.join(year_ago, [key, "month_start"], "full").filter(is_comparable)
+    return monthly.join(year_ago, [key, "month_start"], "full").filter(F.col("month_start").isin(comparable))
+
+
+def _trading_days(model: StarModel, monthly: DataFrame) -> list[date]:
+    """The days of the whole business, which the calendar bounds. Only a slice has to look beyond its own lines."""
+    if model.is_sliced:
+        return [day for (day,) in model.trading_days.collect()]
+    months = monthly.groupBy("month_start").agg(F.bit_or("days")).collect()
+    return [month.replace(day=day) for month, days in months for day in range(1, 32) if days >> day & 1]
+
+
+def _complete_months(trading_days: list[date]) -> set[tuple[int, int]]:
+    accounted_for = set(trading_days)
+    for before, after in pairwise(sorted(trading_days)):
+        if (after - before).days <= MAX_CLOSED_DAYS + 1:
+            accounted_for.update(before + timedelta(days) for days in range((after - before).days))
+    days_of = Counter((day.year, day.month) for day in accounted_for)
+    return {month for month, days in days_of.items() if days == monthrange(*month)[1]}
 
 
 def _sum(amount: Column) -> Column:

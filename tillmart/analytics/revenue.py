@@ -38,7 +38,10 @@ def revenue_on(model: StarModel, day: date) -> DataFrame:
 
 
 def revenue_trend(model: StarModel, drop_partial: bool = True) -> DataFrame:
-    """Revenue, baskets and trading days per month, by default without a last month that is still running."""
+    """Revenue, baskets and trading days per month, by default without a last month that is still running.
+
+    Whether a month is over is judged by the whole business, not by the last sale of a slice.
+    """
     months = model.sales.groupBy(month_start("date_key").alias("month_start")).agg(
         _revenue(),
         _baskets(),
@@ -46,9 +49,11 @@ def revenue_trend(model: StarModel, drop_partial: bool = True) -> DataFrame:
         F.max("date_key").alias("last_sale"),
     )
     if drop_partial:
-        has_successor = F.lead("month_start").over(Window.orderBy("month_start")).isNotNull()
-        is_complete = has_successor | (F.col("last_sale") == F.last_day("last_sale"))
-        months = months.withColumn("is_complete", is_complete).filter("is_complete")
+        if model.is_sliced:
+            last_sale = model.trading_days.agg(F.max("date_key")).scalar()
+        else:
+            last_sale = F.max("last_sale").over(Window.partitionBy())
+        months = months.withColumn("is_complete", F.last_day("month_start") <= last_sale).filter("is_complete")
     return months.withColumns(calendar_parts("month_start")).select(
         "year", "month", "revenue", "baskets", "trading_days", ratio("revenue", "baskets").alias("average_basket")
     )
@@ -59,7 +64,7 @@ def month_over_month(model: StarModel) -> DataFrame:
     months = model.sales.groupBy(month_start("date_key").alias("month_start")).agg(_revenue())
     earlier = F.lag("revenue").over(Window.orderBy("month_start"))
     change = F.col("revenue") - F.col("earlier")
-    return months.withColumns({**calendar_parts("month_start"), "earlier": earlier}).select(
+    changes = months.withColumns({**calendar_parts("month_start"), "earlier": earlier}).select(
         "year",
         "month",
         "month_name",
@@ -67,6 +72,7 @@ def month_over_month(model: StarModel) -> DataFrame:
         change.cast(TOTAL_TYPE).alias("mom_change"),
         F.round(F.try_divide(change * 100, "earlier"), 1).cast("decimal(22,1)").alias("mom_pct"),
     )
+    return changes.orderBy("year", "month")
 
 
 def revenue_by_product_attributes(model: StarModel, attributes: list[str], **periods: Column) -> DataFrame:

@@ -37,24 +37,31 @@ def slice_model(model: StarModel, slicers: Mapping[str, object]) -> StarModel:
     unknown = sorted(set(slicers) - set(SLICER_DIMENSIONS))
     if unknown:
         raise ValueError(f"no dimension has the attribute {', '.join(unknown)}")
+    chosen = {name: list(one) if isinstance(one, (list, tuple, set)) else [one] for name, one in slicers.items()}
 
     def sliced(name: str) -> DataFrame:
         rows, foreign_keys = model.tables[name], GOLD_TABLES[name].foreign_keys
-        hot = model.hot_sales_keys if name == "fact_sales" else HotKeys(rows, *foreign_keys)
-        for attribute, chosen in slicers.items():
-            if SLICER_DIMENSIONS[attribute].primary_key in foreign_keys:
-                values = list(chosen) if isinstance(chosen, (list, tuple, set)) else [chosen]
-                rows = _matching(model, rows, attribute, values, hot).select(*rows.columns)
+        applying = [attribute for attribute in slicers if SLICER_DIMENSIONS[attribute].primary_key in foreign_keys]
+        joined = [attribute for attribute in applying if _own_value(rows, attribute) is None]
+        # What the rows tell by themselves comes first, so that the search for hot keys reads only the slice.
+        for attribute in applying:
+            if attribute not in joined:
+                rows = rows.filter(_own_value(rows, attribute).isin(chosen[attribute]))
+        keys = {SLICER_DIMENSIONS[attribute].primary_key for attribute in joined}
+        hot = model.hot_sales_keys if name == "fact_sales" and joined == applying else HotKeys(rows, *keys)
+        for attribute in joined:
+            rows = _matching(model, rows, attribute, chosen[attribute], hot).select(*rows.columns)
         return rows
 
-    return StarModel(LazyTables(GOLD_TABLES, sliced), model.silver)
+    return StarModel(LazyTables(GOLD_TABLES, sliced), model.silver, is_sliced=model.is_sliced or bool(slicers))
 
 
 def headline_measures(model: StarModel) -> DataFrame:
     """One row with the figures at the top of both dashboard pages, usually asked of a sliced model."""
     return side_by_side(
         sales_kpis(model),
-        participation(model).agg(*response_counts()),
+        participation(model).agg(*response_counts()).drop("redemptions"),
+        model.redemptions.agg(F.count("*").alias("redemptions")),
         model.coupon_links.agg(F.count("*").alias("coupon_links")),
     ).select(
         "revenue", "units", "baskets", "redemptions", "enrolled_households", "redeeming_households", "coupon_links"
@@ -115,16 +122,18 @@ def _sums() -> list[Column]:
     return [total("revenue").alias("revenue"), F.sum("units").alias("units")]
 
 
+def _own_value(rows: DataFrame, attribute: str) -> Column | None:
+    """A dimension attribute as the rows themselves tell it; None if that takes a join."""
+    if attribute == SLICER_DIMENSIONS[attribute].primary_key:
+        return F.col(attribute)
+    # Calendar parts follow from the month, and asking the partition column leaves other months unopened.
+    return calendar_parts(MONTH_PARTITION if MONTH_PARTITION in rows.columns else "date_key").get(attribute)
+
+
 def _matching(model: StarModel, rows: DataFrame, attribute: str, values: list, hot: HotKeys) -> DataFrame:
-    """The rows whose dimension has one of the values, without a join wherever the rows themselves tell."""
+    """The rows whose dimension has one of the values."""
     dimension = SLICER_DIMENSIONS[attribute]
     key, is_chosen = dimension.primary_key, F.col(attribute).isin(values)
-    # Calendar parts follow from the month, and asking the partition column leaves other months unopened.
-    calendar = calendar_parts(MONTH_PARTITION if MONTH_PARTITION in rows.columns else "date_key")
-    if attribute == key:
-        return rows.filter(is_chosen)
-    if attribute in calendar:
-        return rows.filter(calendar[attribute].isin(values))
     if attribute in SEGMENT_ATTRIBUTES:
         return model.describe(rows, attribute, hot=hot).filter(is_chosen)
     return lookup(rows, model.tables[dimension.name].filter(is_chosen).select(key), key, "left_semi", hot)
