@@ -4,7 +4,8 @@ Baskets are never joined to themselves, and most pairs never become a row. None
 
 * An item in fewer than ``min_baskets`` baskets is in no frequent set (the Apriori rule of Agrawal and Srikant).
 * A rare item's partners are gathered in one sorted list of bounded length, and only those that repeat often enough
-  leave it. Pairs of two common items recur, so they are summed in the map tasks.
+  leave it: ``min_baskets`` times, less the oversized baskets that hold this item. Pairs of two common items recur, so
+  they are summed in the map tasks.
 * Two items that share ``min_baskets`` baskets still meet if each sits out its ``min_baskets - 1`` largest ones
   (the prefix filter of Chaudhuri, Ganti and Kaushik). So oversized baskets propose hardly any candidates, and are
   only asked afterwards whether they hold the candidates found elsewhere.
@@ -63,14 +64,13 @@ def frequent_pairs(
     frequent_items = baskets.support.filter(F.col("baskets") >= min_baskets)
     contents = lookup(baskets.contents, frequent_items, "item")
     oversized = baskets.sizes.filter(F.col("size") > block_size)
-    oversized_count = oversized.count()
-    if oversized_count == 0:
-        counts = _count_in_ordinary(contents, min_baskets, rare_support)
+    if oversized.isEmpty():
+        counts = _count_in_ordinary(contents, contents.limit(0), min_baskets, rare_support)
     else:
         oversized = materialize(oversized, "oversized")
         ordinary = lookup(contents, oversized, "basket", "left_anti")
         large = materialize(lookup(contents.drop("baskets"), oversized, "basket"), "oversized-contents")
-        ordinary_counts = _count_in_ordinary(ordinary, max(min_baskets - oversized_count, 1), rare_support)
+        ordinary_counts = _count_in_ordinary(ordinary, large, min_baskets, rare_support)
         counts = _add_oversized(ordinary_counts, large, min_baskets, block_size)
     return materialize(counts.filter(F.col("baskets") >= min_baskets), "pairs")
 
@@ -103,8 +103,8 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     return stack(level.select(F.array(*level.columns[:-1]).alias("items"), "baskets") for level in levels)
 
 
-def _count_in_ordinary(contents: DataFrame, needed: int, rare_support: int) -> DataFrame:
-    """The counts of all pairs that share at least ``needed`` of these baskets, and of some that share fewer."""
+def _count_in_ordinary(contents: DataFrame, large: DataFrame, min_baskets: int, rare_support: int) -> DataFrame:
+    """The counts in these baskets of all pairs that the ``large`` ones could make frequent, and of some others."""
     is_rare = F.col("baskets") <= rare_support
     lists = materialize(
         contents.groupBy("basket").agg(_sorted_items(is_rare).alias("items"), _sorted_items(~is_rare).alias("common")),
@@ -120,10 +120,12 @@ def _count_in_ordinary(contents: DataFrame, needed: int, rare_support: int) -> D
         .groupBy("item_1")
         .agg(F.sort_array(F.flatten(F.collect_list(partners))).alias("partners"))
     )
-    # A run of n equal partners keeps its first n - needed + 1, and a shorter run nothing.
-    repeated = F.filter(partners, lambda partner, index: partner == F.get(partners, index + (needed - 1)))
-    of_rare = gathered.select("item_1", repeated.alias("items"))
-    return stack([_count_partners(of_common), _count_partners(of_rare, already_counted=needed - 1)])
+    in_large = large.groupBy(F.col("item").alias("item_1")).agg(F.count("*").alias("in_large"))
+    too_few = F.greatest(min_baskets - 1 - F.coalesce("in_large", F.lit(0)), F.lit(0)).cast("int")
+    # A run of n equal partners keeps its first n - too_few, and a shorter run nothing.
+    repeated = F.filter(partners, lambda partner, index: partner == F.get(partners, index + F.col("too_few")))
+    of_rare = gathered.join(in_large, "item_1", "left").withColumn("too_few", too_few).withColumn("items", repeated)
+    return stack([_count_partners(of_common), _count_partners(of_rare, already_counted=F.max("too_few"))])
 
 
 def _add_oversized(counts: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
@@ -177,9 +179,9 @@ def _branch(lists: DataFrame, name: str) -> DataFrame:
     return lists.select("*", each_item).withColumn("items", later).drop("_position")
 
 
-def _count_partners(partners: DataFrame, already_counted: int = 0) -> DataFrame:
+def _count_partners(partners: DataFrame, already_counted: Column | int = 0) -> DataFrame:
     """How often each ``item_1`` has each of its ``items``, with the smaller of the two first."""
-    pairs = partners.select("item_1", F.explode("items").alias("item_2"))
+    pairs = partners.withColumn("item_2", F.explode("items"))
     counts = pairs.groupBy(*_PAIR).agg((F.count("*") + already_counted).alias("baskets"))
     return counts.select(F.least(*_PAIR), F.greatest(*_PAIR), "baskets").toDF(*_PAIR, "baskets")
 
