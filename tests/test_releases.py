@@ -1,16 +1,18 @@
 """Readers see all of a publication or none of it."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.building import on_day
+from tests.comparing import rows_moved, rows_of
 from tillmart.frames import small_frame
+from tillmart.operators.layout import MONTH_PARTITION, arrange_by_date, with_month
 from tillmart.plans.maintenance import compact
 from tillmart.scratch import materialize, scratch_folder
 from tillmart.sources.files import create_temporary_folder
-from tillmart.sources.merging import upsert
+from tillmart.sources.merging import accumulate, append_unseen, upsert
 from tillmart.sources.releases import ConcurrentPublishError, Draft, current_release
 
 
@@ -52,13 +54,63 @@ def test_jobs_may_publish_different_tables_side_by_side_but_not_the_same(spark,
     assert release.unused_folders() == [f"{folder}/one/{drafts[2].stored['one'].folders[0]}"]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, folder, table):
+def test_an_upsert_rewrites_nothing_and_compaction_drops_the_old_versions(spark, folder, table):
     draft = Draft(spark, folder)
-    upsert(draft, "rows", table((1, "a", 1), (None, "b", 2), (3, "c", 2)), "part", ["key"])
+    upsert(draft, "rows", table((1, "a", 1), (None, "b", 2), (3, "c", 2)), ["key"])
     before = set(draft["rows"].inputFiles())
-    upsert(draft, "rows", table((None, "B", 2), (4, "d", 3)), "part", ["key"])
-    assert rows_of(draft["rows"]) == [(1, "a", 1), (3, "c", 2), (4, "d", 3), (None, "B", 2)]
-    assert [Path(file).parent.name for file in before & set(draft["rows"].inputFiles())] == ["part=1"]
+    upsert(draft, "rows", table((None, "B", 2), (4, "d", 3)), ["key"])
+    current = [(1, "a", 1), (3, "c", 2), (4, "d", 3), (None, "B", 2)]
+    assert rows_of(draft.publish()["rows"]) == current
+    assert before < set(draft["rows"].inputFiles())
+
+    assert compact(spark, folder, max_pieces=1) == ["rows"]
+    draft = Draft(spark, folder)
+    assert (len(draft.stored["rows"].folders), rows_of(draft["rows"])) == (1, current)
+    upsert(draft, "rows", table((1, "A", 1)), ["key"])
+    assert rows_of(draft["rows"]) == [(1, "A", 1), *current[1:]]
+
+
+@pytest.mark.parametrize(
+    ("merge", "total"),
+    [
+        (lambda draft, rows: upsert(draft, "rows", rows, ["id"]), 100_050),
+        (lambda draft, rows: append_unseen(draft, "rows", rows, ["id"]), 100_050),
+        (lambda draft, rows: accumulate(draft, "rows", rows, ["id", "date_key"], [F.sum("n").alias("n")]), 100_200),
+    ],
+    ids=["upsert", "append_unseen", "accumulate"],
+)
+def test_a_small_batch_moves_few_rows_of_a_large_table(spark, folder, merge, total):
+    def rows(*bounds):
+        day = F.date_add(F.lit(on_day(1)), F.expr("int(id % 90)"))
+        return with_month(spark.range(*bounds).withColumns({"date_key": day, "n": F.lit(1).cast("bigint")}))
+
+    draft = Draft(spark, folder)
+    merge(draft, rows(100_000))
+    for _ in range(2):
+        assert rows_moved(spark, lambda: merge(draft, rows(99_950, 100_050))) < 1_500
+    assert rows_of(draft["rows"].agg(F.count("*"), F.sum("n"))) == [(100_050, total)]
+
+
+def test_a_day_lies_in_few_of_its_months_files_also_after_compaction(spark, folder):
+    def files_of_month_and_day(rows):
+        parts = rows, rows.filter("day(date_key) = 15")
+        return [part.select(F.input_file_name()).distinct().count() for part in parts]
+
+    day = F.date_add(F.lit(on_day(1)), F.expr("int(id % 31)"))
+    lines = spark.range(31_000).select(F.col("id").alias("basket_id"), day.alias("date_key"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        draft = Draft(spark, folder)
+        draft.append("rows", with_month(lines.limit(1).withColumn("date_key", F.lit(on_day(40)))), MONTH_PARTITION)
+        written = [draft.append("rows", arrange_by_date(lines), MONTH_PARTITION) for _ in range(3)]
+        draft.publish()
+        assert compact(spark, folder, max_pieces=2) == ["rows"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for rows in (written[0], current_release(spark, folder)["rows"]):
+        of_month, of_day = files_of_month_and_day(rows)
+        assert of_month >= 8
+        assert of_day <= 2
 
 
 @pytest.mark.parametrize(("partition_by", "folders"), [("part", 4), (None, 2)])

@@ -10,12 +10,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.analytics import baskets, campaigns, estimates, growth, households, products, revenue, slicers
-from tillmart.functions.dates import DAY_ONE, today
+from tillmart.functions.dates import today
 from tillmart.model.cleaning import clean
+from tillmart.model.star import StarModel
 from tillmart.plans import daily_revenue, deliveries, exports, product_updates
 from tillmart.plans.bronze import EmptyExportError, load_bronze
 from tillmart.plans.gold import build_gold
-from tillmart.plans.layers import BRONZE, SILVER, layer_columns, published_model, read_layer, register_views
+from tillmart.plans.layers import (
+    BRONZE,
+    SILVER,
+    DayOneConflictError,
+    layer_columns,
+    published_model,
+    read_layer,
+    register_views,
+    warehouse_day_one,
+)
 from tillmart.plans.maintenance import compact
 from tillmart.plans.refresh import refresh
 from tillmart.plans.silver import UnreadableRowsError, build_silver
@@ -25,8 +35,8 @@ from tillmart.quality.constraints import ConstraintError
 from tillmart.schemas import PRODUCTS, REDEMPTIONS, SOURCE_TABLES, TRANSACTIONS
 from tillmart.session import build_session
 from tillmart.sources.csv_exports import MissingExportsError, read_exports
+from tillmart.sources.csv_stitching import MalformedCsvError
 from tillmart.sources.database import URL_VARIABLE, Database, describe_export, export_model
-from tillmart.sources.landing import read_landing_folder
 from tillmart.sources.releases import ConcurrentPublishError, UnpublishedTableError, current_release
 from tillmart.streaming import redemptions, sales
 from tillmart.streaming.batches import read_inbox
@@ -37,7 +47,9 @@ Results = dict[str, DataFrame]
 _REFUSALS = (
     ConcurrentPublishError,
     ConstraintError,
+    DayOneConflictError,
     EmptyExportError,
+    MalformedCsvError,
     MissingExportsError,
     UnpublishedTableError,
     UnreadableRowsError,
@@ -124,7 +136,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Load a folder of CSV exports into the bronze layer."""
-    return {"bronze": load_bronze(spark, options.exports, options.root, options.run_date)}
+    settings = {"covers_deliveries_until": options.covers_deliveries_until}
+    return {"bronze": load_bronze(spark, options.exports, options.root, options.run_date, **settings)}
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -140,7 +153,7 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Run bronze, silver and gold in turn; run it again to restart."""
-    settings = {"strict": options.strict, "day_one": options.day_one}
+    settings = {name: getattr(options, name) for name in ("strict", "day_one", "covers_deliveries_until")}
     return {"refresh": refresh(spark, options.exports, options.root, options.run_date, **settings)}
 
 
@@ -172,10 +185,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Run a report or model on the published gold layer."""
-    chosen: dict[str, list[str]] = {}
-    for attribute, value in options.slice:
-        chosen.setdefault(attribute, []).append(value)
-    model = slicers.slice_model(published_model(spark, options.root), chosen)
+    model = _sliced_model(spark, options)
     if options.name in REPORTS:
         return {options.name: REPORTS[options.name](model)}
     if options.date is None:
@@ -191,7 +201,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Publish the figures of both dashboard pages."""
-    return {"dashboard": exports.publish_dashboard(published_model(spark, options.root), options.target)}
+    return {"dashboard": exports.publish_dashboard(_sliced_model(spark, options), options.target)}
 
 
 def _propensity(spark: SparkSession, options: argparse.Namespace) -> Results:
@@ -213,14 +223,14 @@ def _export_database(spark: SparkSession, options: argparse.Namespace) -> Result
 
 def _append_files(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Add newly delivered till and redemption files to all three layers, each file once."""
-    files = read_landing_folder(spark, options.landing)
-    return {"gold": deliveries.add_to_warehouse(files, options.root, options.run_date, options.day_one)}
+    report = deliveries.add_landing_folder(spark, options.landing, options.root, options.run_date, options.day_one)
+    return {"gold": report}
 
 
 def _merge_revenue(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Merge a Parquet delivery of raw till rows into daily store revenue; the same path is merged only once."""
     rows = spark.read.schema(TRANSACTIONS.parquet_schema).parquet(options.delivery)
-    daily_revenue.merge_delivery(rows, options.target, options.delivery)
+    daily_revenue.merge_delivery(rows, options.target, options.delivery, options.day_one)
     return {"daily_revenue": daily_revenue.read_daily_revenue(spark, options.target)}
 
 
@@ -254,7 +264,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
         case _:
             links = read_layer(spark, options.root, SILVER)["coupon"]
             start, inputs = redemptions.start_redemption_matching, [inbox(REDEMPTIONS), inbox(TRANSACTIONS), links]
-    start(*inputs, options.target, options.every).awaitTermination()
+    has_warehouse = TRANSACTIONS.silver_name in read_layer(spark, options.root, SILVER)
+    day_one = warehouse_day_one(spark, options.root, options.day_one) if has_warehouse else options.day_one
+    start(*inputs, options.target, options.every, day_one).awaitTermination()
     return {}
 
 
@@ -271,6 +283,13 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {}
 
 
+def _sliced_model(spark: SparkSession, options: argparse.Namespace) -> StarModel:
+    chosen: dict[str, list[str]] = {}
+    for attribute, value in options.slice:
+        chosen.setdefault(attribute, []).append(value)
+    return slicers.slice_model(published_model(spark, options.root), chosen)
+
+
 def _slicer(text: str) -> tuple[str, str]:
     attribute, equals, value = text.partition("=")
     if not equals or attribute not in slicers.SLICER_DIMENSIONS:
@@ -284,7 +303,12 @@ def _parser() -> argparse.ArgumentParser:
         "--root": {"required": True, "help": "the warehouse: the folder that holds the layers"},
         "--target": {"required": True, "help": "the folder that the job publishes in"},
         "--run-date": {"type": date.fromisoformat, "default": today(), "help": "the date stamped on the rows"},
-        "--day-one": {"type": date.fromisoformat, "default": DAY_ONE, "help": "the date of day number 1"},
+        "--day-one": {"type": date.fromisoformat, "help": "the date of day number 1, unless it is stored already"},
+        "--covers-deliveries-until": {
+            "type": date.fromisoformat,
+            "help": "the exports hold the rows of all files delivered up to this day, however they spell them",
+        },
+        "--slice": {"type": _slicer, "action": "append", "default": [], "help": "ATTRIBUTE=VALUE; repeatable"},
         "--strict": {"action": "store_true", "help": "fail on a bad row instead of setting it aside"},
         "--master": {"help": "the Spark master, unless spark-submit sets it"},
         "--output": {"help": "write the whole results as Parquet under this folder instead of showing them"},
@@ -302,19 +326,18 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_profile, "--exports")
-    command(_bronze, "--exports", "--root", "--run-date")
+    command(_bronze, "--exports", "--root", "--run-date", "--covers-deliveries-until")
     command(_silver, "--root", "--run-date", "--day-one", "--strict")
     command(_gold, "--root", "--strict")
-    command(_refresh, "--exports", "--root", "--run-date", "--day-one", "--strict")
+    command(_refresh, "--exports", "--root", "--run-date", "--day-one", "--strict", "--covers-deliveries-until")
     command(_audit, "--root")
 
-    report = command(_report, "--root")
+    report = command(_report, "--root", "--slice")
     report.add_argument("name", choices=[*REPORTS, *DATED_REPORTS], metavar="name", help="one of %(choices)s")
-    report.add_argument("--slice", type=_slicer, action="append", default=[], help="ATTRIBUTE=VALUE; repeatable")
     report.add_argument("--date", type=date.fromisoformat, help=f"the day or cutoff of {', '.join(DATED_REPORTS)}")
 
     command(_sql, "--root").add_argument("statement")
-    command(_dashboard, "--root", "--target")
+    command(_dashboard, "--root", "--target", "--slice")
     command(_export_database, "--root")
 
     scoring = command(_propensity, "--root")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.frames import named, shuffle_partitions, spare_name, stack
-from tillmart.functions.bits import single_bit
 
 Keys = str | Sequence[str]
 
@@ -96,18 +95,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
-    """All rows whose key occurs in ``wanted`` and a few others, found without shuffling the rows.
-
-    Like a Bloom filter, keys are hashed into a fixed number of slots, so what is broadcast is at most 262,144 words
-    of 64 bits however many keys are wanted.
-    """
-    hashed = F.xxhash64(*_names(on))
-    word, bit = F.shiftrightunsigned(hashed, 46), F.pmod(hashed, F.lit(64)).cast("int")
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(single_bit(bit)).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -1,7 +1,8 @@
-"""Arranging stored rows, so that a question about a few days or a change to a few keys touches little else."""
+"""Arranging stored rows, so that a question about a few days touches little else."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,8 @@ from tillmart.functions.dates import DAY_ONE, month_start
 # The partition column of tables arranged by date: the first day of the row's month.
 MONTH_PARTITION = "_month"
 
-# The partition column of tables keyed by an id. Tables already stored depend on the number of buckets.
-BUCKET_PARTITION = "_bucket"
-BUCKETS = 16
+# The columns by which a day that is too busy for one file is divided, as far as a table has them.
+_WITHIN_A_DAY = ("basket_id", "household_key", "store_id", "product_id")
 
 
 def with_month(rows: DataFrame, date_column: str = "date_key") -> DataFrame:
@@ -25,14 +25,11 @@ def with_month(rows: DataFrame, date_column: str = "date_key") -> DataFrame:
 def arrange_by_date(rows: DataFrame, date_column: str = "date_key") -> DataFrame:
     """Prepare rows to be written with one folder per month and files sorted by date.
 
-    Adaptive execution cuts each month into evenly sized files, however busy it is. Within a month, Parquet's
-    statistics let a reader skip the row groups and pages of other days.
+    Rows are dealt into even ranges of dates, so a file holds a few consecutive days or part of a busy one. Parquet's
+    statistics then let a reader skip the files, row groups and pages of other days.
     """
-    return (
-        with_month(rows, date_column)
-        .hint("rebalance", MONTH_PARTITION)
-        .sortWithinPartitions(MONTH_PARTITION, date_column)
-    )
+    order = [date_column, *[name for name in _WITHIN_A_DAY if name in rows.columns]]
+    return with_month(rows.repartitionByRange(*order), date_column).sortWithinPartitions(MONTH_PARTITION, date_column)
 
 
 def between_dates(rows: DataFrame, first: date, last: date, date_column: str = "date_key") -> DataFrame:
@@ -42,9 +39,13 @@ def between_dates(rows: DataFrame, first: date, last: date, date_column: str = "
     return rows.filter(F.col(date_column).between(first, last))
 
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add the partition column of tables that are keyed by an id instead of a date."""
-    return rows.withColumn(BUCKET_PARTITION, F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
+def on_dates(rows: DataFrame, dates: Collection[date], date_column: str = "date_key") -> DataFrame:
+    """The rows of some dates. Of a table arranged by date, other months are never opened."""
+    if MONTH_PARTITION in rows.columns:
+        rows = rows.filter(F.col(MONTH_PARTITION).isin(sorted({day.replace(day=1) for day in dates})))
+    # One SQL text is far quicker to hand to Spark than hundreds of literals.
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(dates)) or "NULL"
+    return rows.filter(f"`{date_column}` IN ({literals})")
 
 
 def split_by_date(rows: DataFrame, date_column: str, parts: int) -> dict[str, DataFrame]:

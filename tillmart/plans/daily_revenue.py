@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillmart.frames import cached, stack
 from tillmart.functions.measures import count_or_zero, total
 from tillmart.model.cleaning import clean
 from tillmart.operators.layout import MONTH_PARTITION, with_month
+from tillmart.plans.layers import settled_day_one
 from tillmart.schemas import RECEIVED_ON, TRANSACTIONS
 from tillmart.sources.merging import accumulate, append_unseen
 from tillmart.sources.releases import Draft, current_release
@@ -18,18 +21,19 @@ _COUNTED_BASKETS = "counted_baskets"
 _KEYS = ("date_key", "store_id")
 
 
-def merge_delivery(raw_lines: DataFrame, folder: str, delivery: str) -> bool:
+def merge_delivery(raw_lines: DataFrame, folder: str, delivery: str, day_one: date | None = None) -> bool:
     """Merge a delivery of raw till rows, unless one of that name has been merged before. Return whether it was new.
 
     Distinct baskets don't add up across deliveries, so the baskets already counted are kept beside the figures.
-    Both tables and the delivery's name are published together.
+    Both tables and the delivery's name are published together. The first delivery settles ``day_one``.
     """
     draft = Draft(raw_lines.sparkSession, folder)
+    day_one = settled_day_one(draft, DAILY_REVENUE, day_one)
     merged = draft.notes(DAILY_REVENUE).get("deliveries", [])
     if delivery in merged:
         return False
 
-    lines = clean(raw_lines, TRANSACTIONS).withColumnRenamed("transaction_date", "date_key")
+    lines = clean(raw_lines, TRANSACTIONS, day_one).withColumnRenamed("transaction_date", "date_key")
     per_basket = lines.groupBy(*_KEYS, "basket_id").agg(
         F.count("*").alias("lines"), total("sales_value").alias("revenue"), F.max(RECEIVED_ON).alias("last_received_on")
     )
@@ -41,10 +45,10 @@ def merge_delivery(raw_lines: DataFrame, folder: str, delivery: str) -> bool:
     ]
     with cached(with_month(per_basket)) as baskets:
         basket_keys = baskets.select(*_KEYS, "basket_id", MONTH_PARTITION)
-        new_baskets = append_unseen(draft, _COUNTED_BASKETS, basket_keys, MONTH_PARTITION, narrow_by="basket_id")
+        new_baskets = append_unseen(draft, _COUNTED_BASKETS, basket_keys, narrow_by=["basket_id"])
         changes = stack([baskets, new_baskets.withColumn("baskets", F.lit(1))]).groupBy(*_KEYS, MONTH_PARTITION)
-        accumulate(draft, DAILY_REVENUE, changes.agg(*figures), MONTH_PARTITION, _KEYS, figures)
-    draft.note(DAILY_REVENUE, deliveries=[*merged, delivery])
+        accumulate(draft, DAILY_REVENUE, changes.agg(*figures), _KEYS, figures)
+    draft.note(DAILY_REVENUE, deliveries=[*merged, delivery], day_one=day_one.isoformat())
     draft.publish()
     return True
 

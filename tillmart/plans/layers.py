@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.frames import LazyTables
+from tillmart.functions.dates import DAY_ONE
 from tillmart.model.star import StarModel
 from tillmart.quality.audits import column_catalog
-from tillmart.schemas import GOLD_TABLES
+from tillmart.schemas import GOLD_TABLES, TRANSACTIONS
 from tillmart.sources.releases import Draft, Release, current_release
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -15,6 +18,11 @@ LAYERS = (BRONZE, SILVER, GOLD)
 
 _SET_ASIDE = "set_aside_"
 _SEEN_FILES = "seen_files_"
+_PENDING = "pending_"
+
+
+class DayOneConflictError(ValueError):
+    """Rows were to be added under another day one than the stored rows have, which would mix two calendars."""
 
 
 def read_layer(spark: SparkSession, root: str, layer: str) -> Release:
@@ -37,9 +45,27 @@ def seen_files_name(table: str) -> str:
     return _SEEN_FILES + table
 
 
+def pending_name(table: str) -> str:
+    """The table that keeps those delivered rows of a bronze table that its export doesn't hold."""
+    return _PENDING + table
+
+
+def settled_day_one(release: Release, table: str, asked: date | None = None) -> date:
+    """The date of day number 1 that a table was written with. Only for a new table can another be asked for."""
+    stored = release.notes(table).get("day_one")
+    if stored and asked and stored != asked.isoformat():
+        raise DayOneConflictError(f"day one of {table} in {release.folder} is {stored}, not {asked}")
+    return date.fromisoformat(stored) if stored else asked or DAY_ONE
+
+
+def warehouse_day_one(spark: SparkSession, root: str, asked: date | None = None) -> date:
+    """``settled_day_one`` for a whole warehouse."""
+    return settled_day_one(read_layer(spark, root, SILVER), TRANSACTIONS.silver_name, asked)
+
+
 def main_tables(release: Release) -> dict[str, DataFrame]:
     """A layer's tables without those that only keep its books."""
-    return {name: release[name] for name in release if not name.startswith((_SET_ASIDE, _SEEN_FILES))}
+    return {name: release[name] for name in release if not name.startswith((_SET_ASIDE, _SEEN_FILES, _PENDING))}
 
 
 def published_model(spark: SparkSession, root: str) -> StarModel:

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.operators.layout import MONTH_PARTITION, arrange_by_date
 from tillmart.sources.releases import Draft, partition_of, write_of
 
 log = logging.getLogger(__name__)
@@ -16,8 +17,9 @@ def compact(spark: SparkSession, folder: str, max_pieces: int = 8) -> list[str]:
     """Merge the appended pieces of each partition that has more than ``max_pieces``; return the tables changed.
 
     A table's first load and the results of earlier compactions stay where they are, so a row is rewritten at most
-    once. Rows and notes don't change: ids are kept and a stream resumes where it was. Of a compaction and another
-    job that change the same table at once, the later one fails with ``ConcurrentPublishError``.
+    once. Only in a table of versions are they merged too, which drops the outdated ones. What readers see doesn't
+    change: ids and notes are kept, and a stream resumes where it was. Of a compaction and another job that change the
+    same table at once, the later one fails with ``ConcurrentPublishError``.
     """
     draft = Draft(spark, folder)
     compacted = [name for name in list(draft) if _compact_table(draft, name, max_pieces)]
@@ -28,7 +30,7 @@ def compact(spark: SparkSession, folder: str, max_pieces: int = 8) -> list[str]:
 
 def _compact_table(draft: Draft, name: str, max_pieces: int) -> bool:
     table = draft.stored[name]
-    settled = {*map(write_of, table.folders[:1]), *table.compactions}
+    settled = set() if table.key else {*map(write_of, table.folders[:1]), *table.compactions}
     pieces = [folder for folder in table.folders if write_of(folder) not in settled]
     per_partition = Counter(map(partition_of, pieces))
     crowded = [folder for folder in pieces if per_partition[partition_of(folder)] > max_pieces]
@@ -38,7 +40,6 @@ def _compact_table(draft: Draft, name: str, max_pieces: int) -> bool:
 
 
 def _evenly_sized(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    if partition_by is None:
-        return rows.hint("rebalance")
-    order = [column for column in (partition_by, "date_key") if column in rows.columns]
-    return rows.hint("rebalance", partition_by).sortWithinPartitions(*order)
+    if partition_by == MONTH_PARTITION:
+        return arrange_by_date(rows)
+    return rows.hint("rebalance", *filter(None, [partition_by]))

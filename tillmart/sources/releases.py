@@ -13,15 +13,20 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmart.frames import small_frame
+from tillmart.operators.ranking import top_per_group
 from tillmart.sources import files
 
+# The column that numbers the appends to a table of versions. Readers don't see it.
+VERSION = "_version"
+
 _RELEASES = "_releases"
 _WRITE = "_write"
 _PUBLISHING = threading.Lock()
@@ -37,13 +42,25 @@ class ConcurrentPublishError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are, and what the job that wrote them wants to remember with them."""
+    """Where a table's rows are, and what the job that wrote them wants to remember with them.
+
+    A table with a ``key`` holds versions of rows, of which the greatest in ``newest_by`` is current.
+    """
 
     schema: dict
     partition_by: str | None
     folders: list[str]
     notes: dict = field(default_factory=dict)
     compactions: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    newest_by: list[str] = field(default_factory=list)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Some of the table's rows without their outdated versions. Filters on the key still reach the files."""
+        if not self.key:
+            return rows
+        within = [*self.key, *filter(None, [self.partition_by])]
+        return top_per_group(rows, within, list(map(F.desc_nulls_last, self.newest_by)), 1).drop("position")
 
 
 def write_of(folder: str) -> str:
@@ -67,9 +84,7 @@ class Release(Mapping[str, DataFrame]):
         self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.stored:
-            raise UnpublishedTableError(f"no table {name!r} has been published in {self.folder}")
-        return self._read(name, self.stored[name].folders)
+        return self.narrowed(name, lambda rows: rows)
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
@@ -80,6 +95,17 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.stored)
 
+    def narrowed(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The part of a table that a function selects by key. Versions are compared only within that part."""
+        if name not in self.stored:
+            raise UnpublishedTableError(f"no table {name!r} has been published in {self.folder}")
+        table = self.stored[name]
+        rows = narrow(self._read(name, table.folders))
+        if not table.key:
+            return rows
+        is_folded = len(set(map(partition_of, table.folders))) == len(table.folders)
+        return (rows if is_folded else table.current(rows)).drop(VERSION)
+
     def notes(self, name: str) -> dict:
         """The notes published with a table; empty if the table doesn't exist."""
         return self.stored[name].notes if name in self.stored else {}
@@ -146,18 +172,14 @@ class Draft(Release):
         self.stored[name] = replace(table, folders=table.folders + written)
         return self._read(name, written)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that these rows fall into and leave the others where they are."""
-        table = self._table_like(name, rows, partition_by)
-        written = self._write(name, rows, partition_by)
-        partitions = set(map(partition_of, written))
-        kept = [folder for folder in table.folders if partition_of(folder) not in partitions]
-        self.stored[name] = replace(table, folders=kept + written)
+    def keep_newest(self, name: str, key: Sequence[str], newest_by: Sequence[str]) -> None:
+        """Show readers only the newest row of each key. No single write may hold two rows of one key."""
+        self.stored[name] = replace(self.stored[name], key=list(key), newest_by=list(newest_by))
 
     def rewrite(self, name: str, folders: list[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the rows of some of a table's folders anew, and record the write as a compaction."""
+        """Store the current rows of some of a table's folders anew, and record the write as a compaction."""
         table, old = self.stored[name], set(folders)
-        written = self._write(name, arrange(self._read(name, folders)), table.partition_by)
+        written = self._write(name, arrange(table.current(self._read(name, folders))), table.partition_by)
         kept = [folder for folder in table.folders if folder not in old]
         compactions = sorted({*table.compactions, *map(write_of, written)})
         self.stored[name] = replace(table, folders=kept + written, compactions=compactions)

@@ -1,6 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as till rows and redemptions arrive.
 
 Rows arrive up to months late and must still count on their date of sale, so no job sets a watermark. State that
-grows with the number of lines lives in tables partitioned by month, of which a batch opens only the months it
-touches; Spark's state store holds only what is bounded per household.
+grows with the number of lines lives in tables partitioned by month, of which a batch reads only its own dates and
+to which it only appends; Spark's state store holds only what is bounded per household.
+
+Every job takes a ``day_one``. Its first start settles it, and a later start that asks for another is refused.
 """

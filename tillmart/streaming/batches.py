@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmart.plans.layers import settled_day_one
 from tillmart.schemas import SourceTable
-from tillmart.sources.releases import Draft
+from tillmart.sources.releases import Draft, current_release
 
 BatchJob = Callable[[DataFrame, Draft], None]
 
@@ -21,7 +23,14 @@ def read_inbox(spark: SparkSession, table: SourceTable, inbox: str, files_per_ba
     return reader.parquet(inbox)
 
 
-def start_publishing(stream: DataFrame, folder: str, table: str, job: BatchJob, every: str | None) -> StreamingQuery:
+def stream_day_one(raw: DataFrame, folder: str, table: str, asked: date | None) -> date:
+    """The date of day number 1 with which a stream goes on, or starts."""
+    return settled_day_one(current_release(raw.sparkSession, folder), table, asked)
+
+
+def start_publishing(
+    stream: DataFrame, folder: str, table: str, job: BatchJob, every: str | None, day_one: date
+) -> StreamingQuery:
     """Run a job on each batch and publish all that it changed in one release.
 
     The batch number is published with ``table``, which the job must write. A batch that Spark offers again after a
@@ -42,7 +51,7 @@ def start_publishing(stream: DataFrame, folder: str, table: str, job: BatchJob,
             batch.write.format("noop").mode("append").save()
             return
         job(batch, draft)
-        draft.note(table, stream=stream_id, batch=number)
+        draft.note(table, stream=stream_id, batch=number, day_one=day_one.isoformat())
         draft.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

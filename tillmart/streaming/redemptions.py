@@ -2,65 +2,63 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.analytics.coupon_matching import REDEMPTION, VISIT, discounted_products, match_redemptions
-from tillmart.frames import cached, stack, together
-from tillmart.functions.measures import ratio, total
+from tillmart.frames import cached, concurrently, stack, together
+from tillmart.functions.measures import count_or_zero, ratio, total
 from tillmart.model.cleaning import clean
-from tillmart.operators.joins import narrow_to
-from tillmart.operators.layout import BUCKET_PARTITION, MONTH_PARTITION, with_bucket, with_month
+from tillmart.operators.layout import MONTH_PARTITION, with_month
 from tillmart.schemas import REDEMPTIONS
-from tillmart.sources.merging import accumulate, append_unseen, touched_rows, upsert
+from tillmart.scratch import materialize
+from tillmart.sources.merging import accumulate, append_unseen, stored_matches, upsert
 from tillmart.sources.releases import Draft
-from tillmart.streaming.batches import start_publishing
+from tillmart.streaming.batches import start_publishing, stream_day_one
 from tillmart.streaming.sales import sale_lines
 
 CAMPAIGN_RESPONSE = "campaign_response"
 MATCHED_REDEMPTIONS = "matched_redemptions"
 
+_PAIR = ["campaign", "household_key"]
 _REDEEMERS = "redeemers"
+_CAMPAIGN_TOTALS = "campaign_totals"
 _DISCOUNTED_PRODUCTS = "discounted_products"
 _DISTINCT_REDEMPTIONS = "distinct_redemptions"
 
 
 def start_campaign_response(
-    raw: DataFrame, enrolments: DataFrame, campaigns: DataFrame, folder: str, every: str | None = None
+    raw: DataFrame,
+    enrolments: DataFrame,
+    campaigns: DataFrame,
+    folder: str,
+    every: str | None = None,
+    day_one: date | None = None,
 ) -> StreamingQuery:
     """Keep the redemptions and the redemption rate of each listed campaign that has a redemption.
 
-    The state is one row per campaign and household, so a household counts once however many batches it is in.
+    Enrolments are counted once per start. The households that have redeemed in a campaign are stored, and a batch adds
+    only its new ones to the totals. They are all counted again only after a start with other enrolments.
     """
-    pair = ["campaign", "household_key"]
-    figures = [
-        F.sum("redemptions").alias("redemptions"),
-        F.min("first_redeemed").alias("first_redeemed"),
-        F.max("last_redeemed").alias("last_redeemed"),
-    ]
-    single = {"redemptions": F.lit(1), "first_redeemed": F.col("date_key"), "last_redeemed": F.col("date_key")}
-    redeemers = _redemptions(raw).withColumns(single).groupBy(*pair).agg(*figures)
-
-    def store(changed: DataFrame, draft: Draft) -> None:
-        upsert(draft, _REDEEMERS, with_bucket(changed, "campaign"), BUCKET_PARTITION, pair)
-        households = (
-            stack([draft[_REDEEMERS], enrolments.select(*pair, F.lit(True).alias("enrolled"))])
-            .groupBy(*pair)
-            .agg(*figures, F.bool_or("enrolled").alias("enrolled"))
-        )
-        per_campaign = households.groupBy("campaign").agg(
-            *figures,
-            F.count("enrolled").alias("enrolled_households"),
-            F.count_if(F.col("enrolled") & (F.col("redemptions") > 0)).alias("redeeming_households"),
-        )
+    day_one = stream_day_one(raw, folder, CAMPAIGN_RESPONSE, day_one)
+    enrolled = materialize(enrolments.select(*_PAIR), "enrolments")
+    sizes = materialize(enrolled.groupBy("campaign").agg(F.count("*").alias("enrolled_households")), "campaign-sizes")
+    (checksum,) = enrolled.agg(F.bit_xor(F.xxhash64(*_PAIR))).first()
+
+    def add(batch: DataFrame, draft: Draft) -> None:
+        with cached(batch):
+            _add_to_totals(batch, draft, enrolled, checksum)
         response = (
-            per_campaign.filter(F.col("redemptions") > 0)
+            draft[_CAMPAIGN_TOTALS]
             .join(campaigns, "campaign", "left_semi")
+            .join(sizes, "campaign", "left")
             .select(
                 "campaign",
                 "redemptions",
-                "enrolled_households",
+                count_or_zero("enrolled_households").alias("enrolled_households"),
                 "redeeming_households",
                 ratio("redeeming_households", "enrolled_households").alias("redemption_rate"),
                 "first_redeemed",
@@ -69,43 +67,70 @@ def start_campaign_response(
         )
         draft.replace(CAMPAIGN_RESPONSE, response)
 
-    return start_publishing(redeemers, folder, CAMPAIGN_RESPONSE, store, every)
+    events = _redemptions(raw, day_one).select(*_PAIR, "date_key")
+    return start_publishing(events, folder, CAMPAIGN_RESPONSE, add, every, day_one)
 
 
 def start_redemption_matching(
-    raw_redemptions: DataFrame, raw_lines: DataFrame, coupon_links: DataFrame, folder: str, every: str | None = None
+    raw_redemptions: DataFrame,
+    raw_lines: DataFrame,
+    coupon_links: DataFrame,
+    folder: str,
+    every: str | None = None,
+    day_one: date | None = None,
 ) -> StreamingQuery:
     """Keep the redemptions for which the till shows a coupon discount on a product that the coupon covers.
 
     Either side may come first, by any margin. Both are stored by month, as distinct redemptions and as summed
     discounts, and the shopping days that a batch adds to are matched again.
     """
-    coupon_lines = sale_lines(raw_lines).filter(F.col("coupon_disc") < 0).select(*VISIT, "product_id", "coupon_disc")
-    events = with_month(stack([coupon_lines, _redemptions(raw_redemptions).select(*REDEMPTION)]))
+    day_one = stream_day_one(raw_lines, folder, MATCHED_REDEMPTIONS, day_one)
+    coupon_lines = sale_lines(raw_lines, day_one).filter("coupon_disc < 0").select(*VISIT, "product_id", "coupon_disc")
+    events = with_month(stack([coupon_lines, _redemptions(raw_redemptions, day_one).select(*REDEMPTION)]))
 
     def match(batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
             together(draft.spark, lambda: _store_discounts(batch, draft), lambda: _store_redemptions(batch, draft))
-            affected = [
-                narrow_to(touched_rows(draft, name, batch, MONTH_PARTITION), batch, VISIT)
-                for name in (_DISTINCT_REDEMPTIONS, _DISCOUNTED_PRODUCTS)
-            ]
-            matches = with_month(match_redemptions(*affected, coupon_links))
-            upsert(draft, MATCHED_REDEMPTIONS, matches, MONTH_PARTITION, REDEMPTION)
+            affected = concurrently(
+                draft.spark,
+                lambda name: materialize(stored_matches(draft, name, batch, VISIT), "affected"),
+                [_DISTINCT_REDEMPTIONS, _DISCOUNTED_PRODUCTS],
+            )
+        upsert(draft, MATCHED_REDEMPTIONS, with_month(match_redemptions(*affected, coupon_links)), REDEMPTION)
+
+    return start_publishing(events, folder, MATCHED_REDEMPTIONS, match, every, day_one)
+
 
-    return start_publishing(events, folder, MATCHED_REDEMPTIONS, match, every)
+def _add_to_totals(batch: DataFrame, draft: Draft, enrolled: DataFrame, checksum: int | None) -> None:
+    uncounted = append_unseen(draft, _REDEEMERS, batch.select(*_PAIR), narrow_by=_PAIR)
+    earlier = [draft[_CAMPAIGN_TOTALS]] if _CAMPAIGN_TOTALS in draft else []
+    if draft.notes(_CAMPAIGN_TOTALS).get("enrolments") != checksum:
+        uncounted, earlier = draft[_REDEEMERS], [totals.drop("redeeming_households") for totals in earlier]
+    responded = enrolled.join(uncounted, _PAIR, "left_semi").withColumn("redeeming_households", F.lit(1))
+    single = {"redemptions": F.lit(1), "first_redeemed": F.col("date_key"), "last_redeemed": F.col("date_key")}
+    totals = (
+        stack([responded, batch.withColumns(single), *earlier])
+        .groupBy("campaign")
+        .agg(
+            *[count_or_zero(F.sum(name)).alias(name) for name in ("redemptions", "redeeming_households")],
+            F.min("first_redeemed").alias("first_redeemed"),
+            F.max("last_redeemed").alias("last_redeemed"),
+        )
+    )
+    draft.replace(_CAMPAIGN_TOTALS, totals)
+    draft.note(_CAMPAIGN_TOTALS, enrolments=checksum)
 
 
 def _store_discounts(events: DataFrame, draft: Draft) -> None:
     sums = [F.sum("lines").alias("lines"), total("coupon_disc").alias("coupon_disc")]
     discounts = with_month(discounted_products(events))
-    accumulate(draft, _DISCOUNTED_PRODUCTS, discounts, MONTH_PARTITION, [*VISIT, "product_id"], sums)
+    accumulate(draft, _DISCOUNTED_PRODUCTS, discounts, [*VISIT, "product_id"], sums)
 
 
 def _store_redemptions(events: DataFrame, draft: Draft) -> None:
     redemptions = events.filter(F.col("coupon_upc").isNotNull()).select(*REDEMPTION, MONTH_PARTITION)
-    append_unseen(draft, _DISTINCT_REDEMPTIONS, redemptions, MONTH_PARTITION, narrow_by=VISIT)
+    append_unseen(draft, _DISTINCT_REDEMPTIONS, redemptions, narrow_by=VISIT)
 
 
-def _redemptions(raw: DataFrame) -> DataFrame:
-    return clean(raw, REDEMPTIONS).withColumnRenamed("redemption_date", "date_key")
+def _redemptions(raw: DataFrame, day_one: date) -> DataFrame:
+    return clean(raw, REDEMPTIONS, day_one).withColumnRenamed("redemption_date", "date_key")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +12,12 @@ from tillmart.frames import concurrently, stack
 from tillmart.functions.dates import today
 from tillmart.functions.measures import amount_or_zero, total
 from tillmart.model.cleaning import clean, stamp_processed, unreadable_rows
-from tillmart.operators.layout import BUCKET_PARTITION, MONTH_PARTITION, with_bucket, with_month
+from tillmart.operators.layout import with_month
 from tillmart.plans.layers import set_aside_name
 from tillmart.schemas import RECEIVED_ON, TRANSACTIONS
 from tillmart.sources.merging import accumulate, append_unseen, upsert
 from tillmart.sources.releases import Draft, Release
-from tillmart.streaming.batches import start_publishing
+from tillmart.streaming.batches import start_publishing, stream_day_one
 
 SILVER_LINES = TRANSACTIONS.silver_name
 DISTINCT_LINES = "distinct_lines"
@@ -23,22 +25,29 @@ DEPARTMENT_REVENUE = "daily_department_revenue"
 HOUSEHOLD_STATE = "household_state"
 
 
-def sale_lines(raw: DataFrame) -> DataFrame:
+def sale_lines(raw: DataFrame, day_one: date) -> DataFrame:
     """The cleaned lines of a stream or batch of raw till rows, dated by ``date_key``."""
-    return clean(raw, TRANSACTIONS).withColumnRenamed("transaction_date", "date_key")
+    return clean(raw, TRANSACTIONS, day_one).withColumnRenamed("transaction_date", "date_key")
 
 
-def start_silver_lines(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_silver_lines(
+    raw: DataFrame, folder: str, every: str | None = None, day_one: date | None = None
+) -> StreamingQuery:
     """Append cleaned lines to the silver table and unreadable rows to its quarantine, both in one release."""
-    outputs = {SILVER_LINES: clean, set_aside_name(SILVER_LINES): unreadable_rows}
+    day_one = stream_day_one(raw, folder, SILVER_LINES, day_one)
 
     def append(batch: DataFrame, draft: Draft) -> None:
+        outputs = {
+            SILVER_LINES: clean(batch, TRANSACTIONS, day_one),
+            set_aside_name(SILVER_LINES): unreadable_rows(batch, TRANSACTIONS),
+        }
+
         def write(name: str) -> None:
-            draft.append(name, stamp_processed(outputs[name](batch, TRANSACTIONS), TRANSACTIONS, today()))
+            draft.append(name, stamp_processed(outputs[name], TRANSACTIONS, today()))
 
         concurrently(batch.sparkSession, write, outputs)
 
-    return start_publishing(raw, folder, SILVER_LINES, append, every)
+    return start_publishing(raw, folder, SILVER_LINES, append, every, day_one)
 
 
 def arrivals(release: Release) -> DataFrame:
@@ -57,18 +66,21 @@ def arrivals(release: Release) -> DataFrame:
     )
 
 
-def start_distinct_lines(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_distinct_lines(
+    raw: DataFrame, folder: str, every: str | None = None, day_one: date | None = None
+) -> StreamingQuery:
     """Append each line once, however often and however far apart it is sent.
 
     Copies agree in all twelve cleaned fields, the date among them. So a batch is compared only with the stored
-    lines of its own months, and the table itself is the memory that survives a restart.
+    lines of its own dates, and the table itself is the memory that survives a restart.
     """
+    day_one = stream_day_one(raw, folder, DISTINCT_LINES, day_one)
     fields = ["date_key" if name == "day" else name for name in TRANSACTIONS.fields]
 
     def append(batch: DataFrame, draft: Draft) -> None:
-        append_unseen(draft, DISTINCT_LINES, with_month(batch), MONTH_PARTITION, narrow_by="basket_id")
+        append_unseen(draft, DISTINCT_LINES, with_month(batch), narrow_by=["basket_id"])
 
-    return start_publishing(sale_lines(raw).select(*fields), folder, DISTINCT_LINES, append, every)
+    return start_publishing(sale_lines(raw, day_one).select(*fields), folder, DISTINCT_LINES, append, every, day_one)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
@@ -81,12 +93,13 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 
 
 def start_department_revenue(
-    raw: DataFrame, products: DataFrame, folder: str, every: str | None = None
+    raw: DataFrame, products: DataFrame, folder: str, every: str | None = None, day_one: date | None = None
 ) -> StreamingQuery:
     """Keep lines, revenue and late lines per date of sale and department, given the cleaned catalogue."""
+    day_one = stream_day_one(raw, folder, DEPARTMENT_REVENUE, day_one)
     keys = ["date_key", "department"]
     is_late = F.datediff(RECEIVED_ON, "date_key") > 1
-    lines = sale_lines(raw).select(
+    lines = sale_lines(raw, day_one).select(
         "date_key",
         "product_id",
         F.lit(1).alias("lines"),
@@ -98,19 +111,22 @@ def start_department_revenue(
     def add(batch: DataFrame, draft: Draft) -> None:
         per_product = batch.groupBy("date_key", "product_id").agg(*sums)
         changes = per_product.join(products.select("product_id", "department"), "product_id").groupBy(*keys).agg(*sums)
-        accumulate(draft, DEPARTMENT_REVENUE, with_month(changes), MONTH_PARTITION, keys, sums)
+        accumulate(draft, DEPARTMENT_REVENUE, with_month(changes), keys, sums)
 
-    return start_publishing(lines, folder, DEPARTMENT_REVENUE, add, every)
+    return start_publishing(lines, folder, DEPARTMENT_REVENUE, add, every, day_one)
 
 
-def start_household_state(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_household_state(
+    raw: DataFrame, folder: str, every: str | None = None, day_one: date | None = None
+) -> StreamingQuery:
     """Keep each household's lines, revenue, shopping days and latest store.
 
     Every part of the state merges in any order, so a late line counts fully without displacing a later visit. A
     household's set of days is bounded by the calendar, and its lines are combined before they are shuffled.
     """
+    day_one = stream_day_one(raw, folder, HOUSEHOLD_STATE, day_one)
     state = (
-        sale_lines(raw)
+        sale_lines(raw, day_one)
         .groupBy("household_key")
         .agg(
             F.count("*").alias("lines"),
@@ -123,6 +139,6 @@ def start_household_state(raw: DataFrame, folder: str, every: str | None = None)
     )
 
     def store(changed: DataFrame, draft: Draft) -> None:
-        upsert(draft, HOUSEHOLD_STATE, with_bucket(changed, "household_key"), BUCKET_PARTITION, ["household_key"])
+        upsert(draft, HOUSEHOLD_STATE, changed, ["household_key"])
 
-    return start_publishing(state, folder, HOUSEHOLD_STATE, store, every)
+    return start_publishing(state, folder, HOUSEHOLD_STATE, store, every, day_one)
