@@ -55,7 +55,8 @@ def find_contamination(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``contaminated``, ``item_ids`` and the ``spans`` of words hit.
 
-    ``benchmark`` has ``item_id`` and ``text``. Spans count words from 0, exclude their end and may overlap.
+    ``benchmark`` has ``item_id`` and ``text``. Spans count words from 0, exclude their end and may overlap. The last
+    column is the row's ``document_key``.
 
     A null or empty text has no words, and is never contaminated. An item without an id marks words but is not
     listed. Rows that agree in id and text are one document with one result row; a repeated or null id with another

@@ -107,10 +107,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """A model fitted to four folds of the labels, so that the fifth can measure it.
 
-    Its only metadata is the size class of ``n_chars``. Judging by language or source would drop good text wholesale.
+    Its only metadata is the size class of ``n_chars``, where the documents state it. Judging by language or source
+    would drop good text wholesale.
     """
-    size_class = F.floor(F.log2(F.col("n_chars").cast("double") + 1))
-    return fit_quality_model(documents, labels.filter(~_is_held_out()), [size_class])
+    size_class = F.floor(F.log2(F.col("n_chars").try_cast("double") + 1))
+    metadata = [size_class] if "n_chars" in documents.columns else []
+    return fit_quality_model(documents, labels.filter(~_is_held_out()), metadata)
 
 
 def tokenised(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

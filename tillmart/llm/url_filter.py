@@ -116,6 +116,7 @@ def fit_url_model(examples: DataFrame, max_order: int = MAX_ORDER, grams_per_ord
 
     calibration = labelled.filter(held_out)
     scored = calibration.withColumn("url_key", _url_key()).join(model.score(calibration), "url_key")
+    # Scores per character lie within a few dozen of zero, so their rounded values are few at any size.
     histogram = scored.groupBy(F.round("score", _SCORE_DIGITS), "is_accepted").count()
     slope, intercept = _logistic_fit(sorted(histogram.collect()))
     return replace(model, slope=slope, intercept=intercept)
@@ -191,7 +192,7 @@ def _smoothed(counts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
 def _logistic_fit(histogram: list[tuple[float, bool, int]], steps: int = 50) -> tuple[float, float]:
     """Platt's slope and intercept for counts of scores by class, by Newton's method with the classes weighed equally.
 
-    If a class is missing, the score itself stands for the log-odds.
+    If a class is missing, or chance turns the slope around, the score itself stands for the log-odds.
     """
     totals = {label: sum(count for _, other, count in histogram if other == label) for label in (True, False)}
     if not all(totals.values()):
@@ -210,4 +211,4 @@ def _logistic_fit(histogram: list[tuple[float, bool, int]], steps: int = 50) ->
         determinant = curvatures[0] * curvatures[2] - curvatures[1] ** 2
         slope -= (curvatures[0] * errors[1] - curvatures[1] * errors[0]) / determinant
         intercept -= (curvatures[2] * errors[0] - curvatures[1] * errors[1]) / determinant
-    return slope, intercept
+    return (slope, intercept) if slope >= 0 else (1.0, 0.0)
