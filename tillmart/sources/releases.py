@@ -29,6 +29,8 @@ VERSION = "_version"
 
 _RELEASES = "_releases"
 _WRITE = "_write"
+# Partitioned tables are sorted by date, and short pages let a reader of one day skip nearly all the others.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 2_000}
 _PUBLISHING = threading.Lock()
 
 
@@ -222,7 +224,7 @@ class Draft(Release):
         if partition_by is None:
             rows.write.parquet(path)
             return [write]
-        rows.write.partitionBy(partition_by).parquet(path)
+        rows.write.options(**_SHORT_PAGES).partitionBy(partition_by).parquet(path)
         return [f"{write}/{entry.name}" for entry in files.list_folder(self.spark, path, f"{partition_by}=*")]
 
 
