@@ -348,10 +348,10 @@ def _parser() -> argparse.ArgumentParser:
     appending = command(_append_files, "--root", "--run-date", "--day-one")
     appending.add_argument("--landing", required=True, help="the folder in which the files are delivered")
 
-    for merging in (_merge_revenue, "--target"), (_merge_products, "--root", "--target"):
+    for merging in (_merge_revenue, "--target", "--day-one"), (_merge_products, "--root", "--target"):
         command(*merging).add_argument("delivery", help="a Parquet file or folder")
 
-    stream = command(_stream, "--root", "--target")
+    stream = command(_stream, "--root", "--target", "--day-one")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which raw files arrive")
     stream.add_argument("--every", help="keep running with a batch this often, such as '5 minutes'")
