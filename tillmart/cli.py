@@ -34,8 +34,7 @@ from tillmart.quality import audits, profiling
 from tillmart.quality.constraints import ConstraintError
 from tillmart.schemas import PRODUCTS, REDEMPTIONS, SOURCE_TABLES, TRANSACTIONS
 from tillmart.session import build_session
-from tillmart.sources.csv_exports import MissingExportsError, read_exports
-from tillmart.sources.csv_stitching import MalformedCsvError
+from tillmart.sources.csv_exports import MalformedCsvError, MissingExportsError, read_exports
 from tillmart.sources.database import URL_VARIABLE, Database, describe_export, export_model
 from tillmart.sources.releases import ConcurrentPublishError, UnpublishedTableError, current_release
 from tillmart.streaming import redemptions, sales
