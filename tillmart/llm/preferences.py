@@ -39,13 +39,18 @@ class ChatTemplate:
         return F.concat(self.heading(turn), turn["text"], F.lit(self.end_of_turn + self.separator))
 
 
+def paired_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Two tables of turns as the one that ``format_preferences`` takes."""
+    return stack(
+        turns.select("conv_id", "turn", "role", "text", F.lit(is_chosen).alias("is_chosen"))
+        for turns, is_chosen in ((chosen, True), (rejected, False))
+    )
+
+
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by their ``conv_id``.
+    """Pair rows of ``conv_id``, ``turn``, ``role``, ``text`` and ``is_chosen``, which is null for a turn of both sides.
 
     The result has ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, the completions ``chosen`` and ``rejected``,
     their ``chosen_mask`` and ``rejected_mask``, and ``usable``: both sides have something to learn. A mask lists
@@ -61,11 +66,9 @@ def format_preferences(
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
+    sides = [F.when(~F.col("is_chosen").eqNullSafe(side != "chosen"), turn).alias(side) for side in _SIDES]
     parts = (
-        stack(
-            turns.select("conv_id", part.alias("part"), turn.alias(side))
-            for side, turns in zip(_SIDES, (chosen, rejected), strict=True)
-        )
+        turns.select("conv_id", part.alias("part"), *sides)
         .filter(F.col("conv_id").isNotNull())
         .groupBy("conv_id", "part")
         .agg(*[F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES])
