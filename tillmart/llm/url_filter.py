@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.frames import shuffle_partitions
 from tillmart.llm.documents import ascii_lower, or_empty, url_host, url_path, utf8
 from tillmart.operators.joins import lookup
 from tillmart.scratch import materialize
@@ -56,7 +57,7 @@ class UrlModel:
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Per distinct ``url``: its ``url_key``, its ``score``, and ``p_allow`` if both classes are equally likely."""
-        characters = _characters(urls.select("url").distinct(), self.max_order)
+        characters = _characters(urls, self.max_order)
         likelihoods = dict.fromkeys(_CLASSES, F.lit(_UNSEEN_CHARACTER))
         for order in range(self.max_order + 1):
             gram, context = _gram_and_context(F.lit(order), self.max_order)
@@ -140,10 +141,14 @@ def _url_key() -> Column:
 
 
 def _characters(urls: DataFrame, max_order: int, *kept: str) -> DataFrame:
-    """A row for each character of each URL and for its end, in which ``history`` is it and those before it."""
+    """A row for each character of each distinct URL and for its end, in which ``history`` is it and those before it.
+
+    A URL is few bytes but much work, so the partitions are fixed rather than merged by their size.
+    """
+    spread = urls.select("url", *kept).distinct().repartition(shuffle_partitions(urls), "url")
     padded = F.split(F.concat(F.lit(_START * max_order), ascii_lower(or_empty("url")), F.lit(_END)), "")
     return (
-        urls.select(*kept, _url_key().alias("url_key"), padded.alias("padded"))
+        spread.select(*kept, _url_key().alias("url_key"), padded.alias("padded"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("padded") - max_order)))
         .select(*kept, "url_key", F.array_join(F.slice("padded", "start", max_order + 1), "").alias("history"))
     )
