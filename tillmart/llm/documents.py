@@ -52,5 +52,6 @@ def without_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
 def one_row_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One row, with all its columns, for each ``document_key`` in a one-column table."""
     key = spare_name("_key", documents)
-    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
+    # With the very type of the other side, the join reuses the partitions of the aggregate and texts are shuffled once.
+    distinct = documents.withColumn(key, document_key().cast(keys.schema[0].dataType)).dropDuplicates([key])
     return distinct.join(keys.toDF(key), key, "left_semi").drop(key)
