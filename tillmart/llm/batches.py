@@ -61,15 +61,14 @@ def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def cut_texts(texts: list[bytes], cut: Callable[[str], list[str]]) -> Pieces:
-    """Cut texts into pieces, so that work on a piece is done once however often it occurs."""
-    pieces = [pa.array(cut(text.decode(errors="replace")), pa.string()) for text in texts]
-    coded = pa.chunked_array(pieces, pa.string()).combine_chunks().dictionary_encode()
-    return Pieces(coded.dictionary, coded.indices.to_numpy(), offsets_of([len(own) for own in pieces]))
+def uncut(texts: list[bytes]) -> Pieces:
+    """Each text as a single piece."""
+    whole = pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    return Pieces(whole, np.arange(len(texts)), np.arange(len(texts) + 1))
 
 
 def cut_into_words(texts: list[bytes]) -> Pieces:
-    """``cut_texts`` before spaces and line breaks that follow a visible character, without a Python object per word.
+    """Cut texts before each space or line break that follows a visible character, to work on each word just once.
 
     No token of a GPT-2 style tokenizer runs across such a place, so a text's tokens are those of its words.
     """

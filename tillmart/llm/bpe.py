@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.llm.batches import cut_into_words, cut_texts, offsets_of, per_text, text_slices
+from tillmart.llm.batches import cut_into_words, offsets_of, per_text, text_slices, uncut
 from tillmart.llm.documents import utf8
 from tillmart.llm.rank_queue import RankQueue
 
@@ -65,8 +65,7 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text. A pre-token that is a token itself is taken whole."""
-        by_word = self._splitter.pattern == SPLIT_PATTERN
-        words, indices, offsets = cut_into_words(texts) if by_word else cut_texts(texts, lambda text: [text])
+        words, indices, offsets = cut_into_words(texts) if self._splitter.pattern == SPLIT_PATTERN else uncut(texts)
         pre_tokens, ends = [], [0]
         for found in map(self._splitter.findall, words.to_numpy(zero_copy_only=False)):
             pre_tokens += found

@@ -19,14 +19,12 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.llm.batches import cut_texts, offsets_of, per_text
+from tillmart.llm.batches import cut_into_words, offsets_of, per_text, uncut
 from tillmart.llm.documents import or_empty, utf8
 from tillmart.operators.joins import lookup
 from tillmart.scratch import materialize
 from tillmart.sources.files import list_folder, literal_path
 
-# Byte-level tokenizers never let a token run from a visible character into the space or line break after it.
-_WORD_END = re.compile(r"(?=[ \n])(?<=\S)")
 _TEXTS_PER_CALL = 500
 
 
@@ -90,12 +88,12 @@ def _tokenizers_count(content: bytes) -> Callable[[list[bytes]], np.ndarray]:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cut = _WORD_END.split if _counts_add_up_by_word(tokenizer) else lambda text: [text]
+    cut = cut_into_words if _counts_add_up_by_word(tokenizer) else uncut
 
     def count(texts: list[bytes]) -> np.ndarray:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        distinct, indices, offsets = cut_texts(texts, cut)
+        distinct, indices, offsets = cut(texts)
         lengths = np.zeros(len(distinct), np.int64)
         for start in range(0, len(distinct), _TEXTS_PER_CALL):
             part = slice(start, start + _TEXTS_PER_CALL)
