@@ -143,9 +143,10 @@ def _url_key() -> Column:
 def _characters(urls: DataFrame, max_order: int, *kept: str) -> DataFrame:
     """A row for each character of each distinct URL and for its end, in which ``history`` is it and those before it.
 
-    A URL is few bytes but much work, so the partitions are fixed rather than merged by their size.
+    A URL is few bytes but much work, so the partitions are fixed rather than merged by their size. They go by a hash,
+    since Spark would take a repartition by the URL itself for already done.
     """
-    spread = urls.select("url", *kept).distinct().repartition(shuffle_partitions(urls), "url")
+    spread = urls.select("url", *kept).distinct().repartition(shuffle_partitions(urls), F.xxhash64("url"))
     padded = F.split(F.concat(F.lit(_START * max_order), ascii_lower(or_empty("url")), F.lit(_END)), "")
     return (
         spread.select(*kept, _url_key().alias("url_key"), padded.alias("padded"))
