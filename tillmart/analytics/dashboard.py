@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.analytics import campaigns, revenue
-from tillmart.frames import stack
+from tillmart.analytics.slicers import SLICE_NUMBER, Slicers, sales_by_slice, slice_model
+from tillmart.frames import concurrently, stack, together
 from tillmart.functions.measures import total
 from tillmart.model.star import StarModel
 from tillmart.scratch import materialize
@@ -20,7 +23,36 @@ def dashboard_figures(model: StarModel) -> DataFrame:
     The sales are read once, into sums per shopping trip and per product, and the usual reports run on those. So
     all figures describe the same sales, at a fraction of the cost of one pass per report.
     """
-    by_visit, by_product = (model.replacing(fact_sales=sums) for sums in _roll_up(model.sales))
+    return _both_pages(model, _roll_up(model.sales))
+
+
+def figures_by_slice(model: StarModel, slices: Mapping[str, Slicers]) -> DataFrame:
+    """The ``dashboard_figures`` of each named slice under its ``slice_name``, and its number of ``redemptions``.
+
+    Ranks and ratios are within the slice, while the whole business decides which months are over. The sales are
+    summed for all slices in one pass, so no two figures can come from different states of the model.
+    """
+    if not slices:
+        raise ValueError("name at least one slice")
+    spark, names = model.sales.sparkSession, list(slices)
+    sums, dates = together(
+        spark,
+        lambda: _roll_up(sales_by_slice(model, list(slices.values())), SLICE_NUMBER),
+        lambda: materialize(model.tables["dim_date"], "dashboard-dates"),
+    )
+
+    def figures(name: str) -> DataFrame:
+        sliced = slice_model(model.replacing(dim_date=dates), slices[name])
+        pages = _both_pages(sliced, sums.filter(F.col(SLICE_NUMBER) == names.index(name)))
+        redeemed = _figures(sliced.redemptions.groupBy().count(), F.lit(""), redemptions="count")
+        return materialize(stack([pages, redeemed]).select(F.lit(name).alias("slice_name"), "*"), "slice-figures")
+
+    return stack(concurrently(spark, figures, names))
+
+
+def _both_pages(model: StarModel, sums: DataFrame) -> DataFrame:
+    by_visit = model.replacing(fact_sales=sums.filter(F.col("product_id").isNull()))
+    by_product = model.replacing(fact_sales=sums.filter(F.col("product_id").isNotNull()))
     types = campaigns.campaign_type_effectiveness(model)
     overall, month = F.lit(""), F.format_string("%04d-%02d", "year", "month")
     kpis = revenue.sales_kpis(by_visit)
@@ -46,15 +78,13 @@ def dashboard_figures(model: StarModel) -> DataFrame:
     )
 
 
-def _roll_up(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    sums = materialize(
-        sales.groupingSets([_VISIT, ["product_id"]], *_VISIT, "product_id").agg(
-            F.sum("quantity").alias("quantity"),
-            *[total(name).alias(name) for name in ("sales_value", "coupon_disc", "coupon_match_disc")],
-        ),
-        "dashboard-sales",
+def _roll_up(sales: DataFrame, *within: str) -> DataFrame:
+    """The stored sums per shopping trip, which have no product, and per product."""
+    sums = sales.groupingSets([[*_VISIT, *within], ["product_id", *within]], *_VISIT, "product_id", *within).agg(
+        F.sum("quantity").alias("quantity"),
+        *[total(name).alias(name) for name in ("sales_value", "coupon_disc", "coupon_match_disc")],
     )
-    return sums.filter(F.col("product_id").isNull()), sums.filter(F.col("product_id").isNotNull())
+    return materialize(sums, "dashboard-sales", partition_by=within)
 
 
 def _figures(report: DataFrame, label: Column, **measures: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tillmart.analytics import (
     baskets,
     campaigns,
     coupon_matching,
+    dashboard,
     estimates,
     growth,
     households,
@@ -24,6 +25,11 @@ from tillmart.model.catalogue import read_updates
 from tillmart.model.star import StarModel
 
 EXAMPLE_SLICE = {"year": 2013, "brand": "House", "income_band": "Under 100K", "campaign_type": "Personal"}
+EXAMPLE_SLICES = {
+    "year": {"year": 2013},
+    "offer": {"brand": "House", "campaign_type": "Personal"},
+    "niche": {"year": 2012, "department": "GARDEN", "income_band": "100-200K"},
+}
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +209,13 @@ def sliced_dashboard_measures(
     return slicers.headline_measures(slicers.slice_model(StarModel.from_folder(spark, folder), chosen))
 
 
+def sliced_dashboard_pages(
+    spark: SparkSession, folder: str, slices: Mapping[str, slicers.Slicers] = EXAMPLE_SLICES
+) -> DataFrame:
+    """Every figure of the revenue page and the campaign page, for each of several named slices."""
+    return dashboard.figures_by_slice(StarModel.from_folder(spark, folder), slices)
+
+
 def confirmed_redemptions(spark: SparkSession, folder: str) -> DataFrame:
     """The redemptions for which the till shows a coupon discount on a covered product."""
     model = StarModel.from_folder(spark, folder)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,24 +26,28 @@ SLICER_DIMENSIONS = {
     "income_band": GOLD_TABLES["dim_household"],
 }
 
+SLICE_NUMBER = "slice_number"
+
+Slicers = Mapping[str, object]
+
 _CUBE_SLICERS = {"by_month": "month_start", "by_department": "department", "by_band": "income_band"}
 _CELL = [*_CUBE_SLICERS, *_CUBE_SLICERS.values()]
 
 
-def slice_model(model: StarModel, slicers: Mapping[str, object]) -> StarModel:
+def slice_model(model: StarModel, slicers: Slicers) -> StarModel:
     """Restrict facts and bridges to the given value, or list of values, of each dimension attribute.
 
     A slicer acts only on the tables that refer to its dimension, as in a dashboard: a brand leaves redemptions
-    alone. Dimensions stay whole, and every report works on the result.
+    alone. Every report works on the result. Dimensions stay whole but for the campaigns, which reports list even
+    where nothing happened.
     """
-    unknown = sorted(set(slicers) - set(SLICER_DIMENSIONS))
-    if unknown:
-        raise ValueError(f"no dimension has the attribute {', '.join(unknown)}")
-    chosen = {name: list(one) if isinstance(one, (list, tuple, set)) else [one] for name, one in slicers.items()}
+    chosen = _as_lists(slicers)
 
     def sliced(name: str) -> DataFrame:
-        rows, foreign_keys = model.tables[name], GOLD_TABLES[name].foreign_keys
-        applying = [attribute for attribute in slicers if SLICER_DIMENSIONS[attribute].primary_key in foreign_keys]
+        rows = model.tables[name]
+        if name == "dim_campaign":
+            return rows.filter(_fits(chosen, {column: F.col(column) for column in rows.columns}))
+        applying = _applying_to(name, chosen)
         joined = [attribute for attribute in applying if _own_value(rows, attribute) is None]
         # What the rows tell by themselves comes first, so that the search for hot keys reads only the slice.
         for attribute in applying:
@@ -56,6 +62,32 @@ def slice_model(model: StarModel, slicers: Mapping[str, object]) -> StarModel:
     return StarModel(LazyTables(GOLD_TABLES, sliced), model.silver, is_sliced=model.is_sliced or bool(slicers))
 
 
+def sales_by_slice(model: StarModel, slices: Sequence[Slicers]) -> DataFrame:
+    """The lines that ``slice_model`` keeps for each of several slices, under its ``slice_number`` from 0.
+
+    The sales are read once and meet each dimension at most once, however many slices there are.
+    """
+    choices, lines = list(map(_as_lists, slices)), model.sales
+    applying = _applying_to("fact_sales", {attribute for chosen in choices for attribute in chosen})
+    own = {attribute: value for attribute in applying if (value := _own_value(lines, attribute)) is not None}
+    joined = [attribute for attribute in applying if attribute not in own]
+
+    possible = lines.filter(reduce(operator.or_, [_fits(chosen, own) for chosen in choices]))
+    hot = HotKeys(possible, "product_id", "household_key") if model.raw is None else model.hot_sales_keys
+    described = model.describe(possible, *[name for name in joined if name in SEGMENT_ATTRIBUTES], hot=hot)
+    values = own | {attribute: F.col(attribute) for attribute in joined}
+    for dimension in DIMENSIONS:
+        if names := [name for name in joined if name in dimension.columns and name not in SEGMENT_ATTRIBUTES]:
+            # Renamed, because a line has a week of its own beside that of its date.
+            key, renamed = dimension.primary_key, {name: f"{dimension.name}_{name}" for name in names}
+            attributes = model.tables[dimension.name].select(key, *names).withColumnsRenamed(renamed)
+            described = lookup(described, attributes, key, "left", hot)
+            values |= {name: F.col(column) for name, column in renamed.items()}
+
+    numbers = F.array(*[F.when(_fits(chosen, values), number) for number, chosen in enumerate(choices)])
+    return described.select(*lines.columns, F.explode(numbers).alias(SLICE_NUMBER)).dropna(subset=SLICE_NUMBER)
+
+
 def headline_measures(model: StarModel) -> DataFrame:
     """One row with the figures at the top of both dashboard pages, usually asked of a sliced model."""
     return side_by_side(
@@ -122,6 +154,24 @@ def _sums() -> list[Column]:
     return [total("revenue").alias("revenue"), F.sum("units").alias("units")]
 
 
+def _as_lists(slicers: Slicers) -> dict[str, list]:
+    unknown = sorted(set(slicers) - set(SLICER_DIMENSIONS))
+    if unknown:
+        raise ValueError(f"no dimension has the attribute {', '.join(unknown)}")
+    return {name: list(one) if isinstance(one, (list, tuple, set)) else [one] for name, one in slicers.items()}
+
+
+def _applying_to(table: str, attributes: Collection[str]) -> list[str]:
+    foreign_keys = GOLD_TABLES[table].foreign_keys
+    return sorted(attribute for attribute in attributes if SLICER_DIMENSIONS[attribute].primary_key in foreign_keys)
+
+
+def _fits(chosen: Mapping[str, list], values: Mapping[str, Column]) -> Column:
+    """Whether a row passes those slicers whose attributes have a value here."""
+    tests = [values[attribute].isin(allowed) for attribute, allowed in chosen.items() if attribute in values]
+    return reduce(operator.and_, tests, F.lit(True))
+
+
 def _own_value(rows: DataFrame, attribute: str) -> Column | None:
     """A dimension attribute as the rows themselves tell it; None if that takes a join."""
     if attribute == SLICER_DIMENSIONS[attribute].primary_key:

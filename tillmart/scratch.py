@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, as a table in the shared folder, and return that table.
 
     This cuts the lineage, fixes values that differ between evaluations, and tells the planner the true size.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
