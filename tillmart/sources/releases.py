@@ -231,8 +231,18 @@ class Draft(Release):
 def current_release(spark: SparkSession, folder: str) -> Release:
     """What a reader of the folder sees now; it has no tables before the first publication."""
     newest = files.last_name(spark, f"{folder}/{_RELEASES}", "*.json")
-    if newest is None:
-        return Release(spark, folder, 0, {})
-    listing = json.loads(files.read_text(spark, f"{folder}/{_RELEASES}/{newest}"))
+    return Release(spark, folder, 0, {}) if newest is None else _open_release(spark, folder, newest)
+
+
+def numbered_release(spark: SparkSession, folder: str, number: int) -> Release:
+    """What a reader saw after the folder's publication of this number, counted from 1, unless it has been expired."""
+    found = files.last_name(spark, f"{folder}/{_RELEASES}", f"{number:010d}.json")
+    if found is None:
+        raise UnpublishedTableError(f"no release {number} has been published in {folder}")
+    return _open_release(spark, folder, found)
+
+
+def _open_release(spark: SparkSession, folder: str, file_name: str) -> Release:
+    listing = json.loads(files.read_text(spark, f"{folder}/{_RELEASES}/{file_name}"))
     stored = {name: StoredTable(**table) for name, table in listing.items()}
-    return Release(spark, folder, int(newest.removesuffix(".json")), stored)
+    return Release(spark, folder, int(file_name.removesuffix(".json")), stored)
