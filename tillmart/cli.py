@@ -15,9 +15,11 @@ from tillmart.model.cleaning import clean
 from tillmart.model.star import StarModel
 from tillmart.plans import daily_revenue, deliveries, exports, product_updates
 from tillmart.plans.bronze import EmptyExportError, load_bronze
+from tillmart.plans.comparison import compare_models
 from tillmart.plans.gold import build_gold
 from tillmart.plans.layers import (
     BRONZE,
+    GOLD,
     SILVER,
     DayOneConflictError,
     layer_columns,
@@ -26,7 +28,7 @@ from tillmart.plans.layers import (
     register_views,
     warehouse_day_one,
 )
-from tillmart.plans.maintenance import compact
+from tillmart.plans.maintenance import compact, merge_small_files
 from tillmart.plans.refresh import refresh
 from tillmart.plans.silver import UnreadableRowsError, build_silver
 from tillmart.prediction import forecast, holdout, income, lapse, propensity, recommendations, segments, uplift
@@ -36,7 +38,7 @@ from tillmart.schemas import PRODUCTS, REDEMPTIONS, SOURCE_TABLES, TRANSACTIONS
 from tillmart.session import build_session
 from tillmart.sources.csv_exports import MalformedCsvError, MissingExportsError, read_exports
 from tillmart.sources.database import URL_VARIABLE, Database, describe_export, export_model
-from tillmart.sources.releases import ConcurrentPublishError, UnpublishedTableError, current_release
+from tillmart.sources.releases import ConcurrentPublishError, UnpublishedTableError, current_release, numbered_release
 from tillmart.streaming import redemptions, sales
 from tillmart.streaming.batches import read_inbox
 
@@ -235,13 +237,28 @@ def _merge_revenue(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _merge_products(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Merge a Parquet delivery of catalogue updates into a product dimension that starts as gold's."""
-    published = published_model(spark, options.root).products
-    if product_updates.DIMENSION not in current_release(spark, options.target):
-        product_updates.start_dimension(published, options.target)
+    published = _started_dimension(spark, options)
     product_updates.merge_updates(clean(spark.read.parquet(options.delivery), PRODUCTS), options.target)
     return {"products": product_updates.changes_since(spark, options.target, published)}
 
 
+def _merge_product_files(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Merge newly delivered product files into a product dimension that starts as gold's."""
+    published = _started_dimension(spark, options)
+    release = product_updates.merge_landing_folder(spark, options.landing, options.target)
+    return {
+        "products": product_updates.changes_since(spark, options.target, published),
+        "refused_files": product_updates.refused_files(release),
+    }
+
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Publish the rows that gold gained, lost and changed since an earlier release, by default the one before."""
+    new = read_layer(spark, options.root, GOLD)
+    old = numbered_release(spark, new.folder, new.number - 1 if options.since is None else options.since)
+    return {"diff": compare_models(old, new, options.target)}
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Keep a table current from the Parquet files that arrive in <inbox>/<raw table>/."""
 
@@ -271,6 +288,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Merge the many small pieces that streams and incremental loads leave in a folder."""
+    if options.file_mb is not None:
+        merge_small_files(spark, options.target, options.file_mb << 20)
     compact(spark, options.target)
     return {}
 
@@ -282,6 +301,14 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {}
 
 
+def _started_dimension(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Gold's products, which the target's dimension starts from unless it exists."""
+    published = published_model(spark, options.root).products
+    if product_updates.DIMENSION not in current_release(spark, options.target):
+        product_updates.start_dimension(published, options.target)
+    return published
+
+
 def _sliced_model(spark: SparkSession, options: argparse.Namespace) -> StarModel:
     chosen: dict[str, list[str]] = {}
     for attribute, value in options.slice:
@@ -301,6 +328,7 @@ def _parser() -> argparse.ArgumentParser:
         "--exports": {"required": True, "help": "the folder of CSV exports"},
         "--root": {"required": True, "help": "the warehouse: the folder that holds the layers"},
         "--target": {"required": True, "help": "the folder that the job publishes in"},
+        "--landing": {"required": True, "help": "the folder in which the files are delivered"},
         "--run-date": {"type": date.fromisoformat, "default": today(), "help": "the date stamped on the rows"},
         "--day-one": {"type": date.fromisoformat, "help": "the date of day number 1, unless it is stored already"},
         "--covers-deliveries-until": {
@@ -344,8 +372,9 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--cutoff", type=date.fromisoformat, default=today(), help="the first day of the future")
     scoring.add_argument("--train", action="store_true", help="train the model on the finished campaigns first")
 
-    appending = command(_append_files, "--root", "--run-date", "--day-one")
-    appending.add_argument("--landing", required=True, help="the folder in which the files are delivered")
+    command(_diff, "--root", "--target").add_argument("--since", type=int, help="the number of a release of gold")
+    command(_append_files, "--root", "--landing", "--run-date", "--day-one")
+    command(_merge_product_files, "--root", "--landing", "--target")
 
     for merging in (_merge_revenue, "--target", "--day-one"), (_merge_products, "--root", "--target"):
         command(*merging).add_argument("delivery", help="a Parquet file or folder")
@@ -355,6 +384,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder in which raw files arrive")
     stream.add_argument("--every", help="keep running with a batch this often, such as '5 minutes'")
 
-    command(_compact, "--target")
+    compacting = command(_compact, "--target")
+    compacting.add_argument("--file-mb", type=int, help="also merge small files of dated tables up to this size")
     command(_unused, "--target")
     return parser

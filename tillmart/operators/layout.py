@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.frames import small_frame
 from tillmart.functions.dates import DAY_ONE, month_start
 
 # The partition column of tables arranged by date: the first day of the row's month.
@@ -32,6 +34,35 @@ def arrange_by_date(rows: DataFrame, date_column: str = "date_key") -> DataFrame
     return with_month(rows.repartitionByRange(*order), date_column).sortWithinPartitions(MONTH_PARTITION, date_column)
 
 
+def arrange_in_files(rows: DataFrame, files_per_month: Mapping[date, int], date_column: str = "date_key") -> DataFrame:
+    """Prepare rows that are arranged by date to be written anew, each month as a given number of even files.
+
+    A month's rows are lined up by date and cut into equal parts, so a busy day spreads over several files. A hash of
+    the row places it within its day.
+    """
+    starts = accumulate(files_per_month.values(), initial=0)
+    months = small_frame(
+        rows.sparkSession,
+        [(month, count, start) for (month, count), start in zip(files_per_month.items(), starts, strict=False)],
+        f"{MONTH_PARTITION} date, files int, first_file int",
+    )
+    of_month = Window.partitionBy(MONTH_PARTITION)
+    earlier = (F.sum("count").over(of_month.orderBy(date_column)) - F.col("count")).alias("earlier")
+    day = F.struct("count", earlier, F.sum("count").over(of_month).alias("of_month"), "files", "first_file")
+    days = rows.groupBy(MONTH_PARTITION, date_column).count().join(months, MONTH_PARTITION)
+
+    place = F.col("_day.earlier") + F.pmod(F.xxhash64(*rows.columns), "_day.count")
+    file = F.col("_day.first_file") + F.floor(place * F.col("_day.files") / F.col("_day.of_month"))
+    # The calendar bounds the broadcast, which has one row per date.
+    return (
+        rows.join(F.broadcast(days.select(date_column, day.alias("_day"))), date_column, "left")
+        .select(*rows.columns, F.coalesce(file, F.lit(0)).cast("int").alias("_file"))
+        .repartitionById(sum(files_per_month.values()), "_file")
+        .drop("_file")
+        .sortWithinPartitions(MONTH_PARTITION, date_column)
+    )
+
+
 def between_dates(rows: DataFrame, first: date, last: date, date_column: str = "date_key") -> DataFrame:
     """The rows from the first to the last date. Of a table arranged by date, other months are never opened."""
     if MONTH_PARTITION in rows.columns:

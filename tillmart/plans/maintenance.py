@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
+import math
+from collections import Counter, defaultdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmart.operators.layout import MONTH_PARTITION, arrange_by_date
+from tillmart.frames import stack
+from tillmart.functions.dates import month_label
+from tillmart.functions.measures import count_or_zero, total
+from tillmart.operators.layout import MONTH_PARTITION, arrange_by_date, arrange_in_files
+from tillmart.sources.files import Usage, usage
 from tillmart.sources.releases import Draft, partition_of, write_of
 
 log = logging.getLogger(__name__)
 
+FILE_BYTES = 128 << 20
+
 
 def compact(spark: SparkSession, folder: str, max_pieces: int = 8) -> list[str]:
     """Merge the appended pieces of each partition that has more than ``max_pieces``; return the tables changed.
@@ -28,6 +37,86 @@ def compact(spark: SparkSession, folder: str, max_pieces: int = 8) -> list[str]:
     return compacted
 
 
+def merge_small_files(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> list[str]:
+    """Rewrite the small files of tables arranged by date as fewer of about ``file_bytes``; return the tables changed.
+
+    What one write left in a month is small if its files average under half that size. Other files stay where they
+    are, and so does a month that would not end with fewer. No row or id changes, readers see the old files until all
+    new ones are published, and running it again rewrites nothing.
+    """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be positive")
+    draft = Draft(spark, folder)
+    by_date = [name for name, table in draft.stored.items() if table.partition_by == MONTH_PARTITION]
+    merged = [name for name in by_date if _merge_small_files(draft, name, file_bytes)]
+    draft.publish()
+    log.info("merged the small files of %d tables in %s", len(merged), folder)
+    return merged
+
+
+def verify_compaction(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month of a stored sales fact: its lines, ids and revenue now, the lines kept as they were, and its files."""
+    sides = stack(
+        rows.withColumns({"is_after": F.lit(is_after), "file": F.input_file_name()})
+        for rows, is_after in ((before, False), (after, True))
+    )
+    is_after, copies = F.col("is_after"), F.col("copies")
+    files = (
+        sides.select(MONTH_PARTITION, "is_after", "file")
+        .distinct()
+        .groupBy(MONTH_PARTITION)
+        .agg(F.count_if(~is_after).alias("files_before"), F.count_if(is_after).alias("files_after"))
+    )
+    # One shuffle by id serves both to match the rows and to count distinct ids.
+    lines = (
+        sides.drop("file")
+        .repartition("sale_id")
+        .groupBy(*after.columns)
+        .agg(F.count_if(is_after).alias("copies"), F.bool_or(~is_after).alias("was_stored"))
+        .filter(copies > 0)
+        .groupBy(MONTH_PARTITION)
+        .agg(
+            F.sum(copies).alias("lines"),
+            F.count_distinct("sale_id").alias("sale_ids"),
+            total(copies * F.col("sales_value")).alias("revenue"),
+            F.sum(F.when(F.col("was_stored"), copies)).alias("kept_lines"),
+        )
+    )
+    return (
+        lines.join(files, MONTH_PARTITION, "right")
+        .withColumns({name: count_or_zero(name) for name in ("lines", "sale_ids", "kept_lines")})
+        .withColumn(MONTH_PARTITION, month_label(MONTH_PARTITION))
+        .withColumnRenamed(MONTH_PARTITION, "sale_month")
+    )
+
+
+def _merge_small_files(draft: Draft, name: str, file_bytes: int) -> bool:
+    # Merged rows compress better, so a result can look small again. Alone, it is redone only for a larger size.
+    is_sized = file_bytes <= draft.notes(name).get("file_bytes", 0)
+    settled = set(draft.stored[name].compactions) if is_sized else set()
+    chosen, files_per_month = [], {}
+    for month, pieces in _small_pieces(draft, name, file_bytes).items():
+        needed = math.ceil(sum(used.size for used in pieces.values()) / file_bytes)
+        is_settled = len(pieces) == 1 and settled.issuperset(map(write_of, pieces))
+        if needed < sum(used.files for used in pieces.values()) and not is_settled:
+            chosen += pieces
+            files_per_month[month] = needed
+    if chosen:
+        draft.rewrite(name, chosen, lambda rows: arrange_in_files(rows, files_per_month))
+        draft.note(name, file_bytes=file_bytes)
+    return bool(chosen)
+
+
+def _small_pieces(draft: Draft, name: str, file_bytes: int) -> dict[date, dict[str, Usage]]:
+    """Per month, the folders whose files average under half a size."""
+    small: dict[date, dict[str, Usage]] = defaultdict(dict)
+    for piece in draft.stored[name].folders:
+        used = usage(draft.spark, f"{draft.folder}/{name}/{piece}")
+        if 2 * used.size < used.files * file_bytes:
+            small[date.fromisoformat(partition_of(piece).removeprefix(f"{MONTH_PARTITION}="))][piece] = used
+    return small
+
+
 def _compact_table(draft: Draft, name: str, max_pieces: int) -> bool:
     table = draft.stored[name]
     settled = set() if table.key else {*map(write_of, table.folders[:1]), *table.compactions}

@@ -17,13 +17,14 @@ from tillmart.model.catalogue import read_updates
 from tillmart.model.cleaning import clean
 from tillmart.model.star import StarModel
 from tillmart.operators.layout import MONTH_PARTITION, split_by_date
-from tillmart.plans import daily_revenue, deliveries, exports, product_updates
+from tillmart.plans import daily_revenue, deliveries, exports, maintenance, product_updates
 from tillmart.plans.gold import build_gold, rebuild_strictly
 from tillmart.plans.layers import published_model
 from tillmart.plans.silver import build_silver
 from tillmart.schemas import RECEIVED_ON, TRANSACTIONS
 from tillmart.scratch import output_folder, scratch_folder
 from tillmart.sources.database import Database, describe_export, export_model
+from tillmart.sources.releases import current_release
 from tillmart.sources.tables import read_sources, read_table
 
 
@@ -120,7 +121,28 @@ def product_catalog_upsert(spark: SparkSession, folder: str, batches: int = 2) -
     product_updates.start_dimension(original, target)
     for updates in split_by_date(read_updates(spark, folder), "changed_on", batches).values():
         product_updates.merge_updates(updates, target)
-    return product_updates.changes_since(spark, target, original)
+    return product_updates.changes_since(spark, target, original).drop("file_id")
+
+
+def landing_catalog_load(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Store the updated catalogue, merge the delivered product files into it in several runs, and show their effect."""
+    target = output_folder(spark, "products")
+    product_updates.start_dimension(StarModel.from_folder(spark, folder).products, target)
+    starting = product_updates.merge_updates(read_updates(spark, folder), target)[product_updates.DIMENSION]
+    for files in split_by_date(read_table(spark, folder, "landing_files"), RECEIVED_ON, runs).values():
+        product_updates.merge_files(files, target)
+    return product_updates.changes_since(spark, target, starting)
+
+
+def sales_fact_compaction(
+    spark: SparkSession, folder: str, batches: int = 4, file_bytes: int = maintenance.FILE_BYTES
+) -> DataFrame:
+    """Append the till rows to a sales fact in order of arrival, merge its small files, and verify it month by month."""
+    target = output_folder(spark, "sales")
+    for period, rows in split_by_date(read_table(spark, folder, TRANSACTIONS.name), RECEIVED_ON, batches).items():
+        before = deliveries.append_till_rows(rows, target, period)
+    maintenance.merge_small_files(spark, target, file_bytes)
+    return maintenance.verify_compaction(before[deliveries.SALES], current_release(spark, target)[deliveries.SALES])
 
 
 def _build_silver(spark: SparkSession, folder: str, root: str) -> DataFrame:

@@ -17,6 +17,20 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class Usage(NamedTuple):
+    """How many files there are, and their size together."""
+
+    files: int
+    size: int
+
+
+def usage(spark: SparkSession, folder: str) -> Usage:
+    """The number of files below a folder and their bytes."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
 def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
     """The entries directly in a folder that match a glob pattern, by name; none if the folder is missing."""
     return [Entry(status.getPath().getName(), status.isDirectory()) for status in _matches(spark, folder, pattern)]
