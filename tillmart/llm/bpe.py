@@ -8,6 +8,7 @@ times, so one pre-token of a megabyte costs no more than many short ones.
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
@@ -27,11 +28,25 @@ from tillmart.llm.rank_queue import RankQueue
 # The pre-tokens of GPT-2: English contractions, runs of letters, digits or marks after one space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16. The ``regex`` package knows them, but tiktoken doesn't.
+_ADDED_AFTER_UNICODE_16 = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 
 class Vocabulary:
     """Tokens by rank, which is both their id and the order in which they merge. There are no special tokens.
 
-    The pattern's classes, such as letters, follow the Unicode version of the ``regex`` package.
+    The pattern's letters and digits are those of Unicode 16, as in tiktoken.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -67,7 +82,9 @@ class Vocabulary:
         """The ids of each UTF-8 text. A pre-token that is a token itself is taken whole."""
         words, indices, offsets = cut_into_words(texts) if self._splitter.pattern == SPLIT_PATTERN else uncut(texts)
         pre_tokens, ends = [], [0]
-        for found in map(self._splitter.findall, words.to_numpy(zero_copy_only=False)):
+        has_newer = pc.any(pc.match_substring_regex(words, _ADDED_AFTER_UNICODE_16)).as_py()
+        split = self._split_as_unicode_16 if has_newer else self._splitter.findall
+        for found in map(split, words.to_numpy(zero_copy_only=False)):
             pre_tokens += found
             ends.append(len(pre_tokens))
         coded = pa.array(pre_tokens, pa.binary()).dictionary_encode()
@@ -82,6 +99,10 @@ class Vocabulary:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
+    def _split_as_unicode_16(self, text: str) -> list[str]:
+        masked = re.sub(_ADDED_AFTER_UNICODE_16, _NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self._splitter.finditer(masked)]
+
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A text's token ids as an array of int; none for a null or empty text."""
