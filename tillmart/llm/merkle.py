@@ -2,13 +2,16 @@
 
 The leaves are a text's paragraphs, which line breaks part. A section ends at a blank line, and also after about every
 eighth paragraph. That paragraph is chosen by its own digest, so an insertion leaves the other sections as they were.
+A leaf also carries short digests of its sentences, which narrow down an edit once the paragraph is known to differ.
 Trees hold no text, and can be stored and compared with later versions without it.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from hashlib import sha256
+from struct import iter_unpack, pack
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,19 +19,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
+from xxhash import xxh3_64_intdigest
 
 from tillmart.llm.batches import per_text
 
 PARAGRAPHS_PER_SECTION = 8
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_PARAGRAPHS = "array<struct<digest: binary, start: bigint, end: bigint>>"
+_PARAGRAPHS = "array<struct<digest: binary, start: bigint, end: bigint, sentences: binary>>"
 TREE_TYPE = f"struct<root: string, sections: array<struct<digest: binary, paragraphs: {_PARAGRAPHS}>>>"
 COMPARISON_TYPE = f"struct<equal: boolean, likeness: double, removed: {_SPANS}, added: {_SPANS}>"
 
 # Each level hashes under its own first byte, so that no text can pass for a branch.
 _LEAF, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
 
+_SPACE_AFTER_SENTENCE = re.compile(rb" (?<=[.!?] )")
+# A sentence is stored as its 64-bit digest and its number of code points.
+_SENTENCE = "<QI"
+
 
 class _Comparison(NamedTuple):
     equal: bool
@@ -49,10 +57,10 @@ def merkle_tree(text: Column | str) -> Column:
 def compare_trees(old: Column | str, new: Column | str) -> Column:
     """How two trees differ, as ``COMPARISON_TYPE``; null if either is null.
 
-    ``removed`` has the spans of the old text whose paragraphs the new one lacks, and ``added`` the reverse. Equal
-    sections are never opened. ``likeness`` is the share of both texts that lies outside those spans, from 0 to 1.
-    A repeated paragraph matches as often as both have it, earliest first. One that only moved still matches, so
-    only ``equal`` tells a reordered text from the original.
+    ``removed`` has the spans of the old text whose sentences the new one lacks, and ``added`` the reverse. Equal
+    sections and paragraphs are never opened. ``likeness`` is the share of both texts that lies outside those spans,
+    from 0 to 1. A repeated paragraph or sentence matches as often as both have it, earliest first. One that only
+    moved still matches, so only ``equal`` tells a reordered text from the original.
     """
     spark_type = DataType.fromDDL(COMPARISON_TYPE)
     arrow_type = to_arrow_type(spark_type)
@@ -68,7 +76,7 @@ def _tree(text: bytes) -> tuple:
     lines = text.split(b"\n")
     for number, line in enumerate(lines, 1):
         digest, end = sha256(_LEAF + line).digest(), start + len(line.decode(errors="replace"))
-        paragraphs.append((digest, start, end))
+        paragraphs.append((digest, start, end, _packed_sentences(line)))
         start = end + 1
         if number == len(lines) or not line.strip() or digest[0] % PARAGRAPHS_PER_SECTION == 0:
             sections.append((_branch_digest(_SECTION, paragraphs), paragraphs))
@@ -76,6 +84,11 @@ def _tree(text: bytes) -> tuple:
     return _branch_digest(_ROOT, sections).hex(), sections
 
 
+def _packed_sentences(paragraph: bytes) -> bytes:
+    sentences = _SPACE_AFTER_SENTENCE.split(paragraph)
+    return b"".join([pack(_SENTENCE, xxh3_64_intdigest(one), len(one.decode(errors="replace"))) for one in sentences])
+
+
 def _branch_digest(level: bytes, children: list[tuple]) -> bytes:
     return sha256(level + b"".join(child[0] for child in children)).digest()
 
@@ -87,8 +100,9 @@ def _compare(old: dict | None, new: dict | None) -> _Comparison | None:
         return _Comparison(True, 1.0, [], [])
     old_leaves = _leaves(_unmatched(old["sections"], new["sections"]))
     new_leaves = _leaves(_unmatched(new["sections"], old["sections"]))
-    removed, added = _spans(_unmatched(old_leaves, new_leaves)), _spans(_unmatched(new_leaves, old_leaves))
-    # A paragraph weighs its line break too, so that blank lines and empty texts have a weight.
+    before, after = _sentences(_unmatched(old_leaves, new_leaves)), _sentences(_unmatched(new_leaves, old_leaves))
+    removed, added = _spans(_unmatched(before, after)), _spans(_unmatched(after, before))
+    # A sentence weighs the space or line break after it too, so that blank lines and empty texts have a weight.
     changed = sum(end - start + 1 for start, end in removed + added)
     whole = sum(tree["sections"][-1]["paragraphs"][-1]["end"] + 1 for tree in (old, new))
     return _Comparison(False, 1 - changed / whole, removed, added)
@@ -108,10 +122,20 @@ def _leaves(sections: list[dict]) -> list[dict]:
     return [paragraph for section in sections for paragraph in section["paragraphs"]]
 
 
-def _spans(paragraphs: list[dict]) -> list[tuple[int, int]]:
-    """The paragraphs' spans, with neighbours merged."""
-    spans: list[tuple[int, int]] = []
+def _sentences(paragraphs: list[dict]) -> list[dict]:
+    sentences = []
     for paragraph in paragraphs:
-        continues = spans and spans[-1][1] + 1 == paragraph["start"]
-        spans.append((spans.pop()[0] if continues else paragraph["start"], paragraph["end"]))
+        start = paragraph["start"]
+        for digest, length in iter_unpack(_SENTENCE, paragraph["sentences"]):
+            sentences.append({"digest": digest, "start": start, "end": start + length})
+            start += length + 1
+    return sentences
+
+
+def _spans(sentences: list[dict]) -> list[tuple[int, int]]:
+    """The sentences' spans, with neighbours merged."""
+    spans: list[tuple[int, int]] = []
+    for sentence in sentences:
+        continues = spans and spans[-1][1] + 1 == sentence["start"]
+        spans.append((spans.pop()[0] if continues else sentence["start"], sentence["end"]))
     return spans
