@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import islice
 from struct import iter_unpack, pack
 from typing import NamedTuple
 
@@ -36,6 +37,7 @@ _LEAF, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
 _SPACE_AFTER_SENTENCE = re.compile(rb" (?<=[.!?] )")
 # A sentence is stored as its 64-bit digest and its number of code points.
 _SENTENCE = "<QI"
+_TREES_PER_STEP = 64
 
 
 class _Comparison(NamedTuple):
@@ -66,7 +68,11 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     arrow_type = to_arrow_type(spark_type)
 
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        return pa.array([_compare(a.as_py(), b.as_py()) for a, b in zip(olds, news, strict=True)], arrow_type)
+        results = []
+        for start in range(0, len(olds), _TREES_PER_STEP):
+            part = slice(start, start + _TREES_PER_STEP)
+            results += map(_compare, _as_python(olds[part]), _as_python(news[part]))
+        return pa.array(results, arrow_type)
 
     return F.arrow_udf(compare, spark_type)(old, new)
 
@@ -93,6 +99,18 @@ def _branch_digest(level: bytes, children: list[tuple]) -> bytes:
     return sha256(level + b"".join(child[0] for child in children)).digest()
 
 
+def _as_python(values: pa.Array) -> list:
+    """Nested values, converted a column at a time, which is several times faster than Arrow's way, value by value."""
+    if pa.types.is_struct(values.type):
+        names = values.type.names
+        rows = [dict(zip(names, row, strict=True)) for row in zip(*map(_as_python, values.flatten()), strict=True)]
+        return [row if valid else None for row, valid in zip(rows, _as_python(values.is_valid()), strict=True)]
+    if pa.types.is_list(values.type):
+        items = iter(_as_python(values.flatten()))
+        return [list(islice(items, length)) for length in _as_python(values.value_lengths().fill_null(0))]
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _compare(old: dict | None, new: dict | None) -> _Comparison | None:
     if old is None or new is None:
         return None
@@ -100,8 +118,8 @@ def _compare(old: dict | None, new: dict | None) -> _Comparison | None:
         return _Comparison(True, 1.0, [], [])
     old_leaves = _leaves(_unmatched(old["sections"], new["sections"]))
     new_leaves = _leaves(_unmatched(new["sections"], old["sections"]))
-    before, after = _sentences(_unmatched(old_leaves, new_leaves)), _sentences(_unmatched(new_leaves, old_leaves))
-    removed, added = _spans(_unmatched(before, after)), _spans(_unmatched(after, before))
+    before, after = _unmatched(old_leaves, new_leaves), _unmatched(new_leaves, old_leaves)
+    removed, added = _unmatched_spans(before, after), _unmatched_spans(after, before)
     # A sentence weighs the space or line break after it too, so that blank lines and empty texts have a weight.
     changed = sum(end - start + 1 for start, end in removed + added)
     whole = sum(tree["sections"][-1]["paragraphs"][-1]["end"] + 1 for tree in (old, new))
@@ -109,11 +127,12 @@ def _compare(old: dict | None, new: dict | None) -> _Comparison | None:
 
 
 def _unmatched(nodes: list[dict], others: list[dict]) -> list[dict]:
-    available = Counter(node["digest"] for node in others)
+    available = Counter([node["digest"] for node in others])
     left_over = []
     for node in nodes:
-        available[node["digest"]] -= 1
-        if available[node["digest"]] < 0:
+        if available.get(node["digest"]):
+            available[node["digest"]] -= 1
+        else:
             left_over.append(node)
     return left_over
 
@@ -122,20 +141,19 @@ def _leaves(sections: list[dict]) -> list[dict]:
     return [paragraph for section in sections for paragraph in section["paragraphs"]]
 
 
-def _sentences(paragraphs: list[dict]) -> list[dict]:
-    sentences = []
+def _unmatched_spans(paragraphs: list[dict], others: list[dict]) -> list[tuple[int, int]]:
+    """The spans of the sentences that the other paragraphs lack, with neighbours merged."""
+    available = Counter(iter_unpack(_SENTENCE, b"".join([other["sentences"] for other in others])))
+    spans: list[tuple[int, int]] = []
     for paragraph in paragraphs:
         start = paragraph["start"]
-        for digest, length in iter_unpack(_SENTENCE, paragraph["sentences"]):
-            sentences.append({"digest": digest, "start": start, "end": start + length})
-            start += length + 1
-    return sentences
-
-
-def _spans(sentences: list[dict]) -> list[tuple[int, int]]:
-    """The sentences' spans, with neighbours merged."""
-    spans: list[tuple[int, int]] = []
-    for sentence in sentences:
-        continues = spans and spans[-1][1] + 1 == sentence["start"]
-        spans.append((spans.pop()[0] if continues else sentence["start"], sentence["end"]))
+        for sentence in iter_unpack(_SENTENCE, paragraph["sentences"]):
+            end = start + sentence[1]
+            if available.get(sentence):
+                available[sentence] -= 1
+            elif spans and spans[-1][1] + 1 == start:
+                spans[-1] = spans[-1][0], end
+            else:
+                spans.append((start, end))
+            start = end + 1
     return spans
