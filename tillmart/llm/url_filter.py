@@ -1,7 +1,7 @@
 """Filtering URLs by rules, and where no rule fits, by how they are spelt. Everything is a DataFrame operation.
 
 Two character models are counted, one from accepted and one from rejected URLs. They are variable-order Markov models:
-a context is followed only as deep as it is common, and Witten-Bell smoothing passes the rest of its weight to the next
+a context is followed only as deep as it recurs, and Witten-Bell smoothing passes the rest of its weight to the next
 shorter one. A URL's score is the difference of its log-likelihoods per character, which a logistic curve fitted on
 held-out URLs turns into a probability.
 """
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import shuffle_partitions
 from tillmart.llm.documents import ascii_lower, or_empty, url_host, url_path, utf8
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import HotKeys, lookup
 from tillmart.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 MAX_ORDER = 4
+MIN_GRAM_COUNT = 2
 GRAMS_PER_ORDER = 200_000
 CALIBRATION_FOLDS = 5
 
@@ -46,7 +47,8 @@ class UrlModel:
     """The two character models, as tables with a column per class, and the calibration of their difference.
 
     A character's probability is the ``share`` of the gram that it ends, plus the ``escape`` of that gram's context
-    times its probability after the next shorter context.
+    times its probability after the next shorter context. The tables of the ``small_orders`` are known to fit a
+    broadcast.
     """
 
     grams: DataFrame
@@ -54,24 +56,38 @@ class UrlModel:
     max_order: int
     slope: float = 1.0
     intercept: float = 0.0
+    small_orders: frozenset[int] = frozenset()
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Per distinct ``url``: its ``url_key``, its ``score``, and ``p_allow`` if both classes are equally likely."""
         characters = _characters(urls, self.max_order)
+        # Only distinct histories meet the tables of every order, so the characters are joined once at any model size.
+        ratios = materialize(self._log_ratios(characters.select("history").distinct()), "history-ratios")
+        scores = lookup(characters, ratios, "history").groupBy("url_key").agg(F.avg("ratio").alias("score"))
+        return scores.withColumn("p_allow", 1 / (1 + F.exp(-(self.slope * F.col("score") + self.intercept))))
+
+    def _log_ratios(self, histories: DataFrame) -> DataFrame:
+        """Per ``history``: the log of the ``ratio`` of its last character's probabilities in the two models."""
+        orders, keys = range(self.max_order + 1), {}
+        for order in orders:
+            keys[f"gram{order}"], keys[f"context{order}"] = _gram_and_context(F.lit(order), self.max_order)
+        rows = histories.withColumns(keys)
+        hot = HotKeys(rows, *keys)
         likelihoods = dict.fromkeys(_CLASSES, F.lit(_UNSEEN_CHARACTER))
-        for order in range(self.max_order + 1):
-            gram, context = _gram_and_context(F.lit(order), self.max_order)
-            # Neither table has more rows per order than fit_url_model's grams_per_order.
-            shares = F.broadcast(self.grams.filter(F.length("gram") == order + 1)).alias(f"share{order}")
-            escapes = F.broadcast(self.contexts.filter(F.length("context") == order)).alias(f"escape{order}")
-            characters = characters.join(shares, gram == F.col(f"share{order}.gram"), "left")
-            characters = characters.join(escapes, context == F.col(f"escape{order}.context"), "left")
+        for order in orders:
+            shares = self.grams.filter(F.length("gram") == order + 1)
+            escapes = self.contexts.filter(F.length("context") == order)
+            for kind, table in (("gram", shares), ("context", escapes)):
+                key = f"{kind}{order}"
+                side = table.select(F.col(kind).alias(key), *[F.col(name).alias(f"{key}_{name}") for name in _CLASSES])
+                if order in self.small_orders:
+                    rows = rows.join(F.broadcast(side), key, "left")
+                else:
+                    rows = lookup(rows, side, key, "left", hot)
             for name, shorter in likelihoods.items():
-                share, escape = F.col(f"share{order}.{name}"), F.col(f"escape{order}.{name}")
+                share, escape = F.col(f"gram{order}_{name}"), F.col(f"context{order}_{name}")
                 likelihoods[name] = F.coalesce(share, F.lit(0.0)) + F.coalesce(escape, F.lit(1.0)) * shorter
-        ratio = F.log(likelihoods["accepted"] / likelihoods["rejected"])
-        scores = characters.groupBy("url_key").agg(F.avg(ratio).alias("score"))
-        return scores.withColumn("p_allow", 1 / (1 + F.exp(-(self.slope * F.col("score") + self.intercept))))
+        return rows.select("history", F.log(likelihoods["accepted"] / likelihoods["rejected"]).alias("ratio"))
 
 
 def judge_urls(
@@ -101,17 +117,20 @@ def judge_urls(
 def fit_url_model(examples: DataFrame, max_order: int = MAX_ORDER, grams_per_order: int = GRAMS_PER_ORDER) -> UrlModel:
     """Fit a model to all rows of ``url`` and ``is_accepted``: four in five distinct URLs count, the others calibrate.
 
-    A gram is kept if it occurs twice and makes up one ``grams_per_order``-th of its order, which bounds the model
-    whatever the input. Repeated rows count once and null labels not at all. Unless both classes have examples, there
-    is nothing to tell apart and every ``p_allow`` is one half.
+    Every gram that occurs twice is kept, at any input size. An order of up to ``grams_per_order`` grams is broadcast
+    and a larger one is joined whole, with the same scores. Repeated rows count once and null labels not at all. Unless
+    both classes have examples, there is nothing to tell apart and every ``p_allow`` is one half.
     """
     held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
     labelled = examples.select(or_empty("url").alias("url"), "is_accepted").dropna().distinct()
     labelled = materialize(labelled, "labelled-urls")
     training = labelled.filter(~held_out)
-    characters, classes = training.agg(F.sum(F.length("url") + 1), F.size(F.collect_set("is_accepted"))).first()
-    min_count = max(2, math.ceil((characters or 0) / grams_per_order))
-    model = UrlModel(*_smoothed(_gram_counts(training, max_order), min_count), max_order)
+    (classes,) = training.agg(F.size(F.collect_set("is_accepted"))).first()
+    grams, contexts = _smoothed(_gram_counts(training, max_order))
+    # Every context has a gram, so an order's number of grams bounds both of its tables.
+    sizes = grams.groupBy(F.length("gram") - 1).count().collect()
+    small_orders = frozenset(order for order, size in sizes if size <= grams_per_order)
+    model = UrlModel(grams, contexts, max_order, small_orders=small_orders)
     if classes < len(_CLASSES):
         return replace(model, slope=0.0)
 
@@ -173,13 +192,13 @@ def _gram_counts(training: DataFrame, max_order: int) -> DataFrame:
     return materialize(counts, "gram-counts")
 
 
-def _smoothed(counts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+def _smoothed(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The shares of the common grams, and the escapes of their contexts, which add up to one.
 
     By Witten-Bell, a context weighs its count plus its number of distinct followers. All that the common grams leave
     of this weight escapes.
     """
-    common = F.col("accepted") + F.col("rejected") >= min_count
+    common = F.col("accepted") + F.col("rejected") >= MIN_GRAM_COUNT
     weights = (
         counts.groupBy("context")
         .agg(
@@ -191,7 +210,7 @@ def _smoothed(counts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     weights = materialize(weights, "context-weights")
     shares = [F.try_divide(name, f"{name}_weight").alias(name) for name in _CLASSES]
     escapes = [(1 - F.try_divide(f"{name}_common", f"{name}_weight")).alias(name) for name in _CLASSES]
-    grams = counts.filter(common).join(F.broadcast(weights), "context").select("gram", *shares)
+    grams = lookup(counts.filter(common), weights, "context").select("gram", *shares)
     return materialize(grams, "gram-shares"), weights.select("context", *escapes)
 
 
