@@ -53,6 +53,18 @@ def test_the_template_takes_away_what_only_repetition_reveals(pages, without_bro
     assert rows_of(extract_main_text(pages([*rows, elsewhere])), "page_id", "text") == list(enumerate(texts))
 
 
+def test_a_template_keeps_the_prose_beside_the_main_container(pages):
+    articles = [[prose(3 * number + part, size) for part, size in enumerate((8, 90, 8))] for number in range(6)]
+    layout = (
+        "<div class=top>Welcome to the site</div><div class=lead>{}</div><div class=story><p>{}</div>"
+        "<div class=closing>{}</div><div class=ad>Offer {n}</div><div class=more><a href=x>Story {n}</a></div>"
+    )
+    rows = [(number, "http://a.test/", layout.format(*parts, n=number)) for number, parts in enumerate(articles)]
+    other_layout = (6, "http://a.test/", f"<div id=a>{prose(50, 90)}</div><div id=b>Aside</div>")
+    texts = [*map("\n".join, articles), prose(50, 90)]
+    assert rows_of(extract_main_text(pages([*rows, other_layout])), "page_id", "text") == list(enumerate(texts))
+
+
 def test_classes_nest_into_a_template(pages):
     rows = [(number, "http://a.test/", unmarked_page(prose(number, 1 + number).split())) for number in range(6)]
     ((host, template),) = deduce_templates(pages(rows)).collect()

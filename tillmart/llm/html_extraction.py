@@ -2,7 +2,7 @@
 
 The template takes away whatever a site repeats, however it is marked up. Menus, adverts and reader comments can
 change from page to page and so fill slots as well. They are told from the article by their tags and names, by their
-links, and by lying outside the element that holds most of the text.
+links, and, only where no template fits the page, by lying outside the element that holds most of the text.
 """
 
 from __future__ import annotations
@@ -62,13 +62,17 @@ def _filled_slots(outline: Outline, template: Template) -> list[tuple[str, str,
     for attempt in (template, Template(None)):
         slots = attempt.slots(outline.tokens)
         filling = {block: slot for block in outline.blocks if (slot := slots[block.position])}
-        if main := _main_blocks(outline, filling):
+        # Any two pages share their start and end, so these alone don't show that a template fits.
+        if main := _main_blocks(outline, filling, templated=None in slots[1:-1]):
             break
     return [(f"{number}.{gap}", block.text, block in main) for block, (number, gap) in filling.items()]
 
 
-def _main_blocks(outline: Outline, filling: dict[Block, Slot]) -> set[Block]:
-    """The fullest article element, or else the prose of the main element, or else that of the main container."""
+def _main_blocks(outline: Outline, filling: dict[Block, Slot], templated: bool) -> set[Block]:
+    """The fullest article element, or else the prose of the main element, or else all prose that a template left.
+
+    Without a template nothing has taken the site's own text away, and only the main container's prose is kept.
+    """
     content = [block for block in filling if not block.element.is_furniture]
     if in_articles := [block for block in content if block.element.in_article]:
         sizes: Counter = Counter()
@@ -83,6 +87,8 @@ def _main_blocks(outline: Outline, filling: dict[Block, Slot]) -> set[Block]:
     prose = [block for block in content if surplus_of_links[filling[block], block.element.role] <= 0]
     if in_main := {block for block in prose if block.element.region is not None}:
         return in_main
+    if templated:
+        return set(prose)
     inside = _main_container(outline, prose)
     return {block for block in prose if block.element.role in inside or block.element.tag == "h1"}
 
