@@ -32,6 +32,13 @@ def test_the_machine_learns_what_no_linear_model_can():
     assert fit_machine(rows, exclusive_or, 4).probabilities(rows) == pytest.approx(exclusive_or, abs=0.1)
 
 
+@pytest.mark.parametrize("count", [10_000, 25_001])
+def test_every_row_is_learnt(count):
+    rows, labels = [(np.array([number]), np.ones(1)) for number in range(count)], np.arange(count) % 2
+    probabilities = fit_machine(rows, labels, count).probabilities(rows)
+    assert np.count_nonzero(np.sign(probabilities - 0.5) == 2 * labels - 1) == count
+
+
 def test_held_out_accuracy(spark, medium_data):
     scores = queries.quality_scores(spark, medium_data).collect()
     labels = dict(rows_of(queries.read_corpus_table(spark, medium_data, "labels"), "doc_id", "quality"))

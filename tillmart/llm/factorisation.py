@@ -6,7 +6,8 @@ Every pair of features interacts with the dot product of two short vectors. By t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +32,15 @@ def fit_machine(
     labels: np.ndarray,
     slot_count: int,
     rank: int = 4,
-    steps: int = 600,
+    min_steps: int = 600,
     batch_size: int = 32,
     learning_rate: float = 0.1,
     decay: float = 1e-3,
 ) -> FactorisationMachine:
-    """Minimise the log loss by AdaGrad on seeded mini-batches. Without rows, every probability is one half."""
+    """Minimise the log loss by AdaGrad in seeded, shuffled passes, so that every row is learnt equally often.
+
+    It makes as many whole passes as it takes to reach ``min_steps``. Without rows, every probability is one half.
+    """
     weights = np.zeros((slot_count, 1 + rank))
     if not rows:
         return FactorisationMachine(weights)
@@ -44,8 +48,7 @@ def fit_machine(
     # A floor under the summed squares keeps a word seen once from taking a full step.
     squares = np.full_like(weights, 1e-2)
     seen = np.zeros(slot_count, bool)
-    for _ in range(steps):
-        batch = random.integers(len(rows), size=batch_size)
+    for batch in _shuffled_batches(len(rows), batch_size, min_steps, random):
         slots, values, offsets = _flattened([rows[number] for number in batch])
         touched, places = np.unique(slots, return_inverse=True)
         new = touched[~seen[touched]]
@@ -55,13 +58,20 @@ def fit_machine(
         sizes = np.diff(offsets)
         slopes = np.repeat(sums, sizes, axis=0) - terms
         slopes[:, 0] = 1
-        slopes *= (np.repeat(predicted - labels[batch], sizes) * values / batch_size)[:, None]
+        slopes *= (np.repeat(predicted - labels[batch], sizes) * values / len(batch))[:, None]
         gradient = np.stack([np.bincount(places, column) for column in slopes.T], axis=1) + decay * weights[touched]
         squares[touched] += gradient**2
         weights[touched] -= learning_rate * gradient / np.sqrt(squares[touched])
     return FactorisationMachine(weights)
 
 
+def _shuffled_batches(count: int, batch_size: int, min_steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Row numbers in whole passes. Each pass is cut evenly, since the rows of a short last batch would weigh more."""
+    steps_per_pass = math.ceil(count / batch_size)
+    for _ in range(math.ceil(min_steps / steps_per_pass)):
+        yield from np.array_split(random.permutation(count), steps_per_pass)
+
+
 def _flattened(rows: Sequence[SparseRow]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     slots, values = zip(*rows, strict=True)
     return np.concatenate(slots), np.concatenate(values), offsets_of([len(own) for own in slots])
