@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
@@ -100,29 +101,36 @@ def headline_measures(model: StarModel) -> DataFrame:
     )
 
 
-def revenue_slicer_cube(model: StarModel) -> DataFrame:
+def revenue_slicer_cube(model: StarModel, lines_per_task: int = 500_000) -> DataFrame:
     """Revenue, units and exact distinct baskets and households for every choice of month, department and income.
 
     Spark's ``cube`` would turn each line into 24 rows: for eight cells, and for the sums and two distinct counts.
     Here lines are first summed per basket and cell, and each slicer is switched off only once the rows are few.
+
+    Every grouping by basket or household gets one task for each ``lines_per_task`` lines. Spark would size the tasks
+    by their compressed bytes, which are a small part of the memory that so many groups take.
     """
+    tasks = max(math.ceil(model.most_lines / lines_per_task), model.sales.sparkSession.sparkContext.defaultParallelism)
+    visit = ["basket_id", "household_key", *_CUBE_SLICERS.values()]
     visits = materialize(
         model.describe_lines(model.sales, "department", "income_band")
         .withColumn("month_start", month_start("date_key"))
-        .groupBy("basket_id", "household_key", *_CUBE_SLICERS.values())
+        .repartition(tasks, *visit)
+        .groupBy(*visit)
         .agg(total("sales_value").alias("revenue"), F.sum("quantity").alias("units")),
         "visits",
     )
     counts = [F.sum(name).alias(name) for name in ("baskets", "households")]
-    cells = stack([_baskets_per_cell(visits), _households_per_cell(visits)]).groupBy(*_CELL).agg(*_sums(), *counts)
+    figures = stack([_baskets_per_cell(visits, tasks), _households_per_cell(visits, tasks)])
+    cells = figures.groupBy(*_CELL).agg(*_sums(), *counts)
     return cells.withColumn("month_start", month_label("month_start")).withColumnRenamed("month_start", "sale_month")
 
 
-def _baskets_per_cell(visits: DataFrame) -> DataFrame:
+def _baskets_per_cell(visits: DataFrame, tasks: int) -> DataFrame:
     """Nearly every basket has one month and one band. Those that have the same ones are counted together."""
     seen_in = F.sort_array(F.collect_set(F.struct("month_start", "income_band"))).alias("seen_in")
     alike = (
-        _on_and_off(visits, "by_department")
+        _on_and_off(visits.repartition(tasks, "basket_id"), "by_department")
         .groupBy("by_department", "department", "basket_id")
         .agg(seen_in)
         .groupBy("by_department", "department", "seen_in")
@@ -131,11 +139,12 @@ def _baskets_per_cell(visits: DataFrame) -> DataFrame:
     return _on_and_off(alike.select("*", F.inline("seen_in")), "by_month", "by_band").distinct()
 
 
-def _households_per_cell(visits: DataFrame) -> DataFrame:
+def _households_per_cell(visits: DataFrame, tasks: int) -> DataFrame:
     """A household has one band, so households, like revenue and units, add up across the bands."""
-    per_household = visits.groupBy("household_key", *_CUBE_SLICERS.values()).agg(*_sums())
+    keys = ["household_key", *_CUBE_SLICERS.values()]
+    per_household = visits.repartition(tasks, *keys).groupBy(*keys).agg(*_sums())
     per_band = (
-        _on_and_off(per_household.repartition("household_key"), "by_month", "by_department")
+        _on_and_off(per_household.repartition(tasks, "household_key"), "by_month", "by_department")
         .groupBy("by_month", "by_department", *_CUBE_SLICERS.values())
         .agg(*_sums(), F.count_distinct("household_key").alias("households"))
     )
