@@ -3,9 +3,9 @@
 A product's score is its number of buyers times the household's taste for its commodity. Taste is 1 for a commodity
 the household never bought, and grows with the products it chose there, relative to how often anyone does.
 
-Within a commodity the order is the same for everyone, so households are never paired with the whole catalogue. The
-best ``k`` unbought products are all among the first ``k + chosen`` of the popularity chart of each commodity that the
-household buys from, and of the overall chart, ``chosen`` being how many of a chart's products it has bought.
+Within a commodity the order is the same for everyone, so households are never paired with the whole catalogue. Each
+commodity has a popularity chart, of which only a household's first ``k`` open places, the unbought ones, can matter.
+The charts compete with their first open place, and only the best ``k`` of them are read any further.
 """
 
 from __future__ import annotations
@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.analytics.products import COMMODITY
+from tillmart.frames import stack
 from tillmart.model.star import StarModel
 from tillmart.operators.joins import lookup
 from tillmart.operators.ranking import running_totals, top_per_group
 from tillmart.scratch import materialize
 
-_PLACES_PER_ROW = 1_000
-
 
 def recommend_products(model: StarModel, cutoff: date, k: int = 10, prior_purchases: float = 150.0) -> DataFrame:
     """The ``k`` best unbought products, with ``position`` and ``score``, of each household seen by the cutoff.
@@ -31,70 +30,61 @@ def recommend_products(model: StarModel, cutoff: date, k: int = 10, prior_purcha
     much as popularity.
     """
     bought = model.purchases.filter(F.col("date_key") <= F.lit(cutoff)).select("household_key", "product_id").distinct()
-    described = model.describe_lines(bought, *COMMODITY)
-    bought = materialize(described.select(*bought.columns, _chart_name(*COMMODITY).alias("chart")), "bought")
-    charts = materialize(_charts(bought), "charts")
-
-    places = charts.select("chart", F.col("running_products").alias("place"), "product_id", "buyers")
-    tastes = _tastes(bought, charts, k, prior_purchases)
-    wanted = _places_down_to_depth(tastes.join(_floors(tastes, places, k), "household_key", "left"))
-    candidates = (
-        _scored(wanted, places)
-        .filter(F.col("score") >= F.coalesce("floor", F.lit(0.0)))
-        .groupBy("household_key", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(bought, ["household_key", "product_id"], "left_anti")
-    )
-    best = top_per_group(candidates, ["household_key"], [F.desc("score"), "product_id"], k)
-    return best.select("household_key", "position", "product_id", "score")
-
-
-def _chart_name(*attributes: str) -> Column:
-    """A chart is named by its commodity's attributes, and the overall chart by none."""
-    return F.to_json(F.array(*attributes).cast("array<string>"))
+    bought = materialize(bought.sortWithinPartitions("product_id"), "bought")
+    places = _places(model, bought)
+    choices = _choices(lookup(bought, places.select("product_id", "chart", "place"), "product_id"), k)
 
+    # Few places are open to anyone first, so these can be broadcast long after the catalogue no longer can.
+    wanted = choices.select("chart", F.explode("open").alias("place")).distinct()
+    offers = materialize(places.join(wanted, ["chart", "place"], "left_semi"), "offers")
+    taste = 1 + F.col("chosen") * F.col("rarity") / prior_purchases
 
-def _also_overall(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("chart", F.explode(F.array("chart", _chart_name())))
+    def best(rows: DataFrame, place: Column) -> DataFrame:
+        offered = lookup(rows.select(*choices.columns, place.alias("place")), offers, ["chart", "place"])
+        scored = offered.withColumn("score", F.col("buyers") * taste)
+        return top_per_group(scored, ["household_key"], [F.desc("score"), "product_id"], k)
 
+    leading_charts = materialize(best(choices, F.get("open", 0)), "leading-charts")
+    # Each chart ahead of another has a product that beats all of the other's.
+    within_reach = F.slice("open", 1, k + 1 - F.col("position"))
+    return best(leading_charts, F.explode(within_reach)).select("household_key", "position", "product_id", "score")
 
-def _charts(bought: DataFrame) -> DataFrame:
-    """Each product's ``buyers`` and place in its commodity's chart and in the overall one, with the charts' totals."""
-    buyers = _also_overall(bought.groupBy("chart", "product_id").agg(F.count("*").alias("buyers")))
-    terms = {"products": F.lit(1), "buyers": F.col("buyers")}
-    return running_totals(buyers, [F.desc("buyers"), "product_id"], terms, within=["chart"])
 
+def _places(model: StarModel, bought: DataFrame) -> DataFrame:
+    """A stored table of each product's ``buyers`` and ``place`` in its ``chart``, and that commodity's ``rarity``.
 
-def _tastes(bought: DataFrame, charts: DataFrame, k: int, prior_purchases: float) -> DataFrame:
-    """A stored table of each household's ``taste`` for a chart, and the ``depth`` down to which it must be read."""
-    totals = charts.filter(F.col("running_products") == 1).select("chart", "total_products", "total_buyers")
-    all_purchases = totals.agg(F.max("total_buyers")).scalar()
-    keenness = F.col("chosen") * (all_purchases / F.col("total_buyers")) / prior_purchases
-    choices = _also_overall(bought).groupBy("household_key", "chart").agg(F.count("*").alias("chosen"))
-    tastes = lookup(choices, totals, "chart").select(
-        "household_key",
-        "chart",
-        "chosen",
-        F.when(F.col("chart") == _chart_name(), 1.0).otherwise(1 + keenness).alias("taste"),
-        F.least(F.col("chosen") + k, "total_products").alias("depth"),
+    The charts are numbered in the order of their leading products.
+    """
+    most_bought = [F.desc("buyers"), "product_id"]
+    terms = {"rows": F.lit(1), "purchases": F.col("buyers")}
+    buyers = model.describe(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), *COMMODITY)
+    named = buyers.select("product_id", "buyers", F.to_json(F.array(*COMMODITY)).alias("commodity"))
+    ranked = running_totals(named, most_bought, terms, within=["commodity"]).withColumnsRenamed(
+        {"running_rows": "place", "total_purchases": "chart_purchases"}
     )
-    return materialize(tastes, "tastes")
-
+    leaders = materialize(ranked.filter(F.col("place") == 1).drop("running_purchases"), "leaders")
+    charts = running_totals(leaders, most_bought, terms | {"purchases": F.col("chart_purchases")}).select(
+        "commodity",
+        F.col("running_rows").cast("int").alias("chart"),
+        (F.col("total_purchases") / F.col("chart_purchases")).alias("rarity"),
+    )
+    numbered = lookup(ranked, materialize(charts, "charts"), "commodity")
+    return materialize(numbered.select("chart", F.col("place").cast("int"), "product_id", "buyers", "rarity"), "places")
 
-def _floors(tastes: DataFrame, places: DataFrame, k: int) -> DataFrame:
-    """A score that a household's best ``k`` must reach: one of a commodity's first ``chosen + 1`` is unbought."""
-    assured = tastes.filter(F.col("chart") != _chart_name()).withColumn("place", F.col("chosen") + 1)
-    ranked = top_per_group(_scored(assured, places), ["household_key"], [F.desc("score")], k)
-    return ranked.filter(F.col("position") == k).select("household_key", F.col("score").alias("floor"))
 
+def _choices(taken: DataFrame, k: int) -> DataFrame:
+    """Per household and chart, the number of products ``chosen`` and the first ``k`` ``open`` places, filled or not.
 
-def _places_down_to_depth(tastes: DataFrame) -> DataFrame:
-    """One row per ``place`` from 1 to ``depth``, in two steps so that a card that bought everything is spread out."""
-    first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW)))
-    last = F.least(F.col("first") + _PLACES_PER_ROW - 1, "depth")
-    runs = tastes.withColumn("first", first).repartition("household_key", "chart", "first")
-    return runs.withColumn("place", F.explode(F.sequence("first", last)))
+    Only the first ``k`` charts that it never bought from are listed, since their leaders beat all of the later ones.
+    """
+    per_chart = taken.repartition("household_key", "chart").groupBy("household_key", "chart")
+    tried = materialize(per_chart.agg(F.count("*").alias("chosen"), _first_missing("place", k).alias("open")), "tried")
+    untried = tried.groupBy("household_key").agg(F.explode(_first_missing("chart", k)).alias("chart"))
+    all_open = untried.withColumns({"chosen": F.lit(0), "open": F.sequence(F.lit(1), F.lit(k))})
+    return stack([tried, materialize(all_open, "untried")])
 
 
-def _scored(wanted: DataFrame, places: DataFrame) -> DataFrame:
-    return lookup(wanted, places, ["chart", "place"]).withColumn("score", F.col("buyers") * F.col("taste"))
+def _first_missing(number: str, k: int) -> Column:
+    """An aggregate: the ``k`` smallest positive integers that are not among a group's distinct ones."""
+    enough = F.sequence(F.lit(1), (F.count("*") + k).cast("int"))
+    return F.slice(F.sort_array(F.array_except(enough, F.collect_list(number))), 1, k)
